@@ -16,6 +16,7 @@ from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ..functions.labels import bmi
 
@@ -42,10 +43,16 @@ def finite(c: Column | str) -> Column:
 
 
 def usable(df: DataFrame, features: Sequence[str] = RISK_FEATURES) -> DataFrame:
-    """Rows whose every feature is present and finite."""
+    """Rows whose every feature is present and finite.
+
+    Integer features only need a NULL check; floating features are also
+    checked for NaN and infinity.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
     cond = None
     for f in features:
-        cond = finite(f) if cond is None else cond & finite(f)
+        c = F.col(f).isNotNull() if isinstance(types.get(f), IntegralType) else finite(f)
+        cond = c if cond is None else cond & c
     return df.where(cond)
 
 

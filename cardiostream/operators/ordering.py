@@ -7,28 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
-
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "position",
-                  partitions: int | None = None) -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[Column], buckets: Sequence[tuple[Column, bool]],
+                  name: str = "position") -> DataFrame:
     """Add ``name`` = 1-based place of each row in ``order`` over the whole frame.
 
-    The frame is range-partitioned and sorted within partitions (one shuffle);
-    each row's number inside its partition comes from
-    ``monotonically_increasing_id``, and a per-partition row count (one row
-    per partition) gives each partition's starting position.  Rows that tie
-    on every order column take adjacent positions.
+    ``buckets`` are coarse keys, each with its direction (True = ascending),
+    such that sorting by them is consistent with ``order`` (for example the
+    window start, then the arrival minute of a time sorted newest first).
+    Rows are numbered inside their bucket by a window partitioned by the
+    bucket, and each bucket's starting position comes from a running sum
+    over the per-bucket counts, a table with one row per bucket.  Everything
+    is deterministic, so a retried task gives the same positions; rows that
+    tie on every order column take adjacent positions.
     """
-    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    tagged = (ranged.sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_mid", _LOW_BITS))
-              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))))
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    starts = sizes.select("_part", F.coalesce(
-        F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+    keys = [f"_b{i}" for i in range(len(buckets))]
+    tagged = df.select("*", *[expr.alias(k) for k, (expr, _) in zip(keys, buckets)])
+    bucket_order = [F.col(k).asc() if asc else F.col(k).desc() for k, (_, asc) in zip(keys, buckets)]
+    sizes = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    starts = sizes.select(*keys, F.coalesce(
+        F.sum("_size").over(Window.orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_start"))
-    return (tagged.join(F.broadcast(starts), "_part")
-            .withColumn(name, (F.col("_start") + F.col("_local") + 1).cast("long"))
-            .drop("_mid", "_part", "_local", "_start"))
+    local = tagged.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return (local.join(starts, keys)
+            .withColumn(name, (F.col("_start") + F.col("_rn")).cast("long"))
+            .drop(*keys, "_start", "_rn"))

@@ -15,21 +15,30 @@ from ..schema import WIRE_FIELDS
 QUARANTINE_REASONS = ["no_value", "bad_encoding", "field_count", "bad_id", "bad_number", "bad_date"]
 
 
-def quarantine_reason(value: str = "value", sep: str = ",") -> "F.Column":
-    """First failing layout check of a message, or NULL when it passes."""
+def _first_failure(value: str, f: "F.Column") -> "F.Column":
     raw = F.col(value).cast("string")
-    fields = split_fields(decode_utf8(value), sep)
-    numbers = [(to_float if name == "weight" else to_int)(field(fields, i)).isNull()
+    numbers = [(to_float if name == "weight" else to_int)(field(f, i)).isNull()
                for i, name in enumerate(WIRE_FIELDS) if 1 <= i <= 12]
     any_bad_number = numbers[0]
     for check in numbers[1:]:
         any_bad_number = any_bad_number | check
     return (F.when(F.col(value).isNull(), "no_value")
             .when(~F.is_valid_utf8(raw), "bad_encoding")
-            .when(F.size(fields) != len(WIRE_FIELDS), "field_count")
-            .when(to_int(field(fields, 0)).isNull(), "bad_id")
+            .when(F.size(f) != len(WIRE_FIELDS), "field_count")
+            .when(to_int(field(f, 0)).isNull(), "bad_id")
             .when(any_bad_number, "bad_number")
-            .when(to_exam_date(field(fields, 13)).isNull(), "bad_date"))
+            .when(to_exam_date(field(f, 13)).isNull(), "bad_date"))
+
+
+def quarantine_reason(value: str = "value", sep: str = ",") -> "F.Column":
+    """First failing layout check of a message, or NULL when it passes.
+
+    The decoded line is split once and bound to a lambda variable, so every
+    check reads the same split fields wherever the optimizer places the
+    expression (a filter on the reason is pushed below projections).
+    """
+    line = F.array(split_fields(decode_utf8(value), sep))
+    return F.get(F.transform(line, lambda f: _first_failure(value, f)), 0)
 
 
 def split_quarantine(envelope: DataFrame, sep: str = ",") -> tuple[DataFrame, DataFrame]:

@@ -31,10 +31,18 @@ def decode_envelope(envelope: DataFrame, keep: Sequence[str] = ("partition", "of
 
 
 def _split(df: DataFrame, keep: Sequence[str], value: str, ts: str | None, sep: str) -> DataFrame:
+    """Rows with the decoded line split once into ``_fields``.
+
+    The split line comes out of a one-element ``explode``: Catalyst pushes a
+    filter on parsed columns below projections by inlining them, but never
+    below a generator whose output it reads, so a later filter re-reads one
+    field at most and never re-splits the line.
+    """
     cols = [*keep]
     if ts is not None:
         cols.append(F.col(ts).alias("etl_time"))
-    return df.select(*cols, split_fields(decode_utf8(value), sep).alias(_FIELDS))
+    line = F.array(split_fields(decode_utf8(value), sep))
+    return df.select(*cols, F.explode(line).alias(_FIELDS))
 
 
 def _measures(age_rounding: str) -> list[Column]:

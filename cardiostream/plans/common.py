@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import use_utc
@@ -12,3 +14,20 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Table ``name`` of ``tables_dir``; pins the session clock to UTC first."""
     use_utc(spark)
     return read_table(spark, tables_dir, name)
+
+
+def load_spread(spark: SparkSession, tables_dir: str, name: str, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`load`, spread over all cores when the files give fewer splits.
+
+    Per-row parsing of wire lines is CPU-bound; a table stored as a single
+    row group would otherwise be parsed by one task.  Rows are hash-spread on
+    ``keys`` (no sort, unlike a round-robin spread), so a later grouping or
+    de-duplication on the same keys reuses the partitioning.  When the scan
+    already has at least as many splits as the session has cores (any large
+    input), the frame is returned as is and no shuffle is added.
+    """
+    df = load(spark, tables_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
+    return df

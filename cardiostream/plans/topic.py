@@ -13,13 +13,13 @@ from ..operators.ordering import with_position
 from ..operators.records import decode_envelope as decode, distinct_messages, parse_keyed, parse_log
 from ..operators.reports import count_by, top_k, yearly_prevalence
 from ..schema import KEYED_COLUMNS
-from .common import load
+from .common import load_spread
 
 MESSAGE = ["topic", "partition", "offset"]
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load(spark, tables_dir, "exam_topic")
+    return load_spread(spark, tables_dir, "exam_topic", MESSAGE)
 
 
 def _ids(envelope: DataFrame, keep=("partition", "offset")) -> DataFrame:
@@ -43,12 +43,17 @@ def window_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def newest_first_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every message's 1-based place in the latest job's order: window, then newest first."""
-    rows = _ids(_topic(spark, tables_dir)).withColumn("window_start", window_start("etl_time"))
+    """Every message's 1-based place in the latest job's order: window, then newest first.
+
+    Positions are numbered inside (window, arrival minute) buckets, so a
+    busy window is spread over many tasks.
+    """
+    rows = _ids(_topic(spark, tables_dir)).withColumn("window_start", window_start_of("etl_time"))
     order = [F.col("window_start").asc(), F.col("etl_time").desc(),
              F.col("partition").desc(), F.col("offset").desc()]
-    return with_position(rows, order).select("position", "window_start", "id", "etl_time",
-                                             "partition", "offset")
+    buckets = [(F.col("window_start"), True), (F.date_trunc("minute", "etl_time"), False)]
+    return with_position(rows, order, buckets).select("position", "window_start", "id", "etl_time",
+                                                      "partition", "offset")
 
 
 def dashboard_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
