@@ -26,6 +26,11 @@ def dashboard_gender_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                         GROUP BY gender ORDER BY count DESC, gender LIMIT 100""")
 
 
+def labelled_exam_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboards' labelled view of the exam log: labels, BMI band, no arrival time."""
+    return labelled_view(_log(spark, tables_dir))
+
+
 def bmi_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exams per BMI band."""
     return reports.count_by(labelled_view(_log(spark, tables_dir)), ["bmi"])

@@ -11,6 +11,8 @@ DASHBOARD_GENDER_COUNTS_SQL = f"""
 SELECT gender, count(*) AS count FROM ({LABELLED_VIEW})
 GROUP BY gender ORDER BY count DESC, gender LIMIT 100"""
 
+LABELLED_EXAM_VIEW_SQL = LABELLED_VIEW
+
 BMI_BAND_COUNTS_SQL = f"SELECT bmi, count(*) AS count FROM ({LABELLED_VIEW}) GROUP BY bmi"
 
 PREVALENCE_BY_BMI_BAND_SQL = f"""
