@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 #: Relative standard deviation asked of HyperLogLog++ for subject counts.
 DISTINCT_RSD = 0.01
 #: Accuracy of approximate percentiles: rank error at most 1 / accuracy of the group.
@@ -67,6 +69,10 @@ def heavy_hitters(df: DataFrame, col: str, share: float = 0.01, counters: int =
     parts = df.select(F.col(col).cast("long").alias(col)).mapInPandas(
         summarise, "value long, count long, rows long")
     merged = parts.groupBy("value").agg(F.sum("count").alias("estimate"), F.sum("rows").alias("rows"))
-    total = merged.agg(F.sum("rows")).scalar()
-    return (merged.where(F.col("value").isNotNull() & (F.col("estimate") >= F.lit(share) * total))
+    # The merged summaries (at most counters + 1 rows per partition) are saved
+    # once, so the pass over the data is not repeated for the total.
+    checkpoint_root(df.sparkSession)
+    merged = merged.checkpoint(eager=True)
+    total = merged.agg(F.sum("rows")).first()[0] or 0
+    return (merged.where(F.col("value").isNotNull() & (F.col("estimate") >= F.lit(share * total)))
             .select(F.col("value").alias(col), F.col("estimate").alias("estimate")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import incremental, quality
-from ..operators.records import distinct_messages, subject_id
+from ..operators.records import subject_id
 from .common import load
 
 
@@ -61,8 +61,10 @@ def file_topic_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
     """Lines and delivered messages per subject id, either side possibly zero."""
     file_counts = (_lines(spark, tables_dir).where(F.col("id").isNotNull())
                    .groupBy("id").agg(F.count(F.lit(1)).alias("file_lines")))
-    msgs = distinct_messages(load(spark, tables_dir, "exam_topic").select("topic", "partition", "offset", "value"))
-    topic_counts = (msgs.select(subject_id("value").alias("id")).where(F.col("id").isNotNull())
+    msgs = (load(spark, tables_dir, "exam_topic")
+            .select("topic", "partition", "offset", subject_id("value").alias("id"))
+            .dropDuplicates(["topic", "partition", "offset"]))
+    topic_counts = (msgs.where(F.col("id").isNotNull())
                     .groupBy("id").agg(F.count(F.lit(1)).alias("topic_messages")))
     return (file_counts.join(topic_counts, "id", "full")
             .select("id", F.coalesce("file_lines", F.lit(0)).alias("file_lines"),

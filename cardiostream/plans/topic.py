@@ -10,7 +10,7 @@ from ..operators import quality, sequences, sketches
 from ..operators.latest import (latest_overall, latest_table_rows, window_counts, window_start,
                                 window_start_of)
 from ..operators.ordering import with_position
-from ..operators.records import decode_envelope as decode, distinct_messages, parse_keyed, parse_log
+from ..operators.records import decode_envelope as decode, parse_keyed, parse_log
 from ..operators.reports import count_by, top_k, yearly_prevalence
 from ..schema import KEYED_COLUMNS
 from .common import load_spread
@@ -27,6 +27,16 @@ def _ids(envelope: DataFrame, keep=("partition", "offset")) -> DataFrame:
     return parse_keyed(envelope, keep=list(keep)).select(*keep, "etl_time", "id")
 
 
+def _distinct_keyed(envelope: DataFrame, *cols: str) -> DataFrame:
+    """Parsed ``cols`` of each distinct message (topic, partition, offset).
+
+    Parsing first leaves only fixed-width columns, so the de-duplication is a
+    hash aggregation; copies of a message are identical, so any one is kept.
+    """
+    keyed = parse_keyed(envelope, keep=MESSAGE)
+    return keyed.select(*MESSAGE, *cols).dropDuplicates(MESSAGE)
+
+
 def decode_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages as UTF-8 text lines with arrival time, partition and offset."""
     return decode(_topic(spark, tables_dir))
@@ -85,12 +95,16 @@ def resent_message_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hot_subject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 20 subjects with most messages and their share of all messages."""
-    msgs = _ids(distinct_messages(_topic(spark, tables_dir).select(*MESSAGE, "value", "timestamp")))
-    total = msgs.agg(F.count(F.lit(1))).scalar()
-    counts = (msgs.where(F.col("id").isNotNull()).groupBy("id")
-              .agg(F.count(F.lit(1)).alias("messages")))
-    return (top_k(counts, "messages", 20, ["id"])
+    """The 20 subjects with most messages and their share of all messages.
+
+    The NULL-id group is ranked last and removed after the top-k, so the
+    per-id counts are computed once for both the ranking and the total.
+    """
+    per_id = (_distinct_keyed(_topic(spark, tables_dir), "id")
+              .groupBy("id").agg(F.count(F.lit(1)).alias("messages")))
+    total = per_id.agg(F.sum("messages")).scalar()
+    top = per_id.orderBy(F.col("id").isNull(), F.col("messages").desc(), F.col("id")).limit(20)
+    return (top.where(F.col("id").isNotNull())
             .select("id", "messages", (F.col("messages") / total).cast("double").alias("share")))
 
 
@@ -106,16 +120,19 @@ def late_arrivals_per_partition(spark: SparkSession, tables_dir: str) -> DataFra
 
 def ingest_throughput_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, payload bytes and tombstones per (partition, UTC hour)."""
-    msgs = distinct_messages(_topic(spark, tables_dir).select(*MESSAGE, "timestamp", "value"))
-    return (msgs.groupBy("partition", F.date_trunc("hour", "timestamp").alias("hour_start"))
+    msgs = (_topic(spark, tables_dir)
+            .select(*MESSAGE, F.date_trunc("hour", "timestamp").alias("hour_start"),
+                    F.octet_length("value").alias("_bytes"))
+            .dropDuplicates(MESSAGE))
+    return (msgs.groupBy("partition", "hour_start")
             .agg(F.count(F.lit(1)).alias("messages"),
-                 F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes"),
-                 F.count_if(F.col("value").isNull()).alias("tombstones")))
+                 F.coalesce(F.sum("_bytes"), F.lit(0)).cast("long").alias("value_bytes"),
+                 F.count_if(F.col("_bytes").isNull()).alias("tombstones")))
 
 
 def window_subject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, distinct subjects and the top subject's share per 48-hour window."""
-    msgs = _ids(distinct_messages(_topic(spark, tables_dir).select(*MESSAGE, "value", "timestamp")), ())
+    msgs = _distinct_keyed(_topic(spark, tables_dir), "etl_time", "id")
     per_subject = window_counts(msgs, name="n")
     return (per_subject.groupBy("window_start")
             .agg(F.sum("n").alias("messages"), F.count("id").alias("subjects"),
@@ -147,13 +164,13 @@ def latest_record_per_subject(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def subject_exam_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity interval of each message: from its arrival to the subject's next message."""
-    msgs = _ids(distinct_messages(_topic(spark, tables_dir)))
+    msgs = _distinct_keyed(_topic(spark, tables_dir), "etl_time", "id")
     return sequences.validity_intervals(msgs.where(F.col("id").isNotNull()))
 
 
 def subject_exam_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subject: messages, first and last arrival, cases and distinct exam dates."""
-    keyed = parse_keyed(distinct_messages(_topic(spark, tables_dir)))
+    keyed = _distinct_keyed(_topic(spark, tables_dir), "etl_time", "id", "cardio", "time")
     return (keyed.where(F.col("id").isNotNull()).groupBy("id")
             .agg(F.count(F.lit(1)).alias("messages"), F.min("etl_time").alias("first_etl_time"),
                  F.max("etl_time").alias("last_etl_time"),
@@ -163,7 +180,7 @@ def subject_exam_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cardio_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages whose disease flag differs from the subject's previous known flag."""
-    keyed = parse_keyed(distinct_messages(_topic(spark, tables_dir)), keep=["partition", "offset"])
+    keyed = _distinct_keyed(_topic(spark, tables_dir), "etl_time", "id", "cardio")
     return sequences.value_changes(keyed, "cardio").select(
         "id", "partition", "offset", "etl_time", "previous_cardio", "cardio")
 
