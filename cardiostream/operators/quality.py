@@ -99,7 +99,11 @@ def resent_messages(envelope: DataFrame) -> DataFrame:
     """
     part = ["topic", "partition"]
     msgs = envelope.where(F.col("value").isNotNull()).select(*part, "offset", "value")
-    first = msgs.groupBy(*part, "value").agg(F.min("offset").alias("first_offset"))
+    # Only payloads seen at two or more offsets can have been resent; the
+    # joined side shrinks to those.
+    first = (msgs.groupBy(*part, "value")
+             .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("_last"))
+             .where(F.col("_last") > F.col("first_offset")).drop("_last"))
     return (msgs.join(first, [*part, "value"])
             .where(F.col("offset") > F.col("first_offset"))
             .select(*part, "offset", "first_offset")

@@ -10,7 +10,7 @@ from ..operators.records import parse_keyed
 from ..session import job_folder
 from ..sinks.writers import append_parquet
 from ..streaming.runner import drain
-from .common import load
+from .common import load, load_spread
 from .streams import topic_stream
 
 
@@ -19,7 +19,7 @@ def cardio_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The fitted model is saved in the job folder for reuse on the stream.
     """
-    model = models.fit_risk_model(load(spark, tables_dir, "exam_log"))
+    model = models.fit_risk_model(load_spread(spark, tables_dir, "exam_log", ["etl_time"]))
     model.write().overwrite().save(f"{job_folder(spark, 'cardio_risk_model')}/model")
     latest = load(spark, tables_dir, "latest_exams")
     return models.score_risk(model, latest, ["window_start", "id", "etl_time"])
@@ -28,7 +28,7 @@ def cardio_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk of each usable record arriving on the topic stream, scored by the exam-log model."""
     folder = job_folder(spark, "streaming_risk_scoring")
-    model = models.fit_risk_model(load(spark, tables_dir, "exam_log"))
+    model = models.fit_risk_model(load_spread(spark, tables_dir, "exam_log", ["etl_time"]))
     model.write().overwrite().save(f"{folder}/model")
     keyed = parse_keyed(topic_stream(spark, tables_dir), keep=["partition", "offset"])
     scored = models.score_risk(model, keyed, ["partition", "offset", "etl_time", "id"])
@@ -38,7 +38,7 @@ def streaming_risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exam_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk segment of each plausible exam by age, BMI and blood pressure (k-means, k = 4)."""
-    segments = models.segment_exams(load(spark, tables_dir, "exam_log"))
+    segments = models.segment_exams(load_spread(spark, tables_dir, "exam_log", ["etl_time"]))
     return segments.select("etl_time", "age", "bmi", "ap_hi", "ap_lo", "cardio",
                            F.col("segment").cast("int").alias("segment"))
 

@@ -22,9 +22,15 @@ MESSAGE = ["topic", "partition", "offset"]
 
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed topic of ``tables_dir`` as a stream."""
+    """The landed topic of ``tables_dir`` as a stream, spread over all cores.
+
+    A landed file is one split, so each micro-batch is hash-spread on the
+    message identity before the CPU-bound parse (what ``minPartitions`` does
+    for a Kafka source with few topic partitions).
+    """
     use_utc(spark)
-    return landed_topic_stream(spark, tables_dir, TOPIC_FILES)
+    stream = landed_topic_stream(spark, tables_dir, TOPIC_FILES)
+    return stream.repartition(spark.sparkContext.defaultParallelism, *MESSAGE)
 
 
 def ingest_exam_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,12 +80,11 @@ def latest_exam_update_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 def latest_closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append-mode latest job: each group once, after the watermark closes its window."""
     folder = job_folder(spark, "latest_closed_windows")
-    jobs.latest(topic_stream(spark, tables_dir), append_parquet(f"{folder}/latest"),
-                f"{folder}/checkpoint", mode="append")
-    try:
-        return spark.read.parquet(f"{folder}/latest").select(*LATEST_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], jobs.latest_rows(topic_stream(spark, tables_dir)).schema)
+    stream = topic_stream(spark, tables_dir)
+    # The table exists (empty) before the first window closes.
+    spark.createDataFrame([], jobs.latest_rows(stream).schema).write.parquet(f"{folder}/latest")
+    jobs.latest(stream, append_parquet(f"{folder}/latest"), f"{folder}/checkpoint", mode="append")
+    return spark.read.parquet(f"{folder}/latest").select(*LATEST_COLUMNS)
 
 
 def streaming_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

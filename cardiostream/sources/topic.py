@@ -13,11 +13,15 @@ from ..schema import ENVELOPE_SCHEMA
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, start: str = "earliest",
-               max_offsets_per_trigger: int | None = None, **options: str) -> DataFrame:
+               max_offsets_per_trigger: int | None = None, min_partitions: int | None = None,
+               **options: str) -> DataFrame:
     """Subscribe to ``topic`` as a stream; ``start`` applies only without a checkpoint.
 
     ``start`` may be ``earliest``, ``latest`` or a JSON offset map (see
     :func:`cardiostream.operators.progress.starting_offsets`).
+    ``max_offsets_per_trigger`` bounds a micro-batch (back-pressure);
+    ``min_partitions`` splits the offset ranges of a topic with few
+    partitions over more tasks.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
@@ -25,6 +29,8 @@ def read_topic(spark: SparkSession, servers: str, topic: str, start: str = "earl
               .option("startingOffsets", start))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load()
