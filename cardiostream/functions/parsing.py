@@ -80,9 +80,16 @@ def to_float(s: Column | str) -> Column:
     return F.when(t.rlike(FLOAT_PATTERN), t.try_cast("float"))
 
 
-def to_exam_date(s: Column | str) -> Column:
-    """Exam date written exactly ``yyyy-MM-dd`` and a real calendar date."""
+def to_exam_date(s: Column | str, fmt: str | None = None) -> Column:
+    """Exam date written exactly ``yyyy-MM-dd`` and a real calendar date.
+
+    With ``fmt`` the text is parsed by that datetime pattern instead (NULL when
+    it does not match); ``fmt="yyyy-mm-dd"`` reproduces readers that took the
+    middle field for minutes, which keeps the year and loses the month.
+    """
     s = _col(s)
+    if fmt is not None:
+        return F.try_to_date(s, fmt)
     return F.when(s.rlike(DATE_PATTERN), s.try_cast("date"))
 
 

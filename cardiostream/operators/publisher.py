@@ -49,16 +49,23 @@ def save_cursors(spark: SparkSession, path: str, first_run: int, cursors: DataFr
 
 
 def publish_next(spark: SparkSession, lines: DataFrame, cursor_path: str, send: Send,
-                 step: int = STEP, start: int = 0) -> int:
+                 step: int = STEP, start: int = 0, stop_at_last_id: bool = False) -> int:
     """Send lines with ``cursor <= id < cursor + step``, then save ``cursor + step``.
 
-    ``lines`` carries ``line_no, value, id``.  Returns the new cursor.
+    ``lines`` carries ``line_no, value, id``.  Returns the new cursor.  For a
+    file that keeps growing, ``stop_at_last_id`` never moves the cursor past
+    the largest id present plus one, so ids appended later below the moved
+    cursor are not skipped.
     """
     run, cursor = current_position(spark, cursor_path, start)
     send(next_slice(lines, F.lit(cursor), step).select("line_no", "id", "value"))
+    new_cursor = cursor + step
+    if stop_at_last_id:
+        top = lines.agg(F.max("id")).first()[0]
+        new_cursor = max(cursor, min(new_cursor, (top + 1) if top is not None else cursor))
     save_cursors(spark, cursor_path, run + 1,
-                 spark.range(1).select(F.col("id").alias("r"), F.lit(cursor + step).alias("cursor")))
-    return cursor + step
+                 spark.range(1).select(F.col("id").alias("r"), F.lit(new_cursor).alias("cursor")))
+    return new_cursor
 
 
 def publish_literal(spark: SparkSession, lines: DataFrame, cursor_path: str, send: Send,

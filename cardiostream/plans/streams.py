@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import EXAM_LOG_COLUMNS, LATEST_COLUMNS
-from ..session import job_folder, use_utc
+from ..session import empty_frame, job_folder, use_utc
 from ..sinks.writers import UpsertTable, append_parquet, read_replay_safe, replay_safe_parquet
 from ..sources.topic import landed_topic_stream
 from ..streaming import jobs
@@ -63,7 +63,7 @@ def _latest_job(spark: SparkSession, tables_dir: str, name: str, mode: str) -> D
                 mode=mode)
     rows = table.read()
     if rows is None:
-        return spark.createDataFrame([], jobs.latest_rows(topic_stream(spark, tables_dir)).schema)
+        return empty_frame(spark, jobs.latest_rows(topic_stream(spark, tables_dir)).schema)
     return rows.select(*LATEST_COLUMNS)
 
 
@@ -82,7 +82,7 @@ def latest_closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_folder(spark, "latest_closed_windows")
     stream = topic_stream(spark, tables_dir)
     # The table exists (empty) before the first window closes.
-    spark.createDataFrame([], jobs.latest_rows(stream).schema).write.parquet(f"{folder}/latest")
+    empty_frame(spark, jobs.latest_rows(stream).schema).write.parquet(f"{folder}/latest")
     jobs.latest(stream, append_parquet(f"{folder}/latest"), f"{folder}/checkpoint", mode="append")
     return spark.read.parquet(f"{folder}/latest").select(*LATEST_COLUMNS)
 

@@ -76,6 +76,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return scratch
 
 
+def empty_frame(spark: SparkSession, schema) -> "DataFrame":
+    """An empty DataFrame of ``schema``, built in the JVM (no Python workers)."""
+    from pyspark.sql import functions as F
+
+    return spark.range(0, numPartitions=1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def job_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/cardiostream/{job}-{uuid.uuid4().hex[:12]}"

@@ -142,3 +142,9 @@ def test_age_functions_by_name_and_vectorised(spark):
     got = df.select(F.expr("age_years(days)").alias("a"), F.expr("age_years_trunc(days)").alias("b"),
                     age_years_udf("days").alias("c")).collect()
     assert [(r.a, r.b, r.c) for r in got] == [(50, 50, 50), (-1, 0, -1), (0, 0, 0), (None, None, None)]
+
+
+def test_date_format_option_reproduces_minute_pattern(spark):
+    env = envelope(spark, [b"1,18250,1,160,50.0,110,70,1,1,0,0,1,0,2019-07-15"])
+    assert parse_log(env).first()["time"] == dt.date(2019, 7, 15)
+    assert parse_log(env, date_format="yyyy-mm-dd").first()["time"] == dt.date(2019, 1, 15)

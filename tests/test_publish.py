@@ -95,3 +95,12 @@ def test_cursor_is_scalar_subquery(spark):
     got = sorted(r["id"] for r in incremental.next_slice(lines, incremental.current_cursor(cursors)).collect())
     assert got == list(range(10, 60))
     assert lines.where(F.col("id") > 0).count() == 99
+
+
+def test_cursor_stops_at_last_id_for_growing_files(spark, scratch_dir):
+    lines = lines_of(spark, range(30))
+    send = Collector()
+    assert publisher.publish_next(spark, lines, f"{scratch_dir}/c", send, stop_at_last_id=True) == 30
+    grown = lines_of(spark, range(80))
+    publisher.publish_next(spark, grown, f"{scratch_dir}/c", send, stop_at_last_id=True)
+    assert send.sent == [list(range(30)), list(range(30, 80))]
