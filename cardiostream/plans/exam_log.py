@@ -42,6 +42,31 @@ def prevalence_by_bmi_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.prevalence(exams.select(bmi_band(bmi("weight", "height")).alias("bmi"), "cardio"), ["bmi"])
 
 
+def yearly_bmi_band_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disease rate per (exam year, BMI band): the yearly analysis split by body weight."""
+    exams = _log(spark, tables_dir)
+    return reports.prevalence(exams, [reports.exam_year().alias("year"),
+                                      bmi_band(bmi("weight", "height")).alias("bmi")])
+
+
+def exam_log_ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC arrival hour: messages on the topic, rows in the exam log, and the gap.
+
+    A positive gap is what ingest has not written yet (or lost); a negative
+    one shows rows written more than once.
+    """
+    topic = (load(spark, tables_dir, "exam_topic")
+             .select("topic", "partition", "offset", F.date_trunc("hour", "timestamp").alias("hour_start"))
+             .dropDuplicates(["topic", "partition", "offset"])
+             .groupBy("hour_start").agg(F.count(F.lit(1)).alias("topic_messages")))
+    log = (_log(spark, tables_dir).groupBy(F.date_trunc("hour", "etl_time").alias("hour_start"))
+           .agg(F.count(F.lit(1)).alias("log_rows")))
+    return (topic.join(log, "hour_start", "full")
+            .select("hour_start", F.coalesce("topic_messages", F.lit(0)).alias("topic_messages"),
+                    F.coalesce("log_rows", F.lit(0)).alias("log_rows"))
+            .withColumn("gap", F.col("topic_messages") - F.col("log_rows")))
+
+
 def risk_factor_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disease rate for each level of gender, cholesterol, glucose, smoking, alcohol and activity."""
     return reports.risk_factor_prevalence(_log(spark, tables_dir))

@@ -106,3 +106,15 @@ EXAM_LOG_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 EXAM_LOG_DUPLICATE_ROWS_SQL = f"""
 SELECT {', '.join(_LOG_COLS)}, count(*) AS copies FROM exam_log
 GROUP BY ALL HAVING count(*) > 1"""
+
+YEARLY_BMI_BAND_PREVALENCE_SQL = f"""
+SELECT CAST(year(time) AS INTEGER) AS year, {band(bmi())} AS bmi, {_RATE} FROM exam_log GROUP BY 1, 2"""
+
+EXAM_LOG_INGEST_LAG_SQL = """
+WITH t AS (SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS hour_start, count(*) AS topic_messages
+           FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM exam_topic) GROUP BY 1),
+l AS (SELECT date_trunc('hour', timezone('UTC', etl_time)) AS hour_start, count(*) AS log_rows
+      FROM exam_log GROUP BY 1)
+SELECT coalesce(t.hour_start, l.hour_start) AS hour_start, coalesce(topic_messages, 0) AS topic_messages,
+       coalesce(log_rows, 0) AS log_rows, coalesce(topic_messages, 0) - coalesce(log_rows, 0) AS gap
+FROM t FULL JOIN l ON t.hour_start = l.hour_start"""
