@@ -2,34 +2,62 @@
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import models
 from ..operators.records import parse_keyed
-from ..session import job_folder
+from ..session import checkpoint_root, job_folder
 from ..sinks.writers import append_parquet
 from ..streaming.runner import drain
 from .common import load
 from .streams import topic_stream
 
 
+def _saved(spark: SparkSession, path: str) -> bool:
+    """True when a model was completely saved at ``path`` (its metadata is readable)."""
+    try:
+        spark.read.text(f"{path}/metadata").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+def risk_model(spark: SparkSession, tables_dir: str, refit: bool = False) -> PipelineModel:
+    """The risk model trained on the exam log of ``tables_dir``, fitted once and saved.
+
+    The model is kept under the checkpoint root in a folder named after the
+    training files, so the batch scorer and the stream reuse one fit; pass
+    ``refit=True`` to train again.
+    """
+    log = load(spark, tables_dir, "exam_log")
+    key = hashlib.sha1("\n".join(sorted(log.inputFiles())).encode()).hexdigest()[:16]
+    path = f"{checkpoint_root(spark)}/cardiostream/models/cardio_risk-{key}"
+    if not refit and _saved(spark, path):
+        return PipelineModel.load(path)
+    model = models.fit_risk_model(log)
+    model.write().overwrite().save(path)
+    return model
+
+
 def cardio_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk of disease for every usable latest-table record, from a model fit on the exam log.
 
-    The fitted model is saved in the job folder for reuse on the stream.
+    The fitted model is saved for reuse on the stream.
     """
-    model = models.fit_risk_model(load(spark, tables_dir, "exam_log"))
-    model.write().overwrite().save(f"{job_folder(spark, 'cardio_risk_model')}/model")
+    model = risk_model(spark, tables_dir)
     latest = load(spark, tables_dir, "latest_exams")
     return models.score_risk(model, latest, ["window_start", "id", "etl_time"])
 
 
 def streaming_risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Risk of each usable record arriving on the topic stream, scored by the exam-log model."""
+    """Risk of each usable record arriving on the topic stream, scored by the saved exam-log model."""
     folder = job_folder(spark, "streaming_risk_scoring")
-    model = models.fit_risk_model(load(spark, tables_dir, "exam_log"))
-    model.write().overwrite().save(f"{folder}/model")
+    model = risk_model(spark, tables_dir)
     keyed = parse_keyed(topic_stream(spark, tables_dir), keep=["partition", "offset"])
     scored = models.score_risk(model, keyed, ["partition", "offset", "etl_time", "id"])
     drain(scored, append_parquet(f"{folder}/scores"), f"{folder}/checkpoint", "append")
