@@ -30,3 +30,10 @@ def test_pruned_scans(spark, sf001):
     assert "struct<gender:int>" in plan
     plan = plan_of(latest_table.latest_table_high_water_mark(spark, sf001))
     assert "struct<id:int>" in plan
+
+
+def test_newest_per_key_aggregates_before_the_shuffle(spark, sf001):
+    env = spark.read.parquet(f"{sf001}/exam_topic.parquet")
+    plan = plan_of(latest_table_rows(parse_keyed(env, keep=["partition", "offset"])))
+    below_exchange = plan.split("Exchange", 1)[1]
+    assert "partial_max_by" in below_exchange
