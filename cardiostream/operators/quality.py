@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import (decode_utf8, field, split_fields, to_exam_date, to_float,
@@ -15,7 +15,7 @@ from ..schema import WIRE_FIELDS
 QUARANTINE_REASONS = ["no_value", "bad_encoding", "field_count", "bad_id", "bad_number", "bad_date"]
 
 
-def _first_failure(value: str, f: "F.Column") -> "F.Column":
+def _first_failure(value: str, f: Column) -> Column:
     raw = F.col(value).cast("string")
     numbers = [(to_float if name == "weight" else to_int)(field(f, i)).isNull()
                for i, name in enumerate(WIRE_FIELDS) if 1 <= i <= 12]
@@ -30,7 +30,7 @@ def _first_failure(value: str, f: "F.Column") -> "F.Column":
             .when(to_exam_date(field(f, 13)).isNull(), "bad_date"))
 
 
-def quarantine_reason(value: str = "value", sep: str = ",") -> "F.Column":
+def quarantine_reason(value: str = "value", sep: str = ",") -> Column:
     """First failing layout check of a message, or NULL when it passes.
 
     The decoded line is split once and bound to a lambda variable, so every

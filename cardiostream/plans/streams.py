@@ -9,7 +9,6 @@ available message and stops.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..schema import EXAM_LOG_COLUMNS, LATEST_COLUMNS
 from ..session import empty_frame, job_folder, use_utc

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC wall clock (arrival times and windows
 #: are defined in UTC), adaptive execution for runtime skew and partition
@@ -76,7 +76,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     return scratch
 
 
-def empty_frame(spark: SparkSession, schema) -> "DataFrame":
+def empty_frame(spark: SparkSession, schema) -> DataFrame:
     """An empty DataFrame of ``schema``, built in the JVM (no Python workers)."""
     from pyspark.sql import functions as F
 
