@@ -44,9 +44,12 @@ def quarantine_reason(value: str = "value", sep: str = ",") -> Column:
 def split_quarantine(envelope: DataFrame, sep: str = ",") -> tuple[DataFrame, DataFrame]:
     """(passing messages, quarantined messages with ``reason``) of one frame.
 
-    Both come from one projection; validation never raises.
+    The line is split once, by a one-element ``explode`` that a filter on the
+    reason cannot be pushed below, and the checks run in generated code.
+    Validation never raises.
     """
-    checked = envelope.withColumn("reason", quarantine_reason("value", sep))
+    split = envelope.select("*", F.explode(F.array(split_fields(decode_utf8("value"), sep))).alias("_fields"))
+    checked = split.withColumn("reason", _first_failure("value", F.col("_fields"))).drop("_fields")
     passing = checked.where(F.col("reason").isNull()).drop("reason")
     failing = checked.where(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", "timestamp",

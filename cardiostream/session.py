@@ -63,9 +63,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_dir:
         return conf_dir.rstrip("/")
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return os.path.dirname(current.get().rstrip("/"))
+    current = sc.getCheckpointDir()
+    if current:
+        return os.path.dirname(current.rstrip("/"))
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
