@@ -13,6 +13,8 @@ from ..operators.ordering import with_position
 from ..operators.records import decode_envelope as decode, parse_keyed, parse_log
 from ..operators.reports import count_by, top_k, yearly_prevalence
 from ..schema import KEYED_COLUMNS
+from ..session import job_folder
+from ..sinks.writers import UpsertTable
 from .common import load_spread
 
 MESSAGE = ["topic", "partition", "offset"]
@@ -156,10 +158,16 @@ def approx_heavy_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_record_per_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each subject's newest parsed record over all time, with its partition and offset."""
+    """Current state table: each subject's newest parsed record, with its partition and offset.
+
+    The rows are upserted by id into a current-state table, read back here.
+    """
     keyed = parse_keyed(_topic(spark, tables_dir), keep=["partition", "offset"])
-    return latest_overall(keyed).select("id", "etl_time", "partition", "offset",
-                                         *[c for c in KEYED_COLUMNS if c not in ("etl_time", "id")])
+    rows = latest_overall(keyed).select("id", "etl_time", "partition", "offset",
+                                        *[c for c in KEYED_COLUMNS if c not in ("etl_time", "id")])
+    table = UpsertTable(spark, job_folder(spark, "latest_record_per_subject"), ["id"])
+    table.upsert(rows, 1)
+    return table.read()
 
 
 def subject_exam_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:

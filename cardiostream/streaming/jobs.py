@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from ..functions.labels import gender_label
 from ..functions.parsing import field, split_fields, decode_utf8, to_int
 from ..operators.latest import WINDOW, latest_table_rows, window_counts, with_lateness
+from ..operators.quality import split_quarantine
 from ..operators.records import parse_keyed, parse_log
 from ..schema import EXAM_LOG_COLUMNS
+from ..sinks.writers import recording_progress
 from .runner import BatchSink, drain, drain_to_files
 
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -31,6 +33,26 @@ def ingest_with_ids(envelope: DataFrame, sink: BatchSink, checkpoint: str,
                  query_name=query_name)
 
 
+def ingest_with_quarantine(envelope: DataFrame, log_sink: BatchSink, quarantine_sink: BatchSink,
+                           checkpoint: str, query_name: str = "exam_ingest",
+                           progress_path: str | None = None):
+    """Topic to exam log, with malformed messages diverted to a quarantine table.
+
+    Each micro-batch is validated once: messages failing the 14-field layout
+    go to ``quarantine_sink`` with the first failing check as ``reason``; the
+    others are parsed and go to ``log_sink``.  Validation never raises.  With
+    ``progress_path``, the read progress of every written batch is appended
+    there (see :func:`cardiostream.sinks.writers.recording_progress`).
+    """
+    def route(batch: DataFrame, batch_id: int) -> None:
+        passing, failing = split_quarantine(batch)
+        log_sink(parse_log(passing), batch_id)
+        quarantine_sink(failing, batch_id)
+
+    sink = recording_progress(route, progress_path, query_name) if progress_path else route
+    return drain(envelope, sink, checkpoint, "append", query_name=query_name)
+
+
 def ingest_to_files(envelope: DataFrame, path: str, checkpoint: str,
                     query_name: str = "exam_ingest_files"):
     """Topic to a Parquet folder partitioned by UTC arrival date."""

@@ -130,3 +130,21 @@ def test_streaming_counts_match_batch(spark, scratch_dir, sf0001):
     assert final == batch
     days = streams.streaming_daily_cases(spark, sf0001)
     assert days.agg(F.sum("exams")).first()[0] == spark.read.parquet(f"{sf0001}/exam_topic.parquet").count()
+
+
+def test_quarantine_route_and_progress_records(spark, scratch_dir, odd):
+    from cardiostream.operators.progress import unread
+
+    src = f"{scratch_dir}/topic"
+    first = spark.read.parquet(f"{odd}/exam_topic.parquet").where(F.col("offset") < 1000)
+    first.write.parquet(src)
+    jobs.ingest_with_quarantine(landed_topic_stream(spark, src), append_parquet(f"{scratch_dir}/log"),
+                                append_parquet(f"{scratch_dir}/quarantine"), f"{scratch_dir}/cp",
+                                progress_path=f"{scratch_dir}/progress")
+    logged = spark.read.parquet(f"{scratch_dir}/log").count()
+    quarantined = spark.read.parquet(f"{scratch_dir}/quarantine")
+    assert logged + quarantined.count() == first.count()
+    assert quarantined.where(F.col("reason").isNull()).count() == 0
+    progress = spark.read.parquet(f"{scratch_dir}/progress")
+    assert unread(first, progress, "exam_ingest").count() == 0
+    assert progress.select("topic", "partition").distinct().count() == first.select("topic", "partition").distinct().count()
