@@ -35,15 +35,21 @@ def unread(envelope: DataFrame, progress: DataFrame, reader: str) -> DataFrame:
             .drop("committed"))
 
 
-def starting_offsets(progress: DataFrame, reader: str) -> str:
+def starting_offsets(progress: DataFrame, reader: str, partitions: DataFrame | None = None) -> str:
     """``startingOffsets`` JSON for the Kafka source, resuming ``reader``'s progress.
 
-    Collects one row per topic partition to the driver; that table is as
-    small as the partition count.
+    Spark's Kafka source needs every partition of the topic in a specific
+    offset map, so ``partitions`` (any frame with ``topic, partition``, for
+    example a bounded read of the topic) adds the partitions never committed,
+    at -2 (earliest).  Collects one row per topic partition to the driver;
+    that table is as small as the partition count.
     """
-    ends = committed(progress, reader).select(*PART, "committed").collect()
+    ends = committed(progress, reader).select(*PART, "committed")
+    if partitions is not None:
+        ends = (partitions.select(*PART).distinct().join(ends, PART, "full")
+                .select(*PART, F.coalesce("committed", F.lit(-2)).alias("committed")))
     offsets: dict[str, dict[str, int]] = {}
-    for row in ends:
+    for row in ends.collect():
         offsets.setdefault(row["topic"], {})[str(row["partition"])] = int(row["committed"])
     return json.dumps(offsets)
 

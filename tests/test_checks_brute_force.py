@@ -73,3 +73,12 @@ def test_kafka_starting_offsets_resume_committed_progress(spark, sf001):
     for (t, p), end in committed_ends(spark, sf001, "exam_ingest").items():
         want.setdefault(t, {})[str(p)] = end
     assert offsets == want
+
+
+def test_starting_offsets_list_uncommitted_partitions_as_earliest(spark):
+    progress = spark.createDataFrame(
+        [("exam_ingest", 0, "t", 0, 10, None), ("exam_ingest", 1, "t", 0, 25, None), ("other", 3, "t", 1, 7, None)],
+        "query_name string, batch_id long, topic string, partition int, end_offset long, committed_at timestamp")
+    partitions = spark.createDataFrame([("t", 0), ("t", 1), ("t", 2)], "topic string, partition int")
+    offsets = json.loads(starting_offsets(progress, "exam_ingest", partitions))
+    assert offsets == {"t": {"0": 25, "1": -2, "2": -2}}
