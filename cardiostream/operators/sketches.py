@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 #: Relative standard deviation asked of HyperLogLog++ for subject counts.
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.02
 #: Accuracy of approximate percentiles: rank error at most 1 / accuracy of the group.
 PERCENTILE_ACCURACY = 10_000
 
