@@ -69,14 +69,18 @@ def _clip_statement() -> str:
 
 
 def fit_risk_model(train: DataFrame, label: str = "cardio") -> PipelineModel:
-    """Logistic regression on clipped, standardised features; rows with label 0 or 1."""
+    """Logistic regression on clipped features; rows with label 0 or 1.
+
+    The regression standardises the features internally, so no separate
+    scaling pass is needed.
+    """
     rows = usable(train).where(F.col(label).isin(0, 1)).withColumn("label", F.col(label).cast("double"))
     inputs = [f"f_{f}" for f in RISK_FEATURES] + ["f_bmi"]
     pipeline = Pipeline(stages=[
         SQLTransformer(statement=_clip_statement()),
-        VectorAssembler(inputCols=inputs, outputCol="raw_features"),
-        StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+        VectorAssembler(inputCols=inputs, outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001,
+                           standardization=True),
     ])
     return pipeline.fit(rows)
 
