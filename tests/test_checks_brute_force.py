@@ -82,3 +82,11 @@ def test_starting_offsets_list_uncommitted_partitions_as_earliest(spark):
     partitions = spark.createDataFrame([("t", 0), ("t", 1), ("t", 2)], "topic string, partition int")
     offsets = json.loads(starting_offsets(progress, "exam_ingest", partitions))
     assert offsets == {"t": {"0": 25, "1": -2, "2": -2}}
+
+
+def test_decode_envelope_on_stored_messages(spark, odd):
+    rows = spark.read.parquet(f"{odd}/exam_topic.parquet").collect()
+    want = sorted((wire_rules.decode(r["value"]) or "", r["timestamp"], r["partition"], r["offset"]) for r in rows)
+    got = sorted((r["value"] or "", r["etl_time"], r["partition"], r["offset"])
+                 for r in topic.decode_envelope(spark, odd).collect())
+    assert got == want
