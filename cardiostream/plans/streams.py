@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..schema import EXAM_LOG_COLUMNS, LATEST_COLUMNS
+from ..schema import ENVELOPE_SCHEMA, EXAM_LOG_COLUMNS, LATEST_COLUMNS
 from ..session import empty_frame, job_folder, use_utc
 from ..sinks.writers import UpsertTable, append_parquet, read_replay_safe, replay_safe_parquet
 from ..sources.topic import landed_topic_stream
@@ -21,15 +21,19 @@ MESSAGE = ["topic", "partition", "offset"]
 
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed topic of ``tables_dir`` as a stream, spread over all cores.
+    """The landed topic of ``tables_dir`` as a stream.
 
-    A landed file is one split, so each micro-batch is hash-spread on the
-    message identity before the CPU-bound parse (what ``minPartitions`` does
-    for a Kafka source with few topic partitions).
+    A landed file is one split.  When the folder holds fewer topic files than
+    the session has cores, each micro-batch is hash-spread on the message
+    identity before the CPU-bound parse (what ``minPartitions`` does for a
+    Kafka source with few topic partitions); a folder of many files is read
+    as it is.
     """
     use_utc(spark)
     stream = landed_topic_stream(spark, tables_dir, TOPIC_FILES)
-    return stream.repartition(spark.sparkContext.defaultParallelism, *MESSAGE)
+    files = spark.read.option("pathGlobFilter", TOPIC_FILES).schema(ENVELOPE_SCHEMA).parquet(tables_dir).inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    return stream.repartition(cores, *MESSAGE) if len(files) < cores else stream
 
 
 def ingest_exam_log(spark: SparkSession, tables_dir: str) -> DataFrame:
