@@ -58,6 +58,6 @@ def latest_exam_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     matching NULL id; the merge lands as one new table version.
     """
     table = UpsertTable(spark, job_folder(spark, "latest_exam_upsert"), KEY)
-    table.overwrite(_latest(spark, tables_dir).select(*LATEST_COLUMNS), 0)
-    table.upsert(latest_exam_rows(spark, tables_dir), 1)
+    stored = _latest(spark, tables_dir).select(*LATEST_COLUMNS)
+    table.upsert(latest_exam_rows(spark, tables_dir), 1, base=stored)
     return table.read().select(*LATEST_COLUMNS)

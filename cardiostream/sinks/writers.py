@@ -130,9 +130,15 @@ class UpsertTable:
                                     F.current_timestamp().alias("committed_at"))
          .write.mode("append").parquet(f"{self.path}/_versions"))
 
-    def upsert(self, updates: DataFrame, version: int) -> None:
-        """Replace rows whose key is in ``updates`` and add the rest, as ``version``."""
-        base = self.read(below=version)
+    def upsert(self, updates: DataFrame, version: int, base: DataFrame | None = None) -> None:
+        """Replace rows whose key is in ``updates`` and add the rest, as ``version``.
+
+        ``base`` is the table to merge into; by default the newest committed
+        version below ``version`` (for a first write into an existing table,
+        pass that table).
+        """
+        if base is None:
+            base = self.read(below=version)
         merged = updates if base is None else merge_latest(base, updates.select(*base.columns), self.keys)
         self.write_version(version, merged)
 
