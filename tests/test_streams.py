@@ -148,3 +148,25 @@ def test_quarantine_route_and_progress_records(spark, scratch_dir, odd):
     progress = spark.read.parquet(f"{scratch_dir}/progress")
     assert unread(first, progress, "exam_ingest").count() == 0
     assert progress.select("topic", "partition").distinct().count() == first.select("topic", "partition").distinct().count()
+
+
+def test_replayed_micro_batch_changes_nothing(spark, scratch_dir, sf0001):
+    import os
+
+    src = f"{scratch_dir}/topic"
+    spark.read.parquet(f"{sf0001}/exam_topic.parquet").write.parquet(src)
+    sink = replay_safe_parquet(f"{scratch_dir}/log", "exam_ingest", dedupe_keys=["topic", "partition", "offset"])
+    checkpoint = f"{scratch_dir}/cp"
+    jobs.ingest_with_ids(landed_topic_stream(spark, src), sink, checkpoint)
+    before = sorted(map(tuple, read_replay_safe(spark, f"{scratch_dir}/log", with_batch=True).collect()), key=str)
+    # Forget that the last batch was committed (this test wrote that marker),
+    # so the restarted query runs the same batch again.
+    commits = sorted(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    os.remove(f"{checkpoint}/commits/{commits[-1]}")
+    if os.path.exists(f"{checkpoint}/commits/.{commits[-1]}.crc"):
+        os.remove(f"{checkpoint}/commits/.{commits[-1]}.crc")
+    query = jobs.ingest_with_ids(landed_topic_stream(spark, src), sink, checkpoint)
+    assert sum(p["numInputRows"] for p in query.recentProgress) > 0
+    after = sorted(map(tuple, read_replay_safe(spark, f"{scratch_dir}/log", with_batch=True).collect()), key=str)
+    assert after == before
+    assert len(after) == spark.read.parquet(src).dropDuplicates(["topic", "partition", "offset"]).count()
