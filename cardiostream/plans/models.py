@@ -77,3 +77,23 @@ def exam_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scales = models.robust_scales(exams)
     return models.anomaly_scores(exams, scales).select(
         "etl_time", *models.ANOMALY_FEATURES, "anomaly_score", "worst_feature", "is_anomaly")
+
+
+def exam_segment_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of each k-means risk segment: size, mean age, BMI and pressures, disease rate."""
+    segments = exam_segments_kmeans(spark, tables_dir)
+    return (segments.groupBy("segment")
+            .agg(F.count(F.lit(1)).alias("exams"), F.avg("age").alias("mean_age"),
+                 F.avg("bmi").alias("mean_bmi"), F.avg("ap_hi").alias("mean_ap_hi"),
+                 F.avg("ap_lo").alias("mean_ap_lo"), F.count_if(F.col("cardio") == 1).alias("cases"))
+            .withColumn("rate", F.col("cases") / F.col("exams")))
+
+
+def latest_window_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per 48-hour window of the latest table: scored subjects, mean modelled risk, observed case share."""
+    model = risk_model(spark, tables_dir)
+    latest = load(spark, tables_dir, "latest_exams")
+    scored = models.score_risk(model, latest, ["window_start", "id", "cardio"])
+    return (scored.groupBy("window_start")
+            .agg(F.count(F.lit(1)).alias("scored"), F.avg("risk").alias("mean_risk"),
+                 (F.count_if(F.col("cardio") == 1) / F.count_if(F.col("cardio").isin(0, 1))).alias("case_share")))

@@ -51,3 +51,14 @@ def test_anomaly_scores_flag_absurd_pressures(spark):
     flagged = [r for r in scored if r["is_anomaly"]]
     assert {(r["ap_hi"], r["height"]) for r in flagged} == {(14020, 165), (120, None)}
     assert {r["worst_feature"] for r in flagged} == {"ap_hi", "height"}
+
+
+def test_segment_profiles_and_window_risk(spark, sf001):
+    profiles = model_queries.exam_segment_profiles(spark, sf001).collect()
+    assert sum(r["exams"] for r in profiles) == model_queries.exam_segments_kmeans(spark, sf001).count()
+    assert all(0 <= r["rate"] <= 1 for r in profiles)
+    risk = model_queries.latest_window_risk(spark, sf001)
+    latest_windows = spark.read.parquet(f"{sf001}/latest_exams.parquet").select("window_start").distinct()
+    assert risk.count() <= latest_windows.count()
+    assert risk.where((F.col("mean_risk") < 0) | (F.col("mean_risk") > 1)).count() == 0
+    assert risk.agg(F.sum("scored")).first()[0] == model_queries.cardio_risk_model(spark, sf001).count()
