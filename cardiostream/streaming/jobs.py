@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.labels import gender_label
-from ..functions.parsing import field, split_fields, decode_utf8, to_int
+from ..functions.parsing import decode_utf8, field, split_fields, to_int
 from ..operators.latest import WINDOW, latest_table_rows, window_counts, with_lateness
 from ..operators.quality import split_quarantine
 from ..operators.records import parse_keyed, parse_log
@@ -45,9 +45,14 @@ def ingest_with_quarantine(envelope: DataFrame, log_sink: BatchSink, quarantine_
     there (see :func:`cardiostream.sinks.writers.recording_progress`).
     """
     def route(batch: DataFrame, batch_id: int) -> None:
-        passing, failing = split_quarantine(batch)
-        log_sink(parse_log(passing), batch_id)
-        quarantine_sink(failing, batch_id)
+        # Two writes read the batch: keep it for their duration.
+        batch.persist()
+        try:
+            passing, failing = split_quarantine(batch)
+            log_sink(parse_log(passing), batch_id)
+            quarantine_sink(failing, batch_id)
+        finally:
+            batch.unpersist()
 
     sink = recording_progress(route, progress_path, query_name) if progress_path else route
     return drain(envelope, sink, checkpoint, "append", query_name=query_name)
