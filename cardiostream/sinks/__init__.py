@@ -1,7 +1,7 @@
 """Writers for micro-batches and batch frames."""
 
 from .writers import (UpsertTable, append_landed_topic, append_parquet, jdbc_append,
-                      read_replay_safe, recording_progress, replay_safe_parquet, write_topic)
+                      read_replay_safe, record_progress, recording_progress, replay_safe_parquet, write_topic)
 
 __all__ = ["UpsertTable", "append_landed_topic", "append_parquet", "jdbc_append",
-           "read_replay_safe", "recording_progress", "replay_safe_parquet", "write_topic"]
+           "read_replay_safe", "record_progress", "recording_progress", "replay_safe_parquet", "write_topic"]

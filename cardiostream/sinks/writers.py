@@ -67,22 +67,33 @@ def read_replay_safe(spark: SparkSession, path: str, with_batch: bool = False) -
     return df if with_batch else df.drop("query", "batch_id")
 
 
+def record_progress(batch: DataFrame, batch_id: int, progress_path: str, query_name: str) -> None:
+    """Append the read progress of a written batch: one row per topic partition.
+
+    Rows are ``query_name, batch_id, topic, partition, end_offset`` (the next
+    offset to read) and ``committed_at``.  The newest batch of a partition is
+    its committed position, from which a restarted reader resumes.  The batch
+    must carry ``topic, partition, offset``.
+    """
+    (batch.groupBy("topic", "partition")
+     .agg((F.max("offset") + 1).alias("end_offset"))
+     .select(F.lit(query_name).alias("query_name"), F.lit(batch_id).cast("long").alias("batch_id"),
+             "topic", "partition", "end_offset", F.current_timestamp().alias("committed_at"))
+     .write.mode("append").parquet(progress_path))
+
+
 def recording_progress(sink: BatchSink, progress_path: str, query_name: str) -> BatchSink:
-    """Wrap ``sink`` so each written batch appends its read progress.
+    """Wrap ``sink`` so each batch's read progress is appended after it is written.
 
-    After ``sink`` returns, one row per topic partition in the batch is
-    appended to ``progress_path``: ``query_name, batch_id, topic, partition,
-    end_offset`` (the next offset to read) and ``committed_at``.  The newest
-    batch of a partition is its committed position, from which a restarted
-    reader resumes.  The batch must carry ``topic, partition, offset``.
+    The batch is cached while both read it.
     """
     def wrapped(batch: DataFrame, batch_id: int) -> None:
-        sink(batch, batch_id)
-        (batch.groupBy("topic", "partition")
-         .agg((F.max("offset") + 1).alias("end_offset"))
-         .select(F.lit(query_name).alias("query_name"), F.lit(batch_id).cast("long").alias("batch_id"),
-                 "topic", "partition", "end_offset", F.current_timestamp().alias("committed_at"))
-         .write.mode("append").parquet(progress_path))
+        batch.persist()
+        try:
+            sink(batch, batch_id)
+            record_progress(batch, batch_id, progress_path, query_name)
+        finally:
+            batch.unpersist()
     return wrapped
 
 

@@ -15,7 +15,7 @@ from ..operators.latest import WINDOW, latest_table_rows, window_counts, with_la
 from ..operators.quality import split_quarantine
 from ..operators.records import parse_keyed, parse_log
 from ..schema import EXAM_LOG_COLUMNS
-from ..sinks.writers import recording_progress
+from ..sinks.writers import record_progress
 from .runner import BatchSink, drain, drain_to_files
 
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -42,7 +42,7 @@ def ingest_with_quarantine(envelope: DataFrame, log_sink: BatchSink, quarantine_
     go to ``quarantine_sink`` with the first failing check as ``reason``; the
     others are parsed and go to ``log_sink``.  Validation never raises.  With
     ``progress_path``, the read progress of every written batch is appended
-    there (see :func:`cardiostream.sinks.writers.recording_progress`).
+    there (see :func:`cardiostream.sinks.writers.record_progress`).
     """
     def route(batch: DataFrame, batch_id: int) -> None:
         # Two writes read the batch: keep it for their duration.
@@ -51,11 +51,12 @@ def ingest_with_quarantine(envelope: DataFrame, log_sink: BatchSink, quarantine_
             passing, failing = split_quarantine(batch)
             log_sink(parse_log(passing), batch_id)
             quarantine_sink(failing, batch_id)
+            if progress_path:
+                record_progress(batch, batch_id, progress_path, query_name)
         finally:
             batch.unpersist()
 
-    sink = recording_progress(route, progress_path, query_name) if progress_path else route
-    return drain(envelope, sink, checkpoint, "append", query_name=query_name)
+    return drain(envelope, route, checkpoint, "append", query_name=query_name)
 
 
 def ingest_to_files(envelope: DataFrame, path: str, checkpoint: str,
