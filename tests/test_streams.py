@@ -170,3 +170,17 @@ def test_replayed_micro_batch_changes_nothing(spark, scratch_dir, sf0001):
     after = sorted(map(tuple, read_replay_safe(spark, f"{scratch_dir}/log", with_batch=True).collect()), key=str)
     assert after == before
     assert len(after) == spark.read.parquet(src).dropDuplicates(["topic", "partition", "offset"]).count()
+
+
+def test_recording_progress_after_each_write(spark, scratch_dir, sf0001):
+    from cardiostream.sinks.writers import recording_progress
+
+    batch = spark.read.parquet(f"{sf0001}/exam_topic.parquet")
+    sink = recording_progress(append_parquet(f"{scratch_dir}/out"), f"{scratch_dir}/progress", "exam_ingest")
+    sink(batch, 7)
+    got = {(r["topic"], r["partition"]): (r["batch_id"], r["end_offset"])
+           for r in spark.read.parquet(f"{scratch_dir}/progress").collect()}
+    want = {(r[0], r[1]): (7, r[2] + 1)
+            for r in batch.groupBy("topic", "partition").agg(F.max("offset")).collect()}
+    assert got == want
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == batch.count()
