@@ -184,3 +184,19 @@ def test_recording_progress_after_each_write(spark, scratch_dir, sf0001):
             for r in batch.groupBy("topic", "partition").agg(F.max("offset")).collect()}
     assert got == want
     assert spark.read.parquet(f"{scratch_dir}/out").count() == batch.count()
+
+
+def test_complete_mode_counts_are_sorted_by_subject(spark, scratch_dir, odd):
+    src = f"{scratch_dir}/topic"
+    spark.read.parquet(f"{odd}/exam_topic.parquet").write.parquet(src)
+    seen = []
+
+    def sink(batch, batch_id):
+        seen.append([r["id"] for r in batch.collect()])
+
+    jobs.window_counts_stream(landed_topic_stream(spark, src), sink, f"{scratch_dir}/cp")
+    assert seen and all(ids for ids in seen)
+    for ids in seen:
+        nulls = [i for i in ids if i is None]
+        assert ids[: len(nulls)] == nulls
+        assert ids[len(nulls):] == sorted(ids[len(nulls):])
