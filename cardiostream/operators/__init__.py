@@ -1,0 +1 @@
+"""DataFrame -> DataFrame building blocks shared by batch queries and streaming jobs."""
