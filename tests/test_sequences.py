@@ -56,3 +56,40 @@ def test_positions_match_row_number(spark, odd):
     plain = env.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
     key = lambda r: (r["position"], r["partition"], r["offset"])
     assert sorted(map(key, got.collect())) == sorted(map(key, plain.collect()))
+
+
+def test_hot_subject_holding_a_third_of_the_messages(spark):
+    import datetime as dt
+
+    from cardiostream.operators.latest import latest_table_rows
+    from cardiostream.schema import ENVELOPE_SCHEMA
+
+    # Made-up messages: subject 7 sends every third message, with repeated
+    # arrival times (ties broken by partition and offset) and flipping flags.
+    start = dt.datetime(2025, 1, 1)
+    rows = []
+    for n in range(3000):
+        subject = 7 if n % 3 == 0 else 100 + n % 97
+        ts = start + dt.timedelta(minutes=(n // 2) * 7)
+        line = f"{subject},20000,1,160,60.0,120,80,1,1,0,0,1,{(n // 5) % 2},2020-01-01"
+        rows.append((None, line.encode(), "t", n % 4, n, ts, 0))
+    env = spark.createDataFrame(rows, ENVELOPE_SCHEMA).repartition(8)
+    keyed = parse_keyed(env, keep=["partition", "offset"])
+    w = Window.partitionBy("id").orderBy("etl_time", "partition", "offset")
+    plain_intervals = keyed.select("id", "partition", "offset", F.row_number().over(w).cast("long").alias("seq"),
+                                   F.col("etl_time").alias("valid_from"), F.lead("etl_time").over(w).alias("valid_to"))
+    assert rows_of(sequences.validity_intervals(keyed, bucket_micros=3600 * 1_000_000)) == rows_of(plain_intervals)
+    plain_changes = (keyed.withColumn("previous_cardio", F.lag("cardio").over(w))
+                     .where(F.col("previous_cardio") != F.col("cardio"))
+                     .select("id", "partition", "offset", "etl_time", "previous_cardio", "cardio"))
+    assert rows_of(sequences.value_changes(keyed, "cardio", bucket_micros=3600 * 1_000_000)) == rows_of(plain_changes)
+    win = F.window("etl_time", "48 hours").start
+    ranked = keyed.withColumn("window_start", win).withColumn("_r", F.row_number().over(
+        Window.partitionBy("window_start", "id").orderBy(F.col("etl_time").desc(), F.col("partition").desc(),
+                                                         F.col("offset").desc())))
+    plain_latest = ranked.where("_r = 1").select(*latest_table_rows(keyed).columns)
+    assert rows_of(latest_table_rows(keyed)) == rows_of(plain_latest)
+
+
+def rows_of(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
