@@ -167,20 +167,21 @@ class UpsertTable:
         return sink
 
 
+def topic_messages(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Lines as keyless messages: ``key`` NULL, ``value`` the line's UTF-8 bytes, unchanged."""
+    return lines.select(F.lit(None).cast("binary").alias("key"), F.encode(F.col(value), "UTF-8").alias("value"))
+
+
 def write_topic(lines: DataFrame, servers: str, topic: str, value: str = "value") -> None:
     """Send each line unchanged as a keyless UTF-8 message."""
-    (lines.select(F.encode(F.col(value), "UTF-8").alias("value"))
-     .write.format("kafka").option("kafka.bootstrap.servers", servers)
-     .option("topic", topic).save())
+    (topic_messages(lines, value).write.format("kafka")
+     .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
 
 
 def append_landed_topic(lines: DataFrame, path: str, topic: str, value: str = "value") -> None:
     """Land lines as keyless UTF-8 messages in the envelope layout (no broker offsets)."""
-    (lines.select(F.lit(None).cast("binary").alias("key"),
-                  F.encode(F.col(value), "UTF-8").alias("value"),
-                  F.lit(topic).alias("topic"),
-                  F.lit(None).cast("int").alias("partition"),
-                  F.lit(None).cast("long").alias("offset"),
-                  F.current_timestamp().alias("timestamp"),
-                  F.lit(0).alias("timestampType"))
+    (topic_messages(lines, value)
+     .select("key", "value", F.lit(topic).alias("topic"), F.lit(None).cast("int").alias("partition"),
+             F.lit(None).cast("long").alias("offset"), F.current_timestamp().alias("timestamp"),
+             F.lit(0).alias("timestampType"))
      .write.mode("append").parquet(path))

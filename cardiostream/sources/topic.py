@@ -12,28 +12,32 @@ from pyspark.sql import DataFrame, SparkSession
 from ..schema import ENVELOPE_SCHEMA
 
 
-def read_topic(spark: SparkSession, servers: str, topic: str, start: str = "earliest",
-               max_offsets_per_trigger: int | None = None, min_partitions: int | None = None,
-               **options: str) -> DataFrame:
-    """Subscribe to ``topic`` as a stream; ``start`` applies only without a checkpoint.
+def kafka_source_options(servers: str, topic: str, start: str = "earliest",
+                         max_offsets_per_trigger: int | None = None,
+                         min_partitions: int | None = None, **options: str) -> dict[str, str]:
+    """Options of Spark's Kafka source for one subscribed topic.
 
     ``start`` may be ``earliest``, ``latest`` or a JSON offset map (see
-    :func:`cardiostream.operators.progress.starting_offsets`).
-    ``max_offsets_per_trigger`` bounds a micro-batch (back-pressure);
-    ``min_partitions`` splits the offset ranges of a topic with few
-    partitions over more tasks.
+    :func:`cardiostream.operators.progress.starting_offsets`); it applies only
+    when the query has no checkpoint yet.  ``max_offsets_per_trigger`` bounds
+    a micro-batch (back-pressure); ``min_partitions`` splits the offset ranges
+    of a topic with few partitions over more tasks.
     """
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic)
-              .option("startingOffsets", start))
+    opts = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": start}
     if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     if min_partitions:
-        reader = reader.option("minPartitions", str(min_partitions))
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.load()
+        opts["minPartitions"] = str(min_partitions)
+    opts.update({k: str(v) for k, v in options.items()})
+    return opts
+
+
+def read_topic(spark: SparkSession, servers: str, topic: str, start: str = "earliest",
+               max_offsets_per_trigger: int | None = None, min_partitions: int | None = None,
+               **options: str) -> DataFrame:
+    """Subscribe to ``topic`` as a stream (see :func:`kafka_source_options`)."""
+    opts = kafka_source_options(servers, topic, start, max_offsets_per_trigger, min_partitions, **options)
+    return spark.readStream.format("kafka").options(**opts).load()
 
 
 def read_topic_batch(spark: SparkSession, servers: str, topic: str, start: str = "earliest",
