@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from ..operators.latest import merge_latest
+from ..sources.tables import jdbc_options
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -37,15 +38,10 @@ def jdbc_append(url: str, table: str, user: str | None = None, password: str | N
                 driver: str | None = None, batch_size: int = 1000,
                 partitions: int | None = None) -> BatchSink:
     """Append each micro-batch to a database table, one connection per partition."""
+    opts = jdbc_options(url, table, user, password, driver, batchsize=batch_size, numPartitions=partitions)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        writer = (batch.write.format("jdbc").mode("append")
-                  .option("url", url).option("dbtable", table).option("batchsize", str(batch_size)))
-        for key, value in (("user", user), ("password", password), ("driver", driver)):
-            if value is not None:
-                writer = writer.option(key, value)
-        if partitions:
-            writer = writer.option("numPartitions", str(partitions))
-        writer.save()
+        batch.write.format("jdbc").mode("append").options(**opts).save()
     return sink
 
 

@@ -16,22 +16,35 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, user: str | None = None,
-              password: str | None = None, driver: str | None = None,
-              partition_column: str | None = None, lower: int | None = None,
-              upper: int | None = None, partitions: int | None = None, **options: str) -> DataFrame:
-    """Scan a database table; with ``partition_column`` the scan runs in parallel ranges."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+def jdbc_options(url: str, table: str, user: str | None = None, password: str | None = None,
+                 driver: str | None = None, **extra) -> dict[str, str]:
+    """Connection options shared by the JDBC reader and writer."""
+    opts = {"url": url, "dbtable": table}
     for key, value in (("user", user), ("password", password), ("driver", driver)):
         if value is not None:
-            reader = reader.option(key, value)
+            opts[key] = value
+    opts.update({k: str(v) for k, v in extra.items() if v is not None})
+    return opts
+
+
+def jdbc_scan_options(url: str, table: str, partition_column: str | None = None,
+                      lower: int | None = None, upper: int | None = None, partitions: int = 1,
+                      **connection) -> dict[str, str]:
+    """JDBC scan options; with ``partition_column`` the table is read in ``partitions`` ranges."""
+    opts = jdbc_options(url, table, **connection)
     if partition_column:
-        reader = (reader.option("partitionColumn", partition_column)
-                  .option("lowerBound", str(lower)).option("upperBound", str(upper))
-                  .option("numPartitions", str(partitions or spark.sparkContext.defaultParallelism)))
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.load()
+        opts.update({"partitionColumn": partition_column, "lowerBound": str(lower),
+                     "upperBound": str(upper), "numPartitions": str(partitions)})
+    return opts
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
+              lower: int | None = None, upper: int | None = None, partitions: int | None = None,
+              **connection) -> DataFrame:
+    """Scan a database table; with ``partition_column`` the scan runs in parallel ranges."""
+    opts = jdbc_scan_options(url, table, partition_column, lower, upper,
+                             partitions or spark.sparkContext.defaultParallelism, **connection)
+    return spark.read.format("jdbc").options(**opts).load()
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

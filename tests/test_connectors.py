@@ -30,3 +30,13 @@ def test_lines_round_trip_through_messages(spark, scratch_dir):
     back = decode_envelope(landed_topic(spark, f"{scratch_dir}/topic"), keep=["topic"]).collect()
     assert sorted(r["value"] for r in back) == sorted(lines)
     assert {r["topic"] for r in back} == {"exam_records"}
+
+
+def test_jdbc_options():
+    from cardiostream.sources.tables import jdbc_options, jdbc_scan_options
+
+    assert jdbc_options("jdbc:postgresql://db/exams", "exam_log", user="u", batchsize=500, numPartitions=None) == {
+        "url": "jdbc:postgresql://db/exams", "dbtable": "exam_log", "user": "u", "batchsize": "500"}
+    scan = jdbc_scan_options("jdbc:x", "latest", "id", 0, 100000, 32, password="p")
+    assert scan == {"url": "jdbc:x", "dbtable": "latest", "password": "p", "partitionColumn": "id",
+                    "lowerBound": "0", "upperBound": "100000", "numPartitions": "32"}
