@@ -43,14 +43,8 @@ def read_topic(spark: SparkSession, servers: str, topic: str, start: str = "earl
 def read_topic_batch(spark: SparkSession, servers: str, topic: str, start: str = "earliest",
                      end: str = "latest", **options: str) -> DataFrame:
     """Read a bounded range of ``topic`` as a batch frame; commits nothing."""
-    reader = (spark.read.format("kafka")
-              .option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic)
-              .option("startingOffsets", start)
-              .option("endingOffsets", end))
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.load()
+    opts = kafka_source_options(servers, topic, start, endingOffsets=end, **options)
+    return spark.read.format("kafka").options(**opts).load()
 
 
 def landed_topic(spark: SparkSession, path: str) -> DataFrame:
