@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 
@@ -25,9 +26,13 @@ def main(argv: list[str] | None = None) -> int:
     from .plans.catalog import QUERIES
 
     if args.command == "list":
-        for name, fn in sorted(QUERIES.items()):
-            doc = (fn.__doc__ or "").strip().splitlines()[0] if fn.__doc__ else ""
-            print(f"{name:40s} {doc}")
+        try:
+            for name, fn in sorted(QUERIES.items()):
+                doc = (fn.__doc__ or "").strip().splitlines()[0] if fn.__doc__ else ""
+                print(f"{name:40s} {doc}")
+        except BrokenPipeError:
+            # The reader stopped early (e.g. `| head`): exit quietly.
+            os.dup2(os.open(os.devnull, os.O_WRONLY), sys.stdout.fileno())
         return 0
 
     from .session import build_session
