@@ -11,6 +11,7 @@ one and the lower half for the other, which halves the work.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -68,9 +69,9 @@ def as_text(high: Column, low: Column) -> Column:
 
 
 def likeness(high: Column, low: Column, high2: Column, low2: Column) -> Column:
-    """1 for equal fingerprints, 0 for those that differ in half of the bits or more."""
+    """Estimated cosine of the weighted terms: 1 for equal fingerprints, 0 if half of the bits differ or more."""
     apart = F.bit_count(high.bitwiseXOR(high2)) + F.bit_count(low.bitwiseXOR(low2))
-    return F.greatest(F.lit(0.0), 1 - 2 * apart / BITS)
+    return F.when(2 * apart < BITS, F.cos(apart * F.lit(math.pi / BITS))).otherwise(F.lit(0.0))
 
 
 def within_radius(queries: DataFrame, known: DataFrame, radius: int = BLOCKS - 1) -> DataFrame:
@@ -82,7 +83,7 @@ def within_radius(queries: DataFrame, known: DataFrame, radius: int = BLOCKS - 1
     """
 
     def listed(table: DataFrame, high: str, low: str) -> DataFrame:
-        blocks = [F.shiftrightunsigned(name, shift).cast("int") for name in (high, low) for shift in (0, 32)]
+        blocks = [F.shiftrightunsigned(name, shift).bitwiseAND(F.lit((1 << 32) - 1)) for name in (high, low) for shift in (0, 32)]
         return table.select(high, low, F.posexplode(F.array(*blocks)).alias("_block", "_value"))
 
     found = listed(queries.select("high", "low"), "high", "low").join(
