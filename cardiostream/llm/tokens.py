@@ -20,6 +20,9 @@ _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Pieces of one space and a word are encoded many at a time as one text, since each text costs far more
 #: than a piece; their tokens tell by their offsets where they belong.
 _TOGETHER = 1000
+#: Characters that Python folds or splits at otherwise than the tokenizers do.
+_UNUSUAL = re.compile("[\x1c-\x1f\u03a3\u0130]")
+_MARKS = frozenset(".,;:!?")
 #: Pieces a memo holds before it starts anew (about 250 MB), and the longest piece it keeps.
 MEMO_PIECES = 1_000_000
 MEMO_CHARS = 64
@@ -40,12 +43,19 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.memo: dict[str, bytes] = {}
+        #: Whether case and white space mean nothing to this tokenizer, so that words can be looked up bare.
+        self.folds = self._batch([" A\n"])[0].ids == self._batch(["a"])[0].ids
+
+    def _pieces(self, text: str) -> list[str]:
+        if self.folds and not _UNUSUAL.search(text):
+            return text.lower().split()
+        return _PIECE.findall(text)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; null counts as empty."""
         if len(self.memo) > MEMO_PIECES:
             self.memo = {}
-        split = [_PIECE.findall(text or "") for text in texts]
+        split = [self._pieces(text or "") for text in texts]
         coded = [list(map(self.memo.get, pieces)) for pieces in split]
         gaps = [[n for n, ids in enumerate(parts) if ids is None] for parts in coded]
         new = list({pieces[n] for pieces, missing in zip(split, gaps, strict=True) for n in missing})
@@ -61,15 +71,25 @@ class PieceEncoder:
         return found
 
     def _learn(self, pieces: list[str]) -> None:
+        # A mark after a letter is a token by itself, so the word before it may be known already.
+        marked = [piece for piece in pieces if piece[-1] in _MARKS and piece[-2:-1].isalpha()]
+        stems = {piece[:-1] for piece in marked}.union(_MARKS) - self.memo.keys()
+        self._encode(list(stems.union(pieces).difference(marked)))
+        for piece in marked:
+            self.memo[piece] = self.memo[piece[:-1]] + self.memo[piece[-1]]
+
+    def _encode(self, pieces: list[str]) -> None:
+        gap = " " if self.folds else ""
         plain, other = [], []
         for piece in pieces:
-            (plain if piece[0] == " " and not piece[1:2].isspace() and len(piece) > 1 else other).append(piece)
+            bare = piece if self.folds else piece[1:] if piece[0] == " " else ""
+            (plain if bare and not bare[0].isspace() else other).append(piece)
         for piece, coded in zip(other, self._batch(other), strict=True):
             self.memo[piece] = np.array(coded.ids, "<u4").tobytes()
         groups = [plain[start : start + _TOGETHER] for start in range(0, len(plain), _TOGETHER)]
-        for group, coded in zip(groups, self._batch(["".join(group) for group in groups]), strict=True):
+        for group, coded in zip(groups, self._batch([gap.join(group) for group in groups]), strict=True):
             ids = np.array(coded.ids, "<u4")
-            ends = np.cumsum([len(piece) for piece in group])
+            ends = np.cumsum([len(piece) + len(gap) for piece in group])
             starts = np.array([start for start, _ in coded.offsets], np.int64)
             cuts = np.searchsorted(starts, ends).tolist()
             data, last = ids.tobytes(), 0
