@@ -10,21 +10,30 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 
 #: White space as Unicode defines it, which is what the tokenizers' patterns split on.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-#: Pieces of one space and a word are encoded many at a time as one text, since each text costs far more
-#: than a piece; their tokens tell by their offsets where they belong.
-_TOGETHER = 1000
 #: Characters that Python folds or splits at otherwise than the tokenizers do.
 _UNUSUAL = re.compile("[\x1c-\x1f\u03a3\u0130]")
-_MARKS = frozenset(".,;:!?")
-#: Pieces a memo holds before it starts anew (about 250 MB), and the longest piece it keeps.
-MEMO_PIECES = 1_000_000
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte: itself if it is printable, else one from 256 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    rest = [byte for byte in range(256) if byte not in plain]
+    return {byte: chr(256 + n) for n, byte in enumerate(rest)}
+
+
+_BYTE_LETTERS = _byte_letters()
+#: Pieces a memo holds before it starts anew (about 400 MB), and the longest piece it keeps.
+MEMO_PIECES = 1_600_000
 MEMO_CHARS = 64
 
 
@@ -71,31 +80,38 @@ class PieceEncoder:
         return found
 
     def _learn(self, pieces: list[str]) -> None:
-        # A mark after a letter is a token by itself, so the word before it may be known already.
-        marked = [piece for piece in pieces if piece[-1] in _MARKS and piece[-2:-1].isalpha()]
-        stems = {piece[:-1] for piece in marked}.union(_MARKS) - self.memo.keys()
-        self._encode(list(stems.union(pieces).difference(marked)))
-        for piece in marked:
-            self.memo[piece] = self.memo[piece[:-1]] + self.memo[piece[-1]]
-
-    def _encode(self, pieces: list[str]) -> None:
-        gap = " " if self.folds else ""
-        plain, other = [], []
+        """Put the ids of new pieces into the memo.
+
+        Most are a word of letters, perhaps after a line break or before punctuation,
+        which are tokens apart.  The model takes such words as they are; the rest needs
+        the whole tokenizer.
+        """
+        joined, words, other = [], set(), {"\n"}
         for piece in pieces:
-            bare = piece if self.folds else piece[1:] if piece[0] == " " else ""
-            (plain if bare and not bare[0].isspace() else other).append(piece)
-        for piece, coded in zip(other, self._batch(other), strict=True):
-            self.memo[piece] = np.array(coded.ids, "<u4").tobytes()
-        groups = [plain[start : start + _TOGETHER] for start in range(0, len(plain), _TOGETHER)]
-        for group, coded in zip(groups, self._batch([gap.join(group) for group in groups]), strict=True):
-            ids = np.array(coded.ids, "<u4")
-            ends = np.cumsum([len(piece) + len(gap) for piece in group])
-            starts = np.array([start for start, _ in coded.offsets], np.int64)
-            cuts = np.searchsorted(starts, ends).tolist()
-            data, last = ids.tobytes(), 0
-            for piece, cut in zip(group, cuts, strict=True):
-                self.memo[piece] = data[4 * last : 4 * cut]
-                last = cut
+            word = piece.rstrip(punctuation)
+            lead, end = "\n" if word[:1] == "\n" else "", piece[len(word) :]
+            word = word[len(lead) :]
+            bare = word if self.folds or word[:1] != " " else word[1:]
+            if bare.isalpha() and not (self.folds and word != word.lower()) and is_normalized("NFC", word):
+                words.add(word)
+                if word != piece:
+                    joined.append((piece, lead, word, end))
+                    other.add(end)
+            else:
+                other.add(piece)
+        other.discard("")
+        memo, tokenize = self.memo, self.tokenizer.model.tokenize
+        for word in words - memo.keys():
+            if word.isascii():
+                letters = word.replace(" ", _BYTE_LETTERS[32])
+            else:
+                letters = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            memo[word] = array("I", [token.id for token in tokenize(letters)]).tobytes()
+        rest = list(other)
+        for piece, coded in zip(rest, self._batch(rest), strict=True):
+            memo[piece] = array("I", coded.ids).tobytes()
+        for piece, lead, word, end in joined:
+            memo[piece] = (memo[lead] if lead else b"") + memo[word] + (memo[end] if end else b"")
 
     def _batch(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch(texts, add_special_tokens=False)
