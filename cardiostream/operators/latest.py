@@ -47,24 +47,32 @@ def with_lateness(stream: DataFrame, ts: str = "etl_time", delay: str = "0 minut
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str] = ("id",), ts: str = "etl_time",
                    size: str = WINDOW, ties: Sequence[str] = ("partition", "offset"),
-                   columns: Sequence[str] | None = None, window_col: str = "window_start") -> DataFrame:
+                   columns: Sequence[str] | None = None, window_col: str = "window_start",
+                   drop_late: bool = True) -> DataFrame:
     """Newest row per (window of ``ts``, ``keys``), whole, NULL fields included.
 
     The newest ``ts`` wins; equal times go to the larger ``ties`` values in
     order.  ``columns`` are the row columns kept (default: all but ``ties``).
-    NULL keys form one group.  Works on batch and streaming frames.
+    NULL keys form one group.  Works on batch and streaming frames.  On a
+    stream in update mode, ``drop_late=False`` groups by the window's start as a
+    plain time, which the watermark does not close: late rows still count, and
+    the state keeps every group.
     """
     cols = list(columns) if columns is not None else [c for c in rows.columns if c not in ties]
     order = F.struct(F.col(ts), *[F.col(t) for t in ties])
+    if not drop_late:
+        agg = rows.groupBy(window_start_of(ts, int(size.split()[0])).alias(window_col), *keys).agg(
+            F.max_by(F.struct(*cols), order).alias("_row"))
+        return agg.select(window_col, *[F.col(f"_row.{c}").alias(c) for c in cols])
     agg = (rows.groupBy(time_window(ts, size).alias("_window"), *keys)
            .agg(F.max_by(F.struct(*cols), order).alias("_row")))
     return agg.select(F.col("_window.start").alias(window_col),
                       *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def latest_table_rows(keyed: DataFrame, size: str = WINDOW) -> DataFrame:
+def latest_table_rows(keyed: DataFrame, size: str = WINDOW, drop_late: bool = True) -> DataFrame:
     """Latest-table layout (``window_start, id, etl_time ... time``) from keyed rows."""
-    return latest_per_key(keyed, size=size).select(*LATEST_COLUMNS)
+    return latest_per_key(keyed, size=size, drop_late=drop_late).select(*LATEST_COLUMNS)
 
 
 def latest_overall(rows: DataFrame, key: str = "id", ts: str = "etl_time",

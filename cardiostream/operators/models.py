@@ -8,6 +8,7 @@ reach the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -96,9 +97,10 @@ SEGMENT_FEATURES = ["age", "bmi", "ap_hi", "ap_lo"]
 
 
 def segment_exams(exams: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
-    """Assign each exam with plausible age, BMI and pressures to one of ``k`` segments.
+    """Assign each exam to one of ``k`` segments by age, BMI and pressures.
 
-    k-means (Lloyd iterations with k-means|| initialisation) runs on
+    The segments are learned from exams with plausible values; every exam that has
+    all four is assigned, the others get NULL.  k-means (Lloyd iterations with k-means|| initialisation) runs on
     standardised features; every iteration is a distributed pass.
     """
     rows = exams.withColumn("bmi", bmi("weight", "height"))
@@ -108,12 +110,14 @@ def segment_exams(exams: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 3
         lo, hi = ranges[f]
         c = finite(f) & (F.col(f) >= lo) & (F.col(f) <= hi)
         cond = c if cond is None else cond & c
-    rows = rows.where(cond)
+    complete = reduce(lambda a, b: a & b, [finite(f) for f in SEGMENT_FEATURES])
     assembler = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="segment")
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(rows)
-    return model.transform(rows).drop("raw_features", "features")
+    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(rows.where(cond))
+    assigned = model.transform(rows.where(complete)).drop("raw_features", "features")
+    missing = rows.where(~F.coalesce(complete, F.lit(False))).withColumn("segment", F.lit(None).cast("int"))
+    return assigned.unionByName(missing)
 
 
 #: Measurements scored for implausibility.

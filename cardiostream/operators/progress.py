@@ -28,11 +28,16 @@ def committed(progress: DataFrame, reader: str | None = None) -> DataFrame:
 
 
 def unread(envelope: DataFrame, progress: DataFrame, reader: str) -> DataFrame:
-    """Messages at or after ``reader``'s committed end; partitions never committed count from 0."""
-    ends = committed(progress, reader).select(*PART, "committed")
-    return (envelope.join(ends, PART, "left")
-            .where(F.col("offset") >= F.coalesce(F.col("committed"), F.lit(0)))
-            .drop("committed"))
+    """Messages at or after ``reader``'s committed end; partitions never committed count from 0.
+
+    The committed ends become a filter that reaches the scan, so files of messages
+    read long ago are skipped.
+    """
+    read = F.lit(False)
+    for row in committed(progress, reader).collect():  # one row per topic partition
+        own = (F.col("topic") == row["topic"]) & (F.col("partition") == row["partition"])
+        read = read | (own & (F.col("offset") < row["committed"]))
+    return envelope.where(~read)
 
 
 def starting_offsets(progress: DataFrame, reader: str, partitions: DataFrame | None = None) -> str:

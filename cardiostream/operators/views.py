@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.labels import bmi, bmi_band, flag_label, gender_label, level_label
 
 #: Name under which the labelled view is registered for dashboard SQL.
-LABELLED_VIEW = "virtual_table"
+LABELLED_VIEW = "labelled_exams"
 
 
 def labelled_view(exams: DataFrame, strict: bool = False) -> DataFrame:

@@ -16,18 +16,21 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+#: Session setting: into how many partitions a topic is dealt before its lines are parsed.
+#: Unset, a topic is parsed in the splits in which it is read, which suits any large one.
+PARSE_PARTITIONS = "spark.cardiostream.parsePartitions"
+
+
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` hash-spread on ``keys`` when the session sets :data:`PARSE_PARTITIONS`."""
+    count = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(count), *keys) if count else df
+
+
 def load_spread(spark: SparkSession, tables_dir: str, name: str, keys: Sequence[str]) -> DataFrame:
-    """Like :func:`load`, spread over all cores when the files give fewer splits.
-
-    Per-row parsing of wire lines is CPU-bound; a table stored as a single
-    row group would otherwise be parsed by one task.  Rows are hash-spread on
-    ``keys`` (no sort, unlike a round-robin spread), so a later grouping or
-    de-duplication on the same keys reuses the partitioning.  When the scan
-    already has at least as many splits as the session has cores (any large
-    input), the frame is returned as is and no shuffle is added.
+    """Like :func:`load`, with its rows dealt out by :func:`spread`.
+
+    Per-row parsing of wire lines is CPU-bound; a small table stored as a single
+    row group would otherwise be parsed by one task.
     """
-    df = load(spark, tables_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys)
-    return df
+    return spread(load(spark, tables_dir, name), keys)

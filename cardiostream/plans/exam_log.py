@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.labels import bmi, bmi_band, gender_label
 from ..operators import quality, reports, sketches
-from ..operators.views import coded_view, labelled_view, register_labelled_view
+from ..operators.views import LABELLED_VIEW, coded_view, labelled_view, register_labelled_view
 from .common import load
 
 
@@ -18,12 +18,11 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_gender_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exams per gender label, largest first, at most 100 rows (the dashboard chart).
 
-    The labelled view is registered as a temporary view and queried with the
-    dashboard's SQL.
+    The labelled view is registered as a temporary view, from which the chart reads.
     """
     register_labelled_view(_log(spark, tables_dir))
-    return spark.sql("""SELECT gender, count(*) AS count FROM virtual_table
-                        GROUP BY gender ORDER BY count DESC, gender LIMIT 100""")
+    counts = reports.count_by(spark.table(LABELLED_VIEW), ["gender"])
+    return reports.top_k(counts, "count", 100, ["gender"])
 
 
 def labelled_exam_view(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def latest_snapshot_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rows = dedupe_snapshots(_latest(spark, tables_dir), KEY)
     table = UpsertTable(spark, job_folder(spark, "latest_snapshot_dedup"), KEY)
-    table.overwrite(rows, 1)
+    table.overwrite(rows)
     return table.read().select(*LATEST_COLUMNS)
 
 
@@ -59,5 +59,5 @@ def latest_exam_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     table = UpsertTable(spark, job_folder(spark, "latest_exam_upsert"), KEY)
     stored = _latest(spark, tables_dir).select(*LATEST_COLUMNS)
-    table.upsert(latest_exam_rows(spark, tables_dir), 1, base=stored)
+    table.upsert(latest_exam_rows(spark, tables_dir), base=stored)
     return table.read().select(*LATEST_COLUMNS)

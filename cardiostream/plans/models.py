@@ -2,46 +2,24 @@
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import models
 from ..operators.records import parse_keyed
-from ..session import checkpoint_root, job_folder
+from ..session import job_folder
 from ..sinks.writers import append_parquet
 from ..streaming.runner import drain
 from .common import load
 from .streams import topic_stream
 
 
-def _saved(spark: SparkSession, path: str) -> bool:
-    """True when a model was completely saved at ``path`` (its metadata is readable)."""
-    try:
-        spark.read.text(f"{path}/metadata").limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
-def risk_model(spark: SparkSession, tables_dir: str, refit: bool = False) -> PipelineModel:
-    """The risk model trained on the exam log of ``tables_dir``, fitted once and saved.
-
-    The model is kept under the checkpoint root in a folder named after the
-    training files, so the batch scorer and the stream reuse one fit; pass
-    ``refit=True`` to train again.
-    """
-    log = load(spark, tables_dir, "exam_log")
-    key = hashlib.sha1("\n".join(sorted(log.inputFiles())).encode()).hexdigest()[:16]
-    path = f"{checkpoint_root(spark)}/cardiostream/models/cardio_risk-{key}"
-    if not refit and _saved(spark, path):
-        return PipelineModel.load(path)
-    model = models.fit_risk_model(log)
-    model.write().overwrite().save(path)
-    return model
+def risk_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The risk model fitted on the exam log, saved to a new folder and loaded from there."""
+    path = f"{job_folder(spark, 'cardio_risk_model')}/model"
+    models.fit_risk_model(load(spark, tables_dir, "exam_log")).save(path)
+    return PipelineModel.load(path)
 
 
 def cardio_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +43,7 @@ def streaming_risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exam_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Risk segment of each plausible exam by age, BMI and blood pressure (k-means, k = 4)."""
+    """Risk segment of each exam by age, BMI and blood pressure (k-means, k = 4); NULL where one is missing."""
     segments = models.segment_exams(load(spark, tables_dir, "exam_log"))
     return segments.select("etl_time", "age", "bmi", "ap_hi", "ap_lo", "cardio",
                            F.col("segment").cast("int").alias("segment"))

@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import incremental, quality
+from ..operators import incremental, publisher, quality
 from ..operators.records import subject_id
+from ..session import job_folder
+from ..sinks.writers import append_landed_topic
 from .common import load
 
+TOPIC = "exam_records"
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.with_line_id(load(spark, tables_dir, "exam_file_lines"))
 
 
-def _cursor(spark: SparkSession, tables_dir: str):
-    return incremental.current_cursor(load(spark, tables_dir, "publish_cursor"))
-
-
 def read_record_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line unchanged with the subject id of its first field."""
     return _lines(spark, tables_dir).select("line_no", "value", "id")
@@ -33,22 +33,33 @@ def repeated_file_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.repeated_ids(_lines(spark, tables_dir))
 
 
+def _publisher(spark: SparkSession, tables_dir: str, job: str):
+    """Cursor table of a new job folder, starting as the saved one, and a function that lands lines there."""
+    folder = job_folder(spark, job)
+    load(spark, tables_dir, "publish_cursor").write.parquet(f"{folder}/publish_cursor")
+    return f"{folder}/publish_cursor", lambda lines: append_landed_topic(lines, f"{folder}/exam_topic", TOPIC)
+
+
 def publish_next_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of the next gap-free slice: cursor <= id < cursor + 50."""
-    return (incremental.next_slice(_lines(spark, tables_dir), _cursor(spark, tables_dir))
-            .select("line_no", "id", "value"))
+    """Publish the next gap-free slice, cursor <= id < cursor + 50, and return its lines."""
+    lines, (cursors, send) = _lines(spark, tables_dir), _publisher(spark, tables_dir, "publish_next_slice")
+    after = publisher.publish_next(spark, lines, cursors, send)
+    return incremental.next_slice(lines, F.lit(after - incremental.STEP)).select("line_no", "id", "value")
 
 
 def publish_literal_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines the minute-by-minute producer sends: 20-wide range below cursor + 50, at most 50."""
-    return (incremental.literal_slice(_lines(spark, tables_dir), _cursor(spark, tables_dir))
-            .select("line_no", "id", "value"))
+    """Publish as the minute-by-minute producer does, a 20-wide range below cursor + 50, and return its lines."""
+    lines, (cursors, send) = _lines(spark, tables_dir), _publisher(spark, tables_dir, "publish_literal_slice")
+    after = publisher.publish_literal(spark, lines, cursors, send)
+    return incremental.literal_slice(lines, F.lit(after - incremental.STEP)).select("line_no", "id", "value")
 
 
 def publish_all_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run number of every line at or above the cursor when publishing until done."""
-    return (incremental.all_slices(_lines(spark, tables_dir), _cursor(spark, tables_dir))
-            .select("line_no", "id", "run"))
+    """Publish every line at or above the cursor and return the run that sent it."""
+    lines, (cursors, send) = _lines(spark, tables_dir), _publisher(spark, tables_dir, "publish_all_slices")
+    _, cursor = publisher.current_position(spark, cursors)
+    publisher.publish_all(spark, lines, cursors, send)
+    return incremental.all_slices(lines, F.lit(cursor)).select("line_no", "id", "run")
 
 
 def unsent_file_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Named streaming queries: each runs its job over the landed topic and reads back its table.
 
-The topic folder is read as a file stream (``exam_topic.parquet`` files of
-``tables_dir``); with a Kafka source the jobs are the same.  Each call runs
+The landed topic (``exam_topic.parquet`` of ``tables_dir``) is read as a file stream; with a Kafka source the jobs are the same.  Each call runs
 in a new folder under the session's checkpoint root, catches up on every
 available message and stops.
 """
@@ -10,37 +9,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..schema import ENVELOPE_SCHEMA, EXAM_LOG_COLUMNS, LATEST_COLUMNS
+from ..operators.records import parse_log
+from ..schema import EXAM_LOG_COLUMNS, LATEST_COLUMNS
 from ..session import empty_frame, job_folder, use_utc
 from ..sinks.writers import UpsertTable, append_parquet, read_replay_safe, replay_safe_parquet
 from ..sources.topic import landed_topic_stream
 from ..streaming import jobs
+from .common import spread
 
-TOPIC_FILES = "exam_topic.parquet"
 MESSAGE = ["topic", "partition", "offset"]
 
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed topic of ``tables_dir`` as a stream.
-
-    A landed file is one split.  When the folder holds fewer topic files than
-    the session has cores, each micro-batch is hash-spread on the message
-    identity before the CPU-bound parse (what ``minPartitions`` does for a
-    Kafka source with few topic partitions); a folder of many files is read
-    as it is.
-    """
+    """The landed topic of ``tables_dir``, one file or a folder of files, as a stream."""
     use_utc(spark)
-    stream = landed_topic_stream(spark, tables_dir, TOPIC_FILES)
-    files = spark.read.option("pathGlobFilter", TOPIC_FILES).schema(ENVELOPE_SCHEMA).parquet(tables_dir).inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    return stream.repartition(cores, *MESSAGE) if len(files) < cores else stream
+    return spread(landed_topic_stream(spark, f"{tables_dir.rstrip('/')}/exam_topic.parquet*"), MESSAGE)
 
 
 def ingest_exam_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exam log appended by the ingest stream, read back after a catch-up run."""
     folder = job_folder(spark, "ingest_exam_log")
-    jobs.ingest(topic_stream(spark, tables_dir), append_parquet(f"{folder}/exam_log"),
-                f"{folder}/checkpoint")
+    stream = topic_stream(spark, tables_dir)
+    empty_frame(spark, parse_log(stream).schema).write.parquet(f"{folder}/exam_log")  # there before the first batch
+    jobs.ingest(stream, append_parquet(f"{folder}/exam_log"), f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/exam_log").select(*EXAM_LOG_COLUMNS)
 
 
@@ -49,35 +40,42 @@ def ingest_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_folder(spark, "ingest_exactly_once")
     sink = replay_safe_parquet(f"{folder}/exam_log", "exam_ingest", dedupe_keys=MESSAGE)
     jobs.ingest_with_ids(topic_stream(spark, tables_dir), sink, f"{folder}/checkpoint")
-    return read_replay_safe(spark, f"{folder}/exam_log").select(*MESSAGE, *EXAM_LOG_COLUMNS)
+    rows = read_replay_safe(spark, f"{folder}/exam_log")
+    if rows is None:
+        rows = empty_frame(spark, parse_log(topic_stream(spark, tables_dir), keep=MESSAGE).schema)
+    return rows.select(*MESSAGE, *EXAM_LOG_COLUMNS)
 
 
 def ingest_to_parquet_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exam log streamed into a Parquet folder partitioned by UTC arrival date."""
     folder = job_folder(spark, "ingest_to_parquet_folder")
     jobs.ingest_to_files(topic_stream(spark, tables_dir), f"{folder}/exam_log", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/exam_log").select("etl_date", *EXAM_LOG_COLUMNS)
+    schema = jobs.dated_rows(topic_stream(spark, tables_dir)).schema
+    return spark.read.schema(schema).parquet(f"{folder}/exam_log").select("etl_date", *EXAM_LOG_COLUMNS)
 
 
-def _latest_job(spark: SparkSession, tables_dir: str, name: str, mode: str) -> DataFrame:
+def _table_or_empty(spark: SparkSession, table: UpsertTable, like: DataFrame) -> DataFrame:
+    """Rows of ``table``; none, with the columns of ``like``, before its first write."""
+    rows = table.read()
+    return empty_frame(spark, like.schema) if rows is None else rows
+
+
+def _latest_job(spark: SparkSession, tables_dir: str, name: str, drop_late: bool) -> DataFrame:
     folder = job_folder(spark, name)
     table = UpsertTable(spark, f"{folder}/latest", ["window_start", "id"])
     jobs.latest(topic_stream(spark, tables_dir), table.batch_sink("upsert"), f"{folder}/checkpoint",
-                mode=mode)
-    rows = table.read()
-    if rows is None:
-        return empty_frame(spark, jobs.latest_rows(topic_stream(spark, tables_dir)).schema)
-    return rows.select(*LATEST_COLUMNS)
+                mode="update", drop_late=drop_late)
+    return _table_or_empty(spark, table, jobs.latest_rows(topic_stream(spark, tables_dir))).select(*LATEST_COLUMNS)
 
 
 def latest_exam_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest table kept by the streaming job: complete mode, upserted on (window_start, id)."""
-    return _latest_job(spark, tables_dir, "latest_exam_per_window", "complete")
+    """Latest table kept by the streaming job: changed groups are upserted on (window_start, id)."""
+    return _latest_job(spark, tables_dir, "latest_exam_per_window", drop_late=False)
 
 
 def latest_exam_update_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest table kept in update mode: messages for already closed windows are dropped."""
-    return _latest_job(spark, tables_dir, "latest_exam_update_stream", "update")
+    return _latest_job(spark, tables_dir, "latest_exam_update_stream", drop_late=True)
 
 
 def latest_closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +94,8 @@ def streaming_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = UpsertTable(spark, f"{folder}/counts", ["window_start", "id"])
     jobs.window_counts_stream(topic_stream(spark, tables_dir), table.batch_sink("overwrite"),
                               f"{folder}/checkpoint")
-    return table.read().select("window_start", "id", "records")
+    empty = "window_start timestamp, id int, records long"
+    return _table_or_empty(spark, table, spark.createDataFrame([], empty)).select("window_start", "id", "records")
 
 
 def streaming_gender_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +104,7 @@ def streaming_gender_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = UpsertTable(spark, f"{folder}/counts", ["gender"])
     jobs.gender_counts_stream(topic_stream(spark, tables_dir), table.batch_sink("upsert"),
                               f"{folder}/checkpoint")
-    return table.read().select("gender", "count")
+    return _table_or_empty(spark, table, spark.createDataFrame([], "gender string, count long")).select("gender", "count")
 
 
 def streaming_daily_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,4 +113,5 @@ def streaming_daily_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = UpsertTable(spark, f"{folder}/daily", ["day"])
     jobs.daily_cases_stream(topic_stream(spark, tables_dir), table.batch_sink("upsert"),
                             f"{folder}/checkpoint")
-    return table.read().select("day", "exams", "cases")
+    empty = spark.createDataFrame([], "day date, exams long, cases long")
+    return _table_or_empty(spark, table, empty).select("day", "exams", "cases")

@@ -81,9 +81,16 @@ def yearly_prevalence_from_topic(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def quarantine_malformed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages failing the 14-field layout, with the first failing check as reason."""
-    _, failing = quality.split_quarantine(_topic(spark, tables_dir))
-    return failing.dropDuplicates(MESSAGE)
+    """Messages failing the 14-field layout, with the first failing check as reason.
+
+    They are written to a quarantine table, read back here; the messages that pass
+    are parsed and written to the exam log beside it.
+    """
+    folder = job_folder(spark, "quarantine_malformed_messages")
+    passing, failing = quality.split_quarantine(_topic(spark, tables_dir).dropDuplicates(MESSAGE))
+    parse_log(passing, keep=MESSAGE).write.parquet(f"{folder}/exam_log")
+    failing.write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 def field_count_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +173,7 @@ def latest_record_per_subject(spark: SparkSession, tables_dir: str) -> DataFrame
     rows = latest_overall(keyed).select("id", "etl_time", "partition", "offset",
                                         *[c for c in KEYED_COLUMNS if c not in ("etl_time", "id")])
     table = UpsertTable(spark, job_folder(spark, "latest_record_per_subject"), ["id"])
-    table.upsert(rows, 1)
+    table.upsert(rows)
     return table.read()
 
 

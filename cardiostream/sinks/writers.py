@@ -6,12 +6,12 @@ A sink for ``foreachBatch`` is a callable ``(batch_df, batch_id) -> None``.
   (at-least-once: a replayed batch is written again).
 * :func:`replay_safe_parquet` writes each batch under its (query, batch id),
   replacing an earlier attempt of the same batch, so replays change nothing.
-* :class:`UpsertTable` replaces rows by key; every batch produces a new
-  version of the table and readers see the newest complete version.
+* :class:`UpsertTable` replaces rows by key; readers see the newest complete table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,18 +48,37 @@ def jdbc_append(url: str, table: str, user: str | None = None, password: str | N
 def replay_safe_parquet(path: str, query_name: str, dedupe_keys: Sequence[str] = ()) -> BatchSink:
     """Write each batch to ``path/query=<name>/batch_id=<id>``, replacing a previous attempt.
 
-    Rows equal in ``dedupe_keys`` are written once per batch.  Read the
-    table back with :func:`read_replay_safe`.
+    Rows equal in ``dedupe_keys`` are written once, whichever batch brought them
+    first.  The last key is the position in the topic partition: earlier batches
+    are searched only within the range of positions that this batch spans.
+    Read the table back with :func:`read_replay_safe`.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(list(dedupe_keys)) if dedupe_keys else batch
-        rows.write.mode("overwrite").parquet(f"{path}/query={query_name}/batch_id={batch_id}")
+        if not dedupe_keys:
+            batch.write.mode("overwrite").parquet(f"{path}/query={query_name}/batch_id={batch_id}")
+            return
+        keys, position = list(dedupe_keys), dedupe_keys[-1]
+        batch.persist()
+        try:
+            rows = batch.dropDuplicates(keys)
+            known = read_replay_safe(batch.sparkSession, path, with_batch=True)
+            if known is not None:
+                low, high = batch.agg(F.min(position), F.max(position)).first()
+                other = (F.col("query") != query_name) | (F.col("batch_id") != batch_id)
+                known = known.where(other & F.col(position).between(low, high)).select(*keys)
+                rows = rows.join(known, keys, "left_anti").select(*batch.columns)
+            rows.write.mode("overwrite").parquet(f"{path}/query={query_name}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
     return sink
 
 
-def read_replay_safe(spark: SparkSession, path: str, with_batch: bool = False) -> DataFrame:
-    """Rows written by :func:`replay_safe_parquet`, optionally with ``query`` and ``batch_id``."""
-    df = spark.read.option("basePath", path).parquet(path)
+def read_replay_safe(spark: SparkSession, path: str, with_batch: bool = False) -> DataFrame | None:
+    """Rows written by :func:`replay_safe_parquet`, optionally with ``query`` and ``batch_id``; None before any."""
+    try:
+        df = spark.read.option("basePath", path).parquet(path)
+    except AnalysisException:
+        return None
     return df if with_batch else df.drop("query", "batch_id")
 
 
@@ -94,72 +113,69 @@ def recording_progress(sink: BatchSink, progress_path: str, query_name: str) ->
 
 
 class UpsertTable:
-    """A Parquet table replaced by key, one version folder per write.
-
-    ``version=<n>`` folders hold whole versions.  A version becomes current
-    only after its folder is fully written, when a row for it is appended to
-    the ``_versions`` log; readers take the newest logged version.  A write
-    for version ``n`` always merges into the newest version below ``n``, so
-    replaying it gives the same result.  Keys match null-safely.
+    """A Parquet table replaced by key; every write is a new folder that holds the whole table.
+
+    A folder is never written twice.  It becomes the table only when a row for it
+    is appended to the ``_versions`` log, so a write that fails leaves the table
+    that was there.  The log also names the stream and the batch behind a write: a
+    batch that is sent again after it was logged changes nothing, and a stream with
+    a new checkpoint, whose batch numbers start anew, is another stream.  Keys match
+    null-safely.
     """
 
+    LOG = "version long, folder string, stream string, batch_id long, committed_at timestamp"
+
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
-    def _log(self) -> DataFrame | None:
+    def _log(self) -> DataFrame:
         try:
-            return self.spark.read.parquet(f"{self.path}/_versions")
+            return self.spark.read.schema(self.LOG).parquet(f"{self.path}/_versions")
         except AnalysisException:
-            return None
-
-    def current_version(self, below: int | None = None) -> int | None:
-        """Newest committed version (below ``below`` when given), or None."""
-        log = self._log()
-        if log is None:
-            return None
-        if below is not None:
-            log = log.where(F.col("version") < below)
-        return log.agg(F.max("version")).first()[0]
-
-    def read(self, below: int | None = None) -> DataFrame | None:
-        """Rows of the newest committed version (below ``below`` when given), or None."""
-        version = self.current_version(below)
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/version={version}")
-
-    def write_version(self, version: int, rows: DataFrame) -> None:
-        """Write ``rows`` as version ``version``, then log it as committed."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/version={version}")
-        (self.spark.range(1).select(F.lit(version).cast("long").alias("version"),
-                                    F.current_timestamp().alias("committed_at"))
-         .write.mode("append").parquet(f"{self.path}/_versions"))
-
-    def upsert(self, updates: DataFrame, version: int, base: DataFrame | None = None) -> None:
-        """Replace rows whose key is in ``updates`` and add the rest, as ``version``.
-
-        ``base`` is the table to merge into; by default the newest committed
-        version below ``version`` (for a first write into an existing table,
-        pass that table).
+            return self.spark.createDataFrame([], self.LOG)
+
+    def read(self) -> DataFrame | None:
+        """Rows of the table, or None before the first write."""
+        newest = self._log().agg(F.max_by("folder", "version")).first()[0]
+        return self.spark.read.parquet(f"{self.path}/{newest}") if newest else None
+
+    def overwrite(self, rows: DataFrame, stream: str | None = None, batch_id: int | None = None) -> None:
+        """Replace the whole table by ``rows``."""
+        folder = f"data-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        last = self._log().agg(F.max("version")).first()[0] or 0
+        entry = self.spark.range(1).select(
+            F.lit(last + 1).cast("long").alias("version"), F.lit(folder).alias("folder"),
+            F.lit(stream).cast("string").alias("stream"), F.lit(batch_id).cast("long").alias("batch_id"),
+            F.current_timestamp().alias("committed_at"))
+        entry.write.mode("append").parquet(f"{self.path}/_versions")
+
+    def upsert(self, updates: DataFrame, base: DataFrame | None = None, stream: str | None = None,
+               batch_id: int | None = None) -> None:
+        """Replace rows whose key is in ``updates`` and add the rest.
+
+        ``base`` is the table to merge into, by default the one here.
         """
+        base = self.read() if base is None else base
         if base is None:
-            base = self.read(below=version)
-        merged = updates if base is None else merge_latest(base, updates.select(*base.columns), self.keys)
-        self.write_version(version, merged)
-
-    def overwrite(self, rows: DataFrame, version: int) -> None:
-        """Replace the whole table by ``rows`` as ``version``."""
-        self.write_version(version, rows)
+            self.overwrite(updates, stream, batch_id)
+            return
+        updates.persist()  # read for its keys and for its rows
+        try:
+            self.overwrite(merge_latest(base, updates.select(*base.columns), self.keys), stream, batch_id)
+        finally:
+            updates.unpersist()
 
     def batch_sink(self, mode: str = "upsert") -> BatchSink:
-        """``foreachBatch`` sink: batch ``b`` becomes version ``b + 1``."""
+        """``foreachBatch`` sink that writes each batch of a stream once."""
         def sink(batch: DataFrame, batch_id: int) -> None:
-            if mode == "overwrite":
-                self.overwrite(batch, batch_id + 1)
-            else:
-                self.upsert(batch, batch_id + 1)
+            stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+            if not self._log().where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).isEmpty():
+                return
+            write = self.overwrite if mode == "overwrite" else self.upsert
+            write(batch, stream=stream, batch_id=batch_id)
         return sink
 
 
@@ -175,9 +191,18 @@ def write_topic(lines: DataFrame, servers: str, topic: str, value: str = "value"
 
 
 def append_landed_topic(lines: DataFrame, path: str, topic: str, value: str = "value") -> None:
-    """Land lines as keyless UTF-8 messages in the envelope layout (no broker offsets)."""
+    """Land lines as keyless UTF-8 messages in the envelope layout, in partition 0.
+
+    Offsets go on from the largest one landed so far; like a broker's, they
+    ascend and may have gaps.
+    """
+    try:
+        last = lines.sparkSession.read.parquet(path).agg(F.max("offset")).first()[0]
+    except AnalysisException:
+        last = None
+    first = 0 if last is None else last + 1
     (topic_messages(lines, value)
-     .select("key", "value", F.lit(topic).alias("topic"), F.lit(None).cast("int").alias("partition"),
-             F.lit(None).cast("long").alias("offset"), F.current_timestamp().alias("timestamp"),
-             F.lit(0).alias("timestampType"))
+     .select("key", "value", F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
+             (F.monotonically_increasing_id() + F.lit(first)).alias("offset"),
+             F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
      .write.mode("append").parquet(path))

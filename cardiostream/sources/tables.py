@@ -48,5 +48,10 @@ def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str |
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Whole lines of text files with the file each came from (``file_name, value``)."""
-    return spark.read.text(path).select(F.input_file_name().alias("file_name"), "value")
+    """Whole lines of text files: ``line_no, file_name, value``.
+
+    Line numbers ascend within a file and are the same whenever the same files are
+    read with the same split size; they have gaps between splits.
+    """
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_no"), F.input_file_name().alias("file_name"), "value")

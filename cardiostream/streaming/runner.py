@@ -33,13 +33,14 @@ def start(stream: DataFrame, sink: BatchSink, checkpoint: str, mode: str = "appe
 
 
 def drain(stream: DataFrame, sink: BatchSink, checkpoint: str, mode: str = "append",
-          timeout: float | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Bounded catch-up run: process every available message, then stop.
+          timeout: float | None = None, query_name: str | None = None,
+          every: str | None = None) -> StreamingQuery:
+    """Process every available message, then stop; or go on at the pace of ``every``.
 
     Raises the query's error if it failed.  With ``timeout`` (seconds) the
     query is stopped after that time even if not caught up.
     """
-    query = start(stream, sink, checkpoint, mode, available_now=True, query_name=query_name)
+    query = start(stream, sink, checkpoint, mode, every=every, available_now=every is None, query_name=query_name)
     finished = query.awaitTermination(timeout) if timeout else query.awaitTermination()
     if timeout and not finished:
         query.stop()

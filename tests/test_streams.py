@@ -115,10 +115,10 @@ def test_upsert_replay_and_null_keys(spark, scratch_dir):
     stored = spark.createDataFrame([(1, None, "a"), (1, None, "a2"), (1, 2, "b"), (2, 2, "c")],
                                    "k1 int, k2 int, v string")
     updates = spark.createDataFrame([(1, None, "x"), (3, 3, "y")], "k1 int, k2 int, v string")
-    table.overwrite(stored, 0)
-    table.upsert(updates, 1)
+    table.overwrite(stored)
+    table.upsert(updates)
     first = sorted(map(tuple, table.read().collect()), key=str)
-    table.upsert(updates, 1)
+    table.upsert(updates)
     assert sorted(map(tuple, table.read().collect()), key=str) == first
     assert first == sorted([(1, None, "x"), (1, 2, "b"), (2, 2, "c"), (3, 3, "y")], key=str)
 
