@@ -32,8 +32,8 @@ def _byte_letters() -> dict[int, str]:
 
 
 _BYTE_LETTERS = _byte_letters()
-#: Pieces a memo holds before it starts anew (about 400 MB), and the longest piece it keeps.
-MEMO_PIECES = 1_600_000
+#: Pieces a memo holds before it starts anew (about 220 MB), and the longest piece it keeps.
+MEMO_PIECES = 900_000
 MEMO_CHARS = 64
 
 
