@@ -119,9 +119,16 @@ def schedule(sizes: DataFrame, weights: Mapping[str, float] | None = None) -> Da
     )
 
 
-def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, seed: int = 11) -> DataFrame:
+PLACES = ("block", "slot", "position")
+
+
+def mix(
+    docs: DataFrame, weights: Mapping[str, float] | None = None, seed: int = 11, names: tuple[str, str, str] = PLACES
+) -> DataFrame:
     """`docs` with block (its number in the source), slot (of the block) and position (of the row).
 
+    `names` are the new columns; a column of `docs` with such a name is replaced.
+
     Documents of a source are taken in the order of a hash.  `weights` maps sources
     to target weights; a source not named counts as the lightest.  A null source is
     a source of its own.  Repeated rows take places of their own.  An empty table
@@ -149,26 +156,26 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, seed: int =
         .withColumn("_own", F.row_number().over(own) - 1)
         .join(broadcast_if_small(before), (F.col("_src") == F.col("_s")) & (F.col("_bucket") == F.col("_b")))
         .withColumn("_place", F.col("_before") + F.col("_own"))
-        .withColumn("block", F.floor(F.col("_place") / BLOCK_DOCS))
+        .withColumn("_block", F.floor(F.col("_place") / BLOCK_DOCS))
         .join(quota, F.col("_src") == F.col("_s3"))
-        .withColumn("_cycle", F.floor(F.col("block") / F.col("_q")))
+        .withColumn("_cycle", F.floor(F.col("_block") / F.col("_q")))
     )
     found = numbered.join(
         slots,
         (F.col("_src") == F.col("_s2"))
-        & (F.col("block") % F.col("_q") == F.col("_k"))
+        & (F.col("_block") % F.col("_q") == F.col("_k"))
         & (F.col("_cycle") >= F.col("_from"))
         & (F.col("_cycle") < F.col("_to")),
     )
     slot = F.col("_first") + (F.col("_cycle") - F.col("_from")) * F.col("_length")
     return found.select(
-        *[F.col(f"`{name}`") for name in docs.columns if name not in ("block", "slot", "position")],
-        "block",
-        slot.alias("slot"),
-        (slot * BLOCK_DOCS + F.col("_place") % BLOCK_DOCS).alias("position"),
+        *[F.col(f"`{name}`") for name in docs.columns if name not in names],
+        F.col("_block").alias(names[0]),
+        slot.alias(names[1]),
+        (slot * BLOCK_DOCS + F.col("_place") % BLOCK_DOCS).alias(names[2]),
     )
 
 
 def in_mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
     """`docs`, all columns as they were, with rows and so files in the order of the schedule."""
-    return mix(docs, weights).orderBy("position").select(*[F.col(f"`{name}`") for name in docs.columns])
+    return mix(docs, weights, names=("_block", "_slot", "_position")).orderBy("_position").select(*[F.col(f"`{name}`") for name in docs.columns])
