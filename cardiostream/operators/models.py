@@ -7,6 +7,7 @@ reach the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -15,11 +16,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from ..functions.labels import bmi
+from ..functions.labels import BMI_BANDS, FLAG_LABELS, GENDER_LABELS, LEVEL_LABELS, bmi, bmi_band
+from .quality import EXPECTED_CODES
+from .reports import RISK_FACTORS, case_counts
 
 #: Features of the risk model, as stored in the exam log.
 RISK_FEATURES = ["age", "gender", "height", "weight", "ap_hi", "ap_lo", "cholesterol", "gluc",
@@ -157,3 +161,49 @@ def anomaly_scores(exams: DataFrame, scales: dict[str, tuple[float, float]],
             .withColumn("worst_feature", F.col("_worst.feature"))
             .withColumn("is_anomaly", F.col("anomaly_score") > F.lit(threshold))
             .drop("_worst"))
+
+
+#: Level of each risk factor that the others are compared with.
+REFERENCE_LEVELS = {
+    "gender": GENDER_LABELS[1],
+    "cholesterol": LEVEL_LABELS[0],
+    "glucose": LEVEL_LABELS[0],
+    "smoke": FLAG_LABELS[1],
+    "alco": FLAG_LABELS[1],
+    "physical_activity": FLAG_LABELS[1],
+    "bmi": BMI_BANDS[1][1],
+}
+ODDS_SCHEMA = "factor string, level string, odds_ratio double, ci_low double, ci_high double"
+
+
+def odds_ratios(exams: DataFrame) -> DataFrame:
+    """Odds ratio of disease, with its 95% interval, for each risk-factor level and a year of age.
+
+    An unpenalised logistic regression holds all other factors equal.  Exams with a
+    missing or unknown code or an impossible age, height or weight are left out.  Exams
+    that agree in every factor are first counted together, so the fit reads one
+    weighted row per combination, however long the log is.  No usable exams, no rows.
+    """
+    valid = [F.col(name).isin(codes) for name, codes in EXPECTED_CODES.items()]
+    usable = exams.where(reduce(Column.__and__, valid, (F.col("age") >= 0) & (F.col("height") > 0) & finite("weight")))
+    labels = [label(source).alias(name) for name, source, label in RISK_FACTORS]
+    labels.append(bmi_band(bmi("weight", "height")).alias("bmi"))
+    groups = usable.groupBy("age", *labels).agg(*case_counts()).persist()
+    try:
+        found = groups.agg(*[F.sort_array(F.collect_set(name)).alias(name) for name in REFERENCE_LEVELS]).first()
+        terms = [("age", "year")] + [(name, level) for name, reference in REFERENCE_LEVELS.items()
+                                     for level in found[name] if level != reference]
+        if groups.isEmpty():
+            return exams.sparkSession.createDataFrame([], ODDS_SCHEMA)
+        inputs = [F.col("age").cast("double").alias("x0")]
+        inputs += [(F.col(name) == level).cast("double").alias(f"x{n}") for n, (name, level) in enumerate(terms[1:], 1)]
+        rows = groups.select("rate", F.col("exams").cast("double").alias("exams"), *inputs)
+        rows = VectorAssembler(inputCols=[f"x{n}" for n in range(len(terms))], outputCol="factors").transform(rows)
+        fit = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="factors", labelCol="rate",
+                                          weightCol="exams", maxIter=100, tol=1e-10).fit(rows)
+        errors = fit.summary.coefficientStandardErrors
+    finally:
+        groups.unpersist()
+    ratios = [(*term, *(math.exp(b + z * error) for z in (0, -1.96, 1.96)))
+              for term, b, error in zip(terms, map(float, fit.coefficients), errors)]
+    return exams.sparkSession.createDataFrame(ratios, ODDS_SCHEMA)

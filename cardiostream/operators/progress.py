@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import decode_utf8
@@ -76,13 +76,12 @@ def consumer_lag(progress: DataFrame, envelope: DataFrame) -> DataFrame:
 def peek(envelope: DataFrame, progress: DataFrame, reader: str = "exam_ingest", n: int = 10) -> DataFrame:
     """First ``n`` unread messages by (timestamp, partition, offset), copies once, as text.
 
-    Reads only; no progress is committed.  A dense rank keeps copies of a
-    message together, and Spark limits each task to its ``n`` smallest keys
-    before the single final sort.
+    Reads only; no progress is committed.  The time of the n-th message is found
+    without reading payloads; only messages up to that time are then read whole.
     """
-    order = [F.col("timestamp"), F.col("partition"), F.col("offset")]
-    first = (unread(envelope, progress, reader)
-             .withColumn("_rank", F.dense_rank().over(Window.orderBy(*order)))
-             .where(F.col("_rank") <= n))
-    return (first.dropDuplicates([*PART, "offset"])
+    order = ["timestamp", "partition", "offset", "topic"]
+    rows = unread(envelope, progress, reader)
+    last = rows.select(*order).distinct().orderBy(*order).limit(n).agg(F.max("timestamp")).scalar()
+    first = rows.where(F.col("timestamp") <= last).dropDuplicates([*PART, "offset"])
+    return (first.orderBy(*order).limit(n)
             .select("partition", "offset", "timestamp", decode_utf8("value").alias("value")))

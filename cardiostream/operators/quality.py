@@ -99,15 +99,17 @@ def resent_messages(envelope: DataFrame) -> DataFrame:
 
     The first offset of every payload is found by a partial aggregation, then
     joined back; adaptive execution splits a payload that is very frequent.
+    Payloads are compared by their SHA-256 digest, so long ones are not shuffled.
     """
     part = ["topic", "partition"]
-    msgs = envelope.where(F.col("value").isNotNull()).select(*part, "offset", "value")
+    msgs = envelope.where(F.col("value").isNotNull()).select(
+        *part, "offset", F.unhex(F.sha2("value", 256)).alias("digest"))
     # Only payloads seen at two or more offsets can have been resent; the
     # joined side shrinks to those.
-    first = (msgs.groupBy(*part, "value")
+    first = (msgs.groupBy(*part, "digest")
              .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("_last"))
              .where(F.col("_last") > F.col("first_offset")).drop("_last"))
-    return (msgs.join(first, [*part, "value"])
+    return (msgs.join(first, [*part, "digest"])
             .where(F.col("offset") > F.col("first_offset"))
             .select(*part, "offset", "first_offset")
             .dropDuplicates([*part, "offset"]))

@@ -56,16 +56,18 @@ def _measures(age_rounding: str) -> list[Column]:
 
 
 def parse_log(envelope: DataFrame, keep: Sequence[str] = (), sep: str = ",",
-              value: str = "value", ts: str = "timestamp", date_format: str | None = None) -> DataFrame:
+              value: str = "value", ts: str = "timestamp", date_format: str | None = None,
+              with_id: bool = False) -> DataFrame:
     """Exam-log layout: ``etl_time``, age in years (floor) ... ``time`` as DATE.
 
-    One row per input row; the subject id is not output.  ``keep`` columns of
+    One row per input row; the subject id is output only ``with_id``.  ``keep`` columns of
     the input come first (for example ``topic, partition, offset``).
     ``date_format`` replaces the exact ``yyyy-MM-dd`` rule for the exam date.
     """
     split = _split(envelope, keep, value, ts, sep)
     f = F.col(_FIELDS)
-    return split.select(*keep, "etl_time", *_measures("floor"),
+    subject = [to_int(field(f, 0)).alias("id")] if with_id else []
+    return split.select(*keep, "etl_time", *subject, *_measures("floor"),
                         to_exam_date(field(f, 13), date_format).alias("time"))
 
 

@@ -53,6 +53,41 @@ def yearly_prevalence(exams: DataFrame) -> DataFrame:
     return prevalence(exams, [exam_year().alias("year")])
 
 
+def standardised_prevalence(exams: DataFrame) -> DataFrame:
+    """Crude and adjusted disease rate per exam year, for exams with an age, a date and a known outcome.
+
+    The adjusted rate weights the year's rate in each stratum (gender label and ten-year
+    age group) by the stratum's exams over all years, so years with different people
+    compare.  Only the first aggregation reads exams; the rest runs on its strata.
+    """
+    known = exams.where(F.col("age").isNotNull() & F.col("time").isNotNull() & F.col("cardio").isin(0, 1))
+    stratum = [gender_label("gender").alias("gender"), F.floor(F.col("age") / 10).alias("decade")]
+    strata = prevalence(known, [exam_year().alias("year"), *stratum])
+    weight = F.sum("exams").over(Window.partitionBy("gender", "decade"))
+    exams_, cases = F.sum("exams"), F.sum("cases")
+    return (strata.withColumn("weight", weight).groupBy("year")
+            .agg(exams_.alias("exams"), cases.alias("cases"), (cases / exams_).alias("crude_rate"),
+                 (F.sum(F.col("weight") * F.col("rate")) / F.sum("weight")).alias("adjusted_rate")))
+
+
+def yearly_incidence(records: DataFrame) -> DataFrame:
+    """New cases per exam year among subjects seen in an earlier year and free of disease until then.
+
+    Each subject is reduced to its exam years and the year of its first case, so
+    repeated records change nothing and a frequent subject costs one row per task.
+    """
+    known = records.where(F.col("id").isNotNull() & F.col("time").isNotNull() & F.col("cardio").isin(0, 1))
+    subjects = (known.select("id", exam_year().alias("year"), "cardio").groupBy("id")
+                .agg(F.collect_set("year").alias("years"), F.min("year").alias("first_exam"),
+                     F.min(F.when(F.col("cardio") == 1, F.col("year"))).alias("first_case")))
+    at_risk = (subjects.select(F.explode("years").alias("year"), "first_exam", "first_case")
+               .where((F.col("year") > F.col("first_exam"))
+                      & (F.col("first_case").isNull() | (F.col("year") <= F.col("first_case")))))
+    new_cases = F.count_if(F.col("first_case") == F.col("year"))
+    return at_risk.groupBy("year").agg(F.count(F.lit(1)).alias("at_risk"), new_cases.alias("new_cases"),
+                                       (new_cases / F.count(F.lit(1))).alias("incidence"))
+
+
 #: Risk factors of the labelled view and how each is labelled from the log.
 RISK_FACTORS = [
     ("gender", "gender", gender_label),

@@ -129,6 +129,11 @@ def yearly_disease_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.yearly_prevalence(_log(spark, tables_dir))
 
 
+def standardised_yearly_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disease rate per exam year, also adjusted for the age and gender of the people examined."""
+    return reports.standardised_prevalence(_log(spark, tables_dir))
+
+
 def exam_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from exam date to arrival, per UTC arrival day."""
     return reports.arrival_delay(_log(spark, tables_dir))

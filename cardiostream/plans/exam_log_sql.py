@@ -118,3 +118,14 @@ l AS (SELECT date_trunc('hour', timezone('UTC', etl_time)) AS hour_start, count(
 SELECT coalesce(t.hour_start, l.hour_start) AS hour_start, coalesce(topic_messages, 0) AS topic_messages,
        coalesce(log_rows, 0) AS log_rows, coalesce(topic_messages, 0) - coalesce(log_rows, 0) AS gap
 FROM t FULL JOIN l ON t.hour_start = l.hour_start"""
+
+STANDARDISED_YEARLY_PREVALENCE_SQL = f"""
+WITH known AS (SELECT CAST(year(time) AS INTEGER) AS year, {gender('gender')} AS sex, floor(age / 10.0) AS decade, cardio
+               FROM exam_log WHERE age IS NOT NULL AND time IS NOT NULL AND cardio IN (0, 1)),
+weights AS (SELECT sex, decade, count(*) AS weight FROM known GROUP BY ALL),
+strata AS (SELECT year, sex, decade, avg(cardio) AS rate FROM known GROUP BY ALL),
+adjusted AS (SELECT year, sum(weight * rate) / sum(weight) AS adjusted_rate
+             FROM strata JOIN weights USING (sex, decade) GROUP BY year)
+SELECT year, count(*) AS exams, CAST(sum(cardio) AS BIGINT) AS cases, avg(cardio) AS crude_rate,
+       any_value(adjusted_rate) AS adjusted_rate
+FROM known JOIN adjusted USING (year) GROUP BY year"""

@@ -75,3 +75,8 @@ def latest_window_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (scored.groupBy("window_start")
             .agg(F.count(F.lit(1)).alias("scored"), F.avg("risk").alias("mean_risk"),
                  (F.count_if(F.col("cardio") == 1) / F.count_if(F.col("cardio").isin(0, 1))).alias("case_share")))
+
+
+def risk_factor_odds_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each risk factor goes with heart disease when all the others are held equal."""
+    return models.odds_ratios(load(spark, tables_dir, "exam_log"))

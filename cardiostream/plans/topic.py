@@ -11,7 +11,7 @@ from ..operators.latest import (latest_overall, latest_table_rows, window_counts
                                 window_start_of)
 from ..operators.ordering import with_position
 from ..operators.records import decode_envelope as decode, parse_keyed, parse_log
-from ..operators.reports import count_by, top_k, yearly_prevalence
+from ..operators.reports import count_by, top_k, yearly_incidence, yearly_prevalence
 from ..schema import KEYED_COLUMNS
 from ..session import job_folder
 from ..sinks.writers import UpsertTable
@@ -60,11 +60,13 @@ def newest_first_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     Positions are numbered inside (window, arrival minute) buckets, so a
     busy window is spread over many tasks.
     """
-    rows = _ids(_topic(spark, tables_dir)).withColumn("window_start", window_start_of("etl_time"))
+    topic = _topic(spark, tables_dir)
+    rows = _ids(topic).withColumn("window_start", window_start_of("etl_time"))
+    times = topic.select(F.col("timestamp").alias("etl_time"), window_start_of("timestamp").alias("window_start"))
     order = [F.col("window_start").asc(), F.col("etl_time").desc(),
              F.col("partition").desc(), F.col("offset").desc()]
     buckets = [(F.col("window_start"), True), (F.date_trunc("minute", "etl_time"), False)]
-    return with_position(rows, order, buckets).select("position", "window_start", "id", "etl_time",
+    return with_position(rows, order, buckets, counted=times).select("position", "window_start", "id", "etl_time",
                                                       "partition", "offset")
 
 
@@ -80,6 +82,11 @@ def yearly_prevalence_from_topic(spark: SparkSession, tables_dir: str) -> DataFr
     return yearly_prevalence(parse_log(_topic(spark, tables_dir)))
 
 
+def yearly_disease_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New disease cases per exam year among subjects examined before and free of disease until then."""
+    return yearly_incidence(parse_log(_topic(spark, tables_dir), with_id=True))
+
+
 def quarantine_malformed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages failing the 14-field layout, with the first failing check as reason.
 

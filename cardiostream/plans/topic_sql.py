@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from .sql_parsing import (KEYED_COLUMNS, LATEST_COLUMNS, PARSED_KEYED, PARSED_LOG, SPLIT_TOPIC,
-                          TEXT, gender, window_start)
+                          TEXT, date_of, field, gender, int_of, window_start)
 
 #: One row per message identity.
 _MESSAGES = "SELECT DISTINCT ON (topic, \"partition\", \"offset\") * FROM exam_topic"
@@ -100,3 +100,13 @@ QUALIFY row_number() OVER (PARTITION BY window_start, id
 
 #: Messages as text lines (invalid bytes shown as DuckDB escapes, so only valid lines compare).
 DECODED_TOPIC_SQL = f"SELECT {TEXT} AS value, \"timestamp\" AS etl_time, \"partition\", \"offset\" FROM exam_topic"
+
+YEARLY_DISEASE_INCIDENCE_SQL = f"""
+WITH r AS (SELECT {int_of(field(0))} AS id, {int_of(field(12))} AS cardio, {date_of(field(13))} AS time
+           FROM ({SPLIT_TOPIC})),
+y AS (SELECT id, CAST(year(time) AS INTEGER) AS year, max(cardio) AS ill
+      FROM r WHERE id IS NOT NULL AND time IS NOT NULL AND cardio IN (0, 1) GROUP BY ALL),
+before AS (SELECT year, ill, max(ill) OVER (PARTITION BY id ORDER BY year
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ill_before FROM y)
+SELECT year, count(*) AS at_risk, CAST(sum(ill) AS BIGINT) AS new_cases, avg(ill) AS incidence
+FROM before WHERE ill_before = 0 GROUP BY year"""

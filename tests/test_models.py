@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from cardiostream.operators import models
+from cardiostream.operators.models import odds_ratios
+from cardiostream.operators.quality import EXPECTED_CODES
 from cardiostream.plans import models as model_queries
 
 
@@ -62,3 +65,37 @@ def test_segment_profiles_and_window_risk(spark, sf001):
     assert risk.count() <= latest_windows.count()
     assert risk.where((F.col("mean_risk") < 0) | (F.col("mean_risk") > 1)).count() == 0
     assert risk.agg(F.sum("scored")).first()[0] == model_queries.cardio_risk_model(spark, sf001).count()
+
+
+def test_odds_ratios_solve_the_likelihood_equations(spark, sf001):
+    """Newton's method over single exams, in numpy, gives the same ratios and intervals."""
+    log = spark.read.parquet(f"{sf001}/exam_log.parquet")
+    found = {(r.factor, r.level): r for r in odds_ratios(log).collect()}
+    data = log.toPandas().dropna(subset=["age", "height", "weight", *EXPECTED_CODES])
+    data = data[(data.age >= 0) & (data.height > 0) & np.isfinite(data.weight)]
+    for name, codes in EXPECTED_CODES.items():
+        data = data[data[name].isin(codes)]
+    body = data.weight.astype("float64") / (data.height / 100.0) ** 2
+    band = np.searchsorted([18.5, 23.0, 25.0, 30.0], body, side="right")
+    columns = {("age", "year"): data.age, ("gender", "women"): data.gender == 1}
+    for name, source in [("cholesterol", "cholesterol"), ("glucose", "gluc")]:
+        columns |= {(name, "above normal"): data[source] == 2, (name, "well above normal"): data[source] == 3}
+    for name, source in [("smoke", "smoke"), ("alco", "alco"), ("physical_activity", "active")]:
+        columns[name, "yes"] = data[source] == 1
+    levels = ["1.gầy", None, "3.tiền béo phì", "4.béo phì loại 1", "5.béo phì loại 2"]
+    columns |= {("bmi", level): band == n for n, level in enumerate(levels) if level}
+    x = np.column_stack([np.ones(len(data)), *columns.values()]).astype("float64")
+    y, beta = data.cardio.to_numpy("float64"), np.zeros(x.shape[1])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-x @ beta))
+        covariance = np.linalg.inv(x.T @ (x * (p * (1 - p))[:, None]))
+        beta += covariance @ (x.T @ (y - p))
+    assert found.keys() == columns.keys()
+    for n, key in enumerate(columns, 1):
+        error = 1.96 * covariance[n, n] ** 0.5
+        expected = np.exp([beta[n], beta[n] - error, beta[n] + error])
+        assert np.allclose(found[key][2:], expected, rtol=1e-6), key
+
+
+def test_odds_ratios_of_an_empty_log(spark, sf001):
+    assert odds_ratios(spark.read.parquet(f"{sf001}/exam_log.parquet").limit(0)).count() == 0
