@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .sql_parsing import line_id
+from .sql_parsing import LOG_COLUMNS, PARSED_LOG, line_id
 from .topic_sql import _KEYED_MESSAGES
 
 _LINES = f"SELECT line_no, value, {line_id()} AS id FROM exam_file_lines"
@@ -27,6 +27,13 @@ PUBLISH_ALL_SLICES_SQL = f"""
 SELECT line_no, id, CAST(floor((id - {_CURSOR}) / 50.0) AS BIGINT) + 1 AS run
 FROM ({_LINES}) WHERE id >= {_CURSOR}"""
 
+_PUBLISHED = f"""(SELECT '' AS topic, 0 AS "partition", line_no AS "offset", now() AS "timestamp",
+        encode(value) AS value FROM ({_LINES}) WHERE id >= {_CURSOR})"""
+
+#: The exam log without its arrival times, which are those of publishing.
+PUBLISHED_RECORDS = (f"SELECT {LOG_COLUMNS.removeprefix('etl_time, ')} "
+                     f"FROM ({PARSED_LOG.replace('FROM exam_topic', 'FROM ' + _PUBLISHED)})")
+
 UNSENT_FILE_IDS_SQL = f"""
 WITH l AS ({_LINES}),
 sent AS (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardiostream.operators import incremental, publisher
 from cardiostream.plans import models, progress, record_file, streams, topic
+from cardiostream.plans.record_file_sql import PUBLISHED_RECORDS
 from cardiostream.session import empty_frame
 from cardiostream.schema import ENVELOPE_SCHEMA
 from cardiostream.sinks.writers import (UpsertTable, append_landed_topic, append_parquet, read_replay_safe,
@@ -17,6 +18,8 @@ from cardiostream.sources.tables import read_lines
 from cardiostream.sources.topic import landed_topic_stream
 from cardiostream.streaming import jobs
 
+from .oracle_compare import compare, duckdb_connection
+
 MESSAGE = ["topic", "partition", "offset"]
 STREAM_QUERIES = [streams.ingest_exam_log, streams.ingest_exactly_once, streams.ingest_to_parquet_folder,
                   streams.latest_exam_per_window, streams.latest_exam_update_stream, streams.latest_closed_windows,
@@ -84,6 +87,24 @@ def test_published_lines_pass_through_ingest(spark, scratch_dir):
     assert read_replay_safe(spark, f"{scratch_dir}/log").count() == 100
 
 
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_record_file_reaches_the_exam_log(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    log = record_file.record_file_to_exam_log(spark, folder)
+    assert log.where("etl_time IS NULL").isEmpty()
+    assert compare(log.drop("etl_time"), duckdb_connection(folder), PUBLISHED_RECORDS) == []
+
+
+def test_record_file_sent_again_adds_only_new_lines(spark, scratch_dir):
+    # made-up record file
+    for count in (0, 100, 100, 150):
+        with open(f"{scratch_dir}/lines.txt", "w") as file:
+            file.write("id,age\n\n12a,1\n")
+            file.writelines(f"{n},20000,1,170,70.0,120,80,1,1,0,0,1,0,2020-01-01\n" for n in range(count))
+        lines = incremental.with_line_id(read_lines(spark, f"{scratch_dir}/lines.txt"))
+        assert record_file.publish_and_ingest(spark, lines, f"{scratch_dir}/job").count() == count
+
+
 def newest_job(spark, name):
     """Folder of the job that ran last under `name`."""
     root = f"{spark.conf.get('spark.checkpoint.dir')}/cardiostream"
