@@ -1,20 +1,16 @@
 """Approximate aggregates for dashboards over very large topics.
 
 Distinct counts use HyperLogLog++ and quantiles use Spark's Greenwald-Khanna
-summaries, both with partial aggregation.  Heavy subjects are found in one
-pass with mergeable Misra-Gries summaries built per partition.
+summaries, and heavy subjects a frequent-items sketch, all with partial aggregation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
-
 #: Relative standard deviation asked of HyperLogLog++ for subject counts.
 DISTINCT_RSD = 0.02
 #: Accuracy of approximate percentiles: rank error at most 1 / accuracy of the group.
@@ -39,40 +35,14 @@ def approx_quartiles(df: DataFrame, dims: Sequence[str], col: str,
 def heavy_hitters(df: DataFrame, col: str, share: float = 0.01, counters: int = 1000) -> DataFrame:
     """Values of ``col`` holding at least ``share`` of all rows, with estimated counts.
 
-    Each partition streams its Arrow batches through a Misra-Gries summary
-    of ``counters`` entries and emits it with its row count; summaries are
-    summed by value.  Estimates undercount by at most N / (counters + 1),
-    N being all rows (NULLs included), so with ``counters = 1000`` every
-    estimate is within 0.1% of N.  One pass over the data, bounded memory per
-    task and a shuffle of at most ``counters`` rows per partition.
+    One aggregation over the data with a bounded summary per task.  Estimates are
+    within N / ``counters`` of the exact counts, N being all rows (NULLs included).
+    Four items are tracked for each counter, which keeps the summary's own error
+    bound, 3.5 over its number of slots, below that.
     """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict = {}
-        rows = 0
-        for pdf in batches:
-            values = pdf[col]
-            rows += len(values)
-            for key, c in values.dropna().astype("int64").value_counts().items():
-                summary[key] = summary.get(key, 0) + int(c)
-            if len(summary) > counters:
-                # Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives.
-                cut = sorted(summary.values(), reverse=True)[counters]
-                summary = {key: c - cut for key, c in summary.items() if c > cut}
-        out = pd.DataFrame({"value": pd.array(list(summary), dtype="Int64"),
-                            "count": pd.array(list(summary.values()), dtype="Int64"),
-                            "rows": pd.array([0] * len(summary), dtype="Int64")})
-        total = pd.DataFrame({"value": pd.array([None], dtype="Int64"),
-                              "count": pd.array([0], dtype="Int64"),
-                              "rows": pd.array([rows], dtype="Int64")})
-        yield pd.concat([out, total], ignore_index=True)
-
-    parts = df.select(F.col(col).cast("long").alias(col)).mapInPandas(
-        summarise, "value long, count long, rows long")
-    merged = parts.groupBy("value").agg(F.sum("count").alias("estimate"), F.sum("rows").alias("rows"))
-    # The merged summaries (at most counters + 1 rows per partition) are saved
-    # once, so the pass over the data is not repeated for the total.
-    checkpoint_root(df.sparkSession)
-    merged = merged.checkpoint(eager=True)
-    total = merged.agg(F.sum("rows")).first()[0] or 0
-    return (merged.where(F.col("value").isNotNull() & (F.col("estimate") >= F.lit(share * total)))
-            .select(F.col("value").alias(col), F.col("estimate").alias("estimate")))
+    most = int(2 / share)  # no more values than this can hold the share
+    top = F.expr(f"approx_top_k(`{col}`, {most}, {max(most, 4 * counters)})")
+    found = df.agg(top.alias("top"), F.count(F.lit(1)).alias("rows"))
+    return (found.select("rows", F.inline("top"))
+            .where(F.col("item").isNotNull() & (F.col("count") >= F.lit(share) * F.col("rows")))
+            .select(F.col("item").alias(col), F.col("count").alias("estimate")))

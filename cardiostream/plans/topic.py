@@ -165,7 +165,7 @@ def approx_distinct_subjects_per_window(spark: SparkSession, tables_dir: str) ->
 
 
 def approx_heavy_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Subjects with at least 1% of all messages, found in one pass (Misra-Gries)."""
+    """Subjects with at least 1% of all messages, found in one pass."""
     ids = _ids(_topic(spark, tables_dir), ())
     return (sketches.heavy_hitters(ids, "id", share=0.01, counters=1000)
             .select(F.col("id").cast("int").alias("id"), F.col("estimate").alias("messages_estimate")))
