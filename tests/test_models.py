@@ -39,7 +39,10 @@ def test_rows_with_missing_features_are_not_scored(spark, sf001):
 def test_segments_cover_every_exam(spark, sf001):
     seg = model_queries.exam_segments_kmeans(spark, sf001)
     assert {r["segment"] for r in seg.select("segment").distinct().collect()} == {0, 1, 2, 3, None}
-    assert seg.where(F.col("ap_hi") > 250).count() == 0
+    exams = spark.read.parquet(f"{sf001}/exam_log.parquet")
+    assert seg.count() == exams.count()
+    absurd = F.col("ap_hi") > 250
+    assert seg.where(absurd).count() == exams.where(absurd).count() > 0
     means = seg.groupBy("segment").agg(F.avg("ap_hi").alias("m")).collect()
     assert max(r["m"] for r in means) - min(r["m"] for r in means) > 5
 
