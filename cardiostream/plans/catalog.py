@@ -11,7 +11,8 @@ _MODULES = [exam_log, topic, latest_table, progress, record_file, streams, model
 QUERIES = {name: getattr(module, name) for module in _MODULES for name in dir(module)
            if not name.startswith("_") and callable(getattr(module, name))
            and getattr(getattr(module, name), "__module__", "") == module.__name__
-           and name not in ("load", "load_spread", "topic_stream", "latest_exam_rows", "risk_model")}
+           and name not in ("load", "load_spread", "topic_stream", "latest_exam_rows", "risk_model",
+                            "publish_and_ingest")}
 
 #: Query name -> DuckDB SQL over the tables registered as views by name.  Queries whose result
 #: is random, approximate, learned or open to ties (samples, sketches, models, any-of-ties
