@@ -1,12 +1,13 @@
 """Near-duplicate documents: minwise signatures joined within a Hamming radius, links confirmed on full sets.
 
 Every document becomes its set of word shingles.  Equal sets form one class, and
-only one document of each class goes on.  A class has a signature of 24 minima, 16
-bits of each.  The signature is split into six chunks of four; two signatures that
-differ in at most eleven places agree, by the pigeonhole principle, in some chunk
+only one document of each class goes on.  A class has a signature of 40 minima, 16
+bits of each.  The signature is split into ten chunks of four; two signatures that
+differ in at most nineteen places agree, by the pigeonhole principle, in some chunk
 but for one place.  So each class is listed under every chunk with each place left
-out in turn, and classes listed together are compared.  Sets that overlap by 85 of
-100 differ in 3.6 places on average; one pair in a hundred thousand is missed.
+out in turn, and classes listed together are compared.  Sets that overlap by 80 of
+100 differ in 8 places on average, and 2 such pairs in 100,000 are missed; of pairs
+that overlap by 85 of 100, 2 in ten million are.
 
 Classes linked by their signatures form clusters.  Within a cluster, links are
 confirmed on the full sets, and only enough of them to join what belongs together
@@ -28,7 +29,7 @@ from .components import connected_components
 from .tables import broadcast_if_small, stored, whole_groups
 
 SHINGLE_WORDS = 5
-PLACES, CHUNK = 24, 4
+PLACES, CHUNK = 40, 4
 RADIUS = 2 * (PLACES // CHUNK) - 1
 #: Signatures, and shingles, that a block may hold.
 BLOCK_SIGNATURES, BLOCK_SHINGLES = 2_000, 4_000_000
@@ -302,7 +303,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """The documents of which :func:`near_duplicates` keeps one per group, all columns as they were."""
-    gone = stored(near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("_gone")).distinct(), "repeats")
+    groups = near_duplicates(docs, percent)
+    gone = stored(groups.where("NOT kept").select(F.col("doc_id").alias("_gone")).distinct(), "repeats")
     return docs.join(broadcast_if_small(gone), F.col("doc_id") == F.col("_gone"), "left_anti")

@@ -15,13 +15,16 @@ from cardiostream.llm.queries import EXAMPLE_KEY
 from cardiostream.llm.tables import read, stored
 from cardiostream.llm.tokens import tokenizer_path
 
+#: Documents whose word shingles overlap by so much of their union count as near duplicates.
+SHARED_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.drop_toxic(docs, read(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return near_dedup.drop_near_duplicates(docs)
+    return near_dedup.drop_near_duplicates(docs, SHARED_PERCENT)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -79,6 +79,17 @@ def test_blocks_of_large_groups_find_the_same_links(docs, monkeypatch):
     assert {(r.doc_id, r.component_id) for r in near_dedup.near_duplicates(docs).collect()} == whole
 
 
+def test_corpus_keeps_one_of_texts_that_overlap_by_80_percent(spark):
+    import corpus_pipeline
+
+    # 200 shingles of made-up words each; 182 shared of 218 are 83 %
+    rows = [(2 * n + k, " ".join([f"w{n}x{i}" for i in range(186)] + [f"end{n}x{k}x{i}" for i in range(18)]))
+            for n in range(20) for k in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == set(range(0, 40, 2))
+    assert near_dedup.drop_near_duplicates(docs).count() == 40
+
+
 def test_components_of_long_chains(spark):
     edges = [(n, n + 1) for n in range(0, 60)] + [(100, 101), (101, 100), (7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
