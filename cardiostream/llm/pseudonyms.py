@@ -20,7 +20,12 @@ PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
 DATE = r"\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4}"
-NUMBER = rf"(?<![\w.+-])(?:{PHONE}|{SOCIAL}|{DATE}|{ADDRESS}|{CARD})(?![\w-]|\.\d)"
+NUMBER = rf"(?<![\w.+-])(?:{PHONE}|{SOCIAL}|{DATE}|{ADDRESS})(?![\w-]|\.\d)"
+#: What may stand before and after a card; other digits may follow a space or hyphen.
+CARD_START, CARD_END = r"(?<![\w.+])(?<!(?<!\d)-)", r"(?!\w|\.\d|-(?!\d))"
+CARD_DIGITS = range(13, 20)
+#: How cards are usually written.
+CARD_LAYOUT = r"^(?:\d+|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})$"
 MAIL = r"(?<![\w.+%-])[\w.+%-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 
 #: Dates run over 65,536 days from here.
@@ -84,11 +89,36 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(spots, F.lit(0), lambda total, n: total + doubled(n)) % 10
 
 
+def _cards(text: Column) -> Column:
+    """Distinct strings in `text` that are cards with a right check digit, longer ones before their heads.
+
+    Digits before or after a card can look like a part of it.  So besides the longest
+    runs of digits, their parts of every length are tested, from separator to
+    separator; parts with groups of one or two digits are left out, since lists of
+    small numbers would pass the test by chance.  A card in a usual layout goes before
+    any longer string around it that passes too.
+    """
+    longest = F.regexp_extract_all(text, F.lit(f"{CARD_START}({CARD}){CARD_END}"), F.lit(1))
+    parts = [
+        F.regexp_extract_all(text, F.lit(rf"{CARD_START}(?=(\d(?:[ -]?\d){{{size - 1}}}){CARD_END})"), F.lit(1))
+        for size in CARD_DIGITS
+    ]
+    grouped = F.filter(F.concat(*parts), lambda part: ~part.rlike(r"(?<!\d)\d{1,2}(?!\d)"))
+    right = F.filter(F.array_distinct(F.concat(longest, grouped)), lambda part: _luhn(_digits(part)) == 0)
+
+    def without_wider(found: Column) -> Column:
+        usual = F.filter(found, lambda part: part.rlike(CARD_LAYOUT))
+        wider = lambda part: F.exists(usual, lambda card: (card != part) & F.contains(part, card))
+        return F.filter(found, lambda part: ~wider(part))
+
+    return F.sort_array(_let(right, without_wider), asc=False)
+
+
 def _card(match: Column, key: str) -> Column:
     def swap(digits: Column) -> Column:
         body = _permute_digits(digits.substr(F.lit(1), F.length(digits) - 1), key, "card")
         full = _let(body, lambda b: F.concat(b, ((10 - _luhn(F.concat(b, F.lit("0")))) % 10).cast("string")))
-        return F.when(_luhn(digits) == 0, _let(full, lambda new: _refill(match, new))).otherwise(match)
+        return _let(full, lambda new: _refill(match, new))
 
     return _let(_digits(match), swap)
 
@@ -112,21 +142,34 @@ def _address(match: Column, key: str) -> Column:
 
 
 def _date(match: Column, key: str) -> Column:
-    """A valid day permuted among the 65,536 days from FIRST_DAY."""
+    """A valid day permuted among the 65,536 days from FIRST_DAY.
+
+    A date with slashes that is none with the day first has the month first.  Such
+    dates are permuted among themselves, so that no two dates get the same text.
+    """
     iso = match.substr(5, 1) == "-"
     mark = match.substr(3, 1)
-    parsed = F.when(iso, F.try_to_date(match, "yyyy-MM-dd")).otherwise(
-        F.try_to_date(F.regexp_replace(match, "[./]", "-"), "dd-MM-yyyy")
-    )
+    day_first = F.try_to_date(F.regexp_replace(match, "[./]", "-"), "dd-MM-yyyy")
+    month_first = F.when(mark == "/", F.try_to_date(match, "MM/dd/yyyy"))
+    american = ~iso & day_first.isNull() & month_first.isNotNull()
+    parsed = F.when(iso, F.try_to_date(match, "yyyy-MM-dd")).otherwise(F.coalesce(day_first, month_first))
+    as_day = lambda number: F.date_add(F.lit(FIRST_DAY).cast("date"), number.cast("int"))
 
-    def swap(number: Column) -> Column:
+    def permuted(number: Column) -> Column:
         pair = permute(F.floor(number / 256), number % 256, F.lit(256), F.lit(256), key, "date")
-        day = _let(pair, lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"), (p["left"] * 256 + p["right"]).cast("int")))
+        return _let(pair, lambda p: p["left"] * 256 + p["right"])
+
+    def past_twelfth(number: Column) -> Column:
+        """Permuted until the day of the month is above 12, as it was; 0.4 ** 64 is the chance that this takes longer."""
+        step = lambda now, n: F.when((n > 0) & (F.dayofmonth(as_day(now)) > 12), now).otherwise(permuted(now))
+        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), number.cast("long"), step)
+
+    def swap(number: Column) -> Column:
         text = _let(
-            day,
-            lambda d: F.when(iso, F.date_format(d, "yyyy-MM-dd")).otherwise(
-                F.concat(F.date_format(d, "dd"), mark, F.date_format(d, "MM"), mark, F.date_format(d, "yyyy"))
-            ),
+            as_day(F.when(american, past_twelfth(number)).otherwise(permuted(number))),
+            lambda d: F.when(iso, F.date_format(d, "yyyy-MM-dd"))
+            .when(american, F.date_format(d, "MM/dd/yyyy"))
+            .otherwise(F.concat(F.date_format(d, "dd"), mark, F.date_format(d, "MM"), mark, F.date_format(d, "yyyy"))),
         )
         return F.when(number.between(0, 65535), text).otherwise(match)
 
@@ -176,11 +219,11 @@ def _number(match: Column, key: str) -> Column:
     )
 
 
-def _replace(text: Column, pattern: str, change: Callable[[Column], Column]) -> Column:
+def _replace(text: Column, pattern: Column, change: Callable[[Column], Column]) -> Column:
     """`text` with every match of `pattern` changed."""
-    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), change)
+    found = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), change)
     parts = F.zip_with(F.split(text, pattern, -1), found, lambda part, new: F.concat(part, F.coalesce(new, F.lit(""))))
-    return F.when(text.rlike(pattern), F.array_join(parts, "")).otherwise(text)
+    return F.when(F.rlike(text, pattern), F.array_join(parts, "")).otherwise(text)
 
 
 def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
@@ -192,7 +235,15 @@ def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     texts without such values stay as they are, and so do all other columns.
     """
     text = F.col(column)
-    numbers = F.when(text.rlike("[0-9]{2}"), _replace(text, NUMBER, lambda m: _number(m, key))).otherwise(text)
+    change = lambda pattern: _replace(text, pattern, lambda m: _number(m, key))
+    with_cards = lambda cards: F.when(F.size(cards) == 0, F.lit(NUMBER)).otherwise(
+        F.concat(F.lit(f"{NUMBER}|{CARD_START}(?:"), F.array_join(cards, "|"), F.lit(f"){CARD_END}"))
+    )
+    numbers = (
+        F.when(text.rlike(CARD), _let(_cards(text), lambda cards: _let(with_cards(cards), change)))
+        .when(text.rlike("[0-9]{2}"), change(F.lit(NUMBER)))
+        .otherwise(text)
+    )
     step = docs.withColumn(column, numbers)
-    mails = F.when(F.contains(text, F.lit("@")), _replace(text, MAIL, lambda m: _mail(m, key))).otherwise(text)
+    mails = F.when(F.contains(text, F.lit("@")), _replace(text, F.lit(MAIL), lambda m: _mail(m, key))).otherwise(text)
     return step.withColumn(column, mails)

@@ -192,6 +192,27 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pseudonyms.pseudonymize(table, "other").first().text != new[1]
 
 
+def test_cards_beside_other_digits_and_dates_with_the_month_first(spark):
+    # made-up personal data; each text with what has to go and what has to stay
+    cases = [("4111111111111111 12/27", "4111111111111111", " 12/27"), ("4111 1111 1111 1111 123", "4111 1111 1111 1111", " 123"),
+             ("4111-1111-1111-1111-12", "4111-1111-1111-1111", "-12"), ("no 12 4111111111111111", "4111111111111111", "no 12 "),
+             ("4111111111111111 987 654 3210", "654 3210", " "), ("4111111111111111 12/31/1980", "12/31/1980", " "),
+             ("born 12/31/1980", "12/31/1980", "born "), ("13/31/1980 1 2 3 4 5 6 7 8 9 10 11 12", "none", "13/31/1980 1 2 3 4")]
+    table = spark.createDataFrame([(n, text) for n, (text, _, _) in enumerate(cases)], "doc_id int, text string")
+    new = {row.doc_id: row.text for row in pseudonyms.pseudonymize(table, "key").collect()}
+    for n, (text, gone, stays) in enumerate(cases):
+        assert gone not in new[n] and stays in new[n] and len(new[n]) == len(text) and "4111111111111111" not in new[n]
+    assert new[0].split()[0] == new[3].split()[-1] == new[4].split()[0]
+
+
+def test_dates_get_texts_of_their_own(spark):
+    day = F.date_add(F.lit("1980-01-01").cast("date"), F.col("id").cast("int"))
+    texts = spark.range(730).select(F.col("id").alias("doc_id"), F.explode(F.array(
+        F.date_format(day, "dd/MM/yyyy"), F.date_format(day, "MM/dd/yyyy"))).alias("text")).select("text").distinct()
+    new = pseudonyms.pseudonymize(texts, "key")
+    assert new.distinct().count() == texts.count() and new.join(texts, "text", "left_semi").count() < 40
+
+
 def test_permutation_is_one_to_one(spark):
     pair = pseudonyms.permute(F.floor(F.col("id") / 20), F.col("id") % 20, F.lit(10), F.lit(20), "key", "kind")
     assert spark.range(200).select(pair.alias("p")).distinct().count() == 200
