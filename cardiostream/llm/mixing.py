@@ -1,122 +1,99 @@
-"""Mixing sources to target weights by proportionate-fair scheduling.
-
-Each source is cut into blocks of documents.  Its k-th block is released at the
-time when the source's weight has earned k - 1 blocks and is due when it has earned
-k.  In every slot the released block with the earliest deadline goes next, so that
-at any time each source is within one block of its share.
-
-The schedule repeats: in a cycle each source gets a whole number of blocks, its
-quota.  One cycle is therefore scheduled for every set of sources that still have
-blocks, and documents look up their slot in it.  When a source runs out, the others
-share its time by their weights; its last blocks are spread over the cycle in which
-it ends.  No document is dropped or repeated.
+"""Mixing sources to target weights, each close to its share at any time.
+
+Each source is cut into blocks of documents.  The sources are the leaves of a binary
+tree in which the two lightest parts are joined again and again.  The slots of a part
+are dealt to its two halves as evenly as whole numbers allow: after n slots a half
+has had its exact share of n, rounded.  A source's distance from its target is the
+sum of these roundings along its path, each scaled down by the halves below it.  It
+stays below two blocks, usually below one, however long the input is.
+
+The slot of a block follows from its number by one division for each step to the
+root, so every document is placed on its own.  When a source runs out, the others
+share its time by their weights, from the next slot on.  No document is dropped or
+repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import heapq
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .tables import broadcast_if_small
 
-#: Documents in a block, blocks in a cycle, and rows numbered together.
+#: Documents in a block, and rows numbered together.
 BLOCK_DOCS = 4
-CYCLE = 400
 ROWS = 1_000
 #: Default weights: a source's share of the documents to this power.
 EVENNESS = 0.7
+#: Weights are whole numbers that add up to about this; times a number of blocks, it fits 64 bits.
+SCALE = 1 << 30
 
-
-def _quotas(sizes: DataFrame, weights: Mapping[str, float] | None) -> DataFrame:
-    """(_src, blocks, quota): how many blocks a source has, and gets in a cycle."""
-    if weights:
-        given = F.create_map(*[F.lit(part) for pair in weights.items() for part in (pair[0], float(pair[1]))])
-        weight = F.coalesce(F.try_element_at(given, F.col("_src")), F.lit(float(min(weights.values()))))
-    else:
-        weight = F.pow(F.col("_count"), F.lit(EVENNESS))
-    everything = sizes.withColumn("_weight", weight)
-    total = everything.agg(F.sum("_weight").alias("_total"))
-    return everything.join(F.broadcast(total)).select(  # one row
-        "_src",
-        F.ceil(F.col("_count") / BLOCK_DOCS).alias("blocks"),
-        F.greatest(F.lit(1), F.round(CYCLE * F.col("_weight") / F.col("_total"))).cast("long").alias("quota"),
-    )
+SPANS = "_src string, _from long, _to long, _first long, _path array<struct<whole:long,part:long,carry:long>>"
 
 
-def _one_cycle(counts: Column, slots: Column) -> Column:
-    """Earliest deadline first over one cycle: an array of (source number, its k-th block), by slot."""
-    start = F.struct(
-        F.transform(counts, lambda _: F.lit(0).cast("long")).alias("done"),
-        F.array().cast("array<struct<who:int,k:bigint>>").alias("order"),
-    )
+def _paths(weights: Mapping[str, float]) -> dict[str, list[tuple[int, int, int]]]:
+    """For each source the steps from its leaf to the root: (whole, part, carry).
 
-    def slot(state: Column, now: Column) -> Column:
-        def claim(count: Column, who: Column) -> Column:
-            done = F.get(state["done"], who)
-            released = F.floor(done * slots / count) <= now
-            due = F.ceil((done + 1) * slots / count)
-            return F.when(done < count, F.struct((~released).alias("early"), due.alias("due"), who.alias("who")))
-
-        first = F.array_min(F.array_compact(F.transform(counts, claim)))
-        return F.element_at(
-            F.transform(
-                F.array(first["who"]),
-                lambda who: F.struct(
-                    F.transform(state["done"], lambda n, i: n + (i == who).cast("long")).alias("done"),
-                    F.concat(
-                        state["order"], F.array(F.struct(who.alias("who"), F.get(state["done"], who).alias("k")))
-                    ).alias("order"),
-                ),
-            ),
-            1,
-        )
-
-    return F.aggregate(F.sequence(F.lit(0).cast("long"), slots - 1), start, slot, lambda state: state["order"])
+    Of the first n slots of the whole, the part has (n * part + carry) // whole.
+    """
+    total = sum(weights.values())
+    paths: dict[str, list[tuple[int, int, int]]] = {name: [] for name in weights}
+    parts = [(max(1, round(SCALE * weight / total)), n, [name]) for n, (name, weight) in enumerate(sorted(weights.items()))]
+    heapq.heapify(parts)
+    for n in range(len(parts), 2 * len(parts) - 1):
+        (light, _, few), (heavy, _, more) = heapq.heappop(parts), heapq.heappop(parts)
+        whole = light + heavy
+        for part, carry, names in ((light, whole // 2, few), (heavy, whole - 1 - whole // 2, more)):
+            for name in names:
+                paths[name].append((whole, part, carry))
+        heapq.heappush(parts, (whole, n, few + more))
+    return paths
+
+
+def _spans(blocks: dict[str, int], weights: Mapping[str, float]) -> Iterator[tuple]:
+    """Rows of SPANS: a new span begins whenever a source has run out."""
+    done, start = dict.fromkeys(blocks, 0), 0
+    while left := {name: count - done[name] for name, count in blocks.items() if count > done[name]}:
+        paths = _paths({name: weights[name] for name in left})
+        ends = []
+        for name, count in left.items():
+            slot = count - 1
+            for whole, part, carry in paths[name]:
+                slot = (slot * whole + whole - 1 - carry) // part
+            ends.append(slot + 1)
+        length = min(ends)
+        for name in left:
+            count = length
+            for whole, part, carry in reversed(paths[name]):
+                count = (count * part + carry) // whole
+            if count:
+                yield name, done[name], done[name] + count, start, paths[name]
+                done[name] += count
+        start += length
 
 
 def schedule(sizes: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
-    """(_src, _k, _from, _to, _first, _length): slots for the k-th block of a source in a cycle.
+    """SPANS: how the blocks `_from` up to `_to` of a source find their slots, from slot `_first` on.
 
-    They hold for the cycles from `_from` up to `_to`; in cycle c the slot is
-    `_first` + (c - `_from`) * `_length`.  The table has at most (2 * sources + 1) *
-    cycle rows.  `sizes` has a row (_src, _count) for each source.
+    `sizes` has a row (_src, _count) for each source; the table has at most one row
+    for each pair of sources.
     """
-    table = _quotas(sizes, weights).agg(
-        F.sort_array(F.collect_list(F.struct("_src", "blocks", "quota"))).alias("sources")  # one entry per source
-    )
-    changes = F.flatten(
-        F.transform("sources", lambda s: F.array(F.floor(s["blocks"] / s["quota"]), F.ceil(s["blocks"] / s["quota"])))
-    )
-    spans = table.where(F.size("sources") > 0).withColumn(
-        "edges", F.sort_array(F.array_distinct(F.concat(F.array(F.lit(0).cast("long")), changes)))
-    )
-    spans = spans.select("sources", "edges", F.posexplode("edges").alias("n", "_from")).select(
-        "sources",
-        "_from",
-        F.get("edges", F.col("n") + 1).alias("_to"),
-        F.transform(
-            "sources", lambda s: F.greatest(F.lit(0), F.least(s["quota"], s["blocks"] - F.col("_from") * s["quota"]))
-        ).alias("counts"),
-        F.aggregate(
-            "sources", F.lit(0).cast("long"), lambda n, s: n + F.least(s["blocks"], F.col("_from") * s["quota"])
-        ).alias("before"),
-    )
-    spans = spans.withColumn("_length", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b))
-    return (
-        spans.where("_to IS NOT NULL AND _length > 0")
-        .select("*", F.posexplode(_one_cycle(F.col("counts"), F.col("_length"))).alias("slot", "pick"))
-        .select(
-            F.get("sources", F.col("pick.who"))["_src"].alias("_src"),
-            F.get("sources", F.col("pick.who"))["quota"].alias("_quota"),
-            F.col("pick.k").alias("_k"),
-            "_from",
-            "_to",
-            (F.col("before") + F.col("slot")).alias("_first"),
-            "_length",
-        )
-    )
+    counts = {row["_src"]: row["_count"] for row in sizes.collect()}  # one row per source
+    if weights:
+        shares = {name: float(weights.get(name, min(weights.values()))) for name in counts}
+    else:
+        shares = {name: count**EVENNESS for name, count in counts.items()}
+    blocks = {name: -(-count // BLOCK_DOCS) for name, count in counts.items()}
+    return sizes.sparkSession.createDataFrame(list(_spans(blocks, shares)), SPANS)
+
+
+def _slot(block: Column) -> Column:
+    """The slot of a block in its span's row."""
+    up = lambda n, step: F.call_function("div", n * step["whole"] + step["whole"] - 1 - step["carry"], step["part"])
+    return F.col("_first") + F.aggregate("_path", block - F.col("_from"), up)
 
 
 PLACES = ("block", "slot", "position")
@@ -146,9 +123,8 @@ def mix(
     before = groups.select(
         F.col("_src").alias("_s"), F.col("_bucket").alias("_b"), F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_before")
     )
-    quotas = schedule(groups.groupBy("_src").agg(F.sum("_rows").alias("_count")), weights)
-    slots = broadcast_if_small(quotas.selectExpr("_src AS _s2", "_quota", "_k", "_from", "_to", "_first", "_length"))
-    quota = F.broadcast(quotas.selectExpr("_src AS _s3", "_quota AS _q").distinct())  # one row per source
+    spans = schedule(groups.groupBy("_src").agg(F.sum("_rows").alias("_count")), weights)
+    spans = broadcast_if_small(spans.withColumnRenamed("_src", "_s2"))
 
     own = Window.partitionBy("_bucket", "_src").orderBy("_hash", "doc_id")
     numbered = (
@@ -157,22 +133,15 @@ def mix(
         .join(broadcast_if_small(before), (F.col("_src") == F.col("_s")) & (F.col("_bucket") == F.col("_b")))
         .withColumn("_place", F.col("_before") + F.col("_own"))
         .withColumn("_block", F.floor(F.col("_place") / BLOCK_DOCS))
-        .join(quota, F.col("_src") == F.col("_s3"))
-        .withColumn("_cycle", F.floor(F.col("_block") / F.col("_q")))
     )
     found = numbered.join(
-        slots,
-        (F.col("_src") == F.col("_s2"))
-        & (F.col("_block") % F.col("_q") == F.col("_k"))
-        & (F.col("_cycle") >= F.col("_from"))
-        & (F.col("_cycle") < F.col("_to")),
-    )
-    slot = F.col("_first") + (F.col("_cycle") - F.col("_from")) * F.col("_length")
+        spans, (F.col("_src") == F.col("_s2")) & (F.col("_block") >= F.col("_from")) & (F.col("_block") < F.col("_to"))
+    ).withColumn("_at", _slot(F.col("_block")))
     return found.select(
         *[F.col(f"`{name}`") for name in docs.columns if name not in names],
         F.col("_block").alias(names[0]),
-        slot.alias(names[1]),
-        (slot * BLOCK_DOCS + F.col("_place") % BLOCK_DOCS).alias(names[2]),
+        F.col("_at").alias(names[1]),
+        (F.col("_at") * BLOCK_DOCS + F.col("_place") % BLOCK_DOCS).alias(names[2]),
     )
 
 

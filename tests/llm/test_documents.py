@@ -175,6 +175,23 @@ def test_mix_stays_within_a_block_of_the_targets(spark):
         assert all(abs(seen[name] - slot * share) < 1 for name, share in {"a": 0.5, "b": 0.3, "c": 0.2}.items())
 
 
+@pytest.mark.parametrize("weights", [[(n + 1) ** 1.3 for n in range(20)], [100.0] + [3.0] * 300])
+def test_mix_does_not_drift_from_uneven_targets(weights):
+    targets = {str(n): weight / sum(weights) for n, weight in enumerate(weights)}
+    blocks = {name: int(400_000 * share) + 1 for name, share in targets.items()}
+    first, taken = {}, []
+    for name, begin, end, start, path in mixing._spans(blocks, targets):
+        slots = np.arange(end - begin)
+        for whole, part, carry in path:
+            slots = (slots * whole + whole - 1 - carry) // part
+        taken.append(slots + start)
+        first.setdefault(name, slots if start == 0 else slots[:0])
+    assert sorted(np.concatenate(taken).tolist()) == list(range(sum(blocks.values())))
+    for name, slots in first.items():
+        seen = np.arange(len(slots))
+        assert max(abs(slots * targets[name] - seen).max(), abs((slots + 1) * targets[name] - seen - 1).max()) < 1.25
+
+
 def test_mix_keeps_rows_and_columns(docs):
     assert sorted(map(str, mixing.in_mixed_order(docs).collect())) == sorted(map(str, docs.collect()))
 
