@@ -36,7 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.pack(docs, tokenizer_path("word_bpe_49k.json"))
+    """Packed in the mixed order, which is worked out again: files are not read back in the order of their rows."""
+    return packing.pack(mixing.in_mixed_order(docs), tokenizer_path("word_bpe_49k.json"))
 
 
 STAGES = [

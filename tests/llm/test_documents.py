@@ -288,6 +288,16 @@ def test_empty_tables_give_empty_results(spark, docs, sf001):
     assert [result.count() for result in results] == [0] * len(results)
 
 
+def test_packing_follows_the_mixed_order_whatever_the_files(spark, monkeypatch):
+    import corpus_pipeline
+
+    monkeypatch.setattr(packing, "pack", lambda docs, tokenizer: docs)
+    docs = spark.createDataFrame([(n, f"text {n}", "abc"[min(n % 6, 2)]) for n in range(3000)], "doc_id long, text string, source string")
+    want = [row.doc_id for row in mixing.mix(docs).orderBy("position").collect()]
+    shuffled = mixing.in_mixed_order(docs).repartition(7, "doc_id")
+    assert [row.doc_id for row in corpus_pipeline.pack_sequences(spark, shuffled, "").collect()] == want
+
+
 def test_pipeline_on_odd_rows(spark, scratch_dir, docs, sf001):
     import corpus_pipeline
 
