@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -79,6 +80,13 @@ def test_blocks_of_large_groups_find_the_same_links(docs, monkeypatch):
     assert {(r.doc_id, r.component_id) for r in near_dedup.near_duplicates(docs).collect()} == whole
 
 
+@pytest.mark.parametrize(("overlap", "chance"), [(0.85, 3e-7), (0.8, 3e-5)])
+def test_signatures_miss_few_pairs_at_the_threshold(overlap, chance):
+    places, least = near_dedup.PLACES, near_dedup.RADIUS + 1
+    missed = sum(math.comb(places, n) * (1 - overlap) ** n * overlap ** (places - n) for n in range(least, places + 1))
+    assert missed < chance
+
+
 def test_corpus_keeps_one_of_texts_that_overlap_by_80_percent(spark):
     import corpus_pipeline
 
