@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import cotraining, host_quality, mixing, near_dedup, packing, pseudonyms, simhash, token_files, toxicity
+from . import (cotraining, fill_middle, host_quality, mixing, near_dedup, packing, pseudonyms, simhash, token_files,
+               toxicity, vector_codes)
 from .tables import read
 from .tokens import tokenizer_path
 
@@ -57,3 +59,18 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents and the one that each group keeps."""
     return near_dedup.near_duplicates(read(spark, tables_dir, "documents"))
+
+
+def fill_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document cut for filling in its middle, with digests of the example and of the text rebuilt from it."""
+    examples = fill_middle.fill_in_middle(read(spark, tables_dir, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return examples.withColumns({
+        "output_sha256": digest(F.col("output")),
+        "restored_sha256": digest(fill_middle.restored(F.col("output"), F.col("form"))),
+    }).drop("output")
+
+
+def vector_part_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All vectors compressed to one byte for each of their four parts."""
+    return vector_codes.compress(read(spark, tables_dir, "embeddings"))
