@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (cotraining, fill_middle, host_quality, mixing, near_dedup, packing, pseudonyms, simhash, token_files,
-               toxicity, vector_codes)
+from . import (cotraining, fill_middle, host_quality, mixing, near_dedup, packing, pseudonyms, repeated_passages,
+               simhash, token_files, toxicity, vector_codes)
 from .tables import read
 from .tokens import tokenizer_path
 
@@ -74,3 +74,9 @@ def fill_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_part_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All vectors compressed to one byte for each of their four parts."""
     return vector_codes.compress(read(spark, tables_dir, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats an earlier one, with a digest of what is left."""
+    cut = repeated_passages.cut_repeats(read(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
