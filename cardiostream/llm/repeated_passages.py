@@ -199,7 +199,7 @@ def equal_strings(text: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.n
 
     The strings lie within parts of `text` of the given sizes.
     """
-    room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(text))
+    room = np.repeat(np.cumsum(sizes, dtype=np.int32), sizes) - np.arange(len(text), dtype=np.int32)
     pointer = np.zeros(len(text), np.uint32)  # of a position: where its bucket starts
     members = np.flatnonzero(room >= 8)
     value, depth = _eights(text)[members].byteswap(), 8
@@ -366,9 +366,9 @@ def cut_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES, crowd: int = CR
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     plain = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text.alias("text"))
     blocks = stored(plain.mapInArrow(_deal(block_bytes), BLOCK), "text-blocks")
-    # As many tasks for the stretches as there are blocks, and a quarter of that for the shorter keys.
-    bits = (max(1, blocks.count()) - 1).bit_length()
-    sent = blocks.mapInArrow(_send_keys(max(0, bits - 2)), KEYS)
+    # Twice as many groups of stretches as there are blocks, since sorting takes memory, and fewer of the shorter keys.
+    bits = (2 * max(1, blocks.count()) - 1).bit_length()
+    sent = blocks.mapInArrow(_send_keys(max(0, bits - 3)), KEYS)
     about_keys = stored(sent.groupBy("route").applyInArrow(_count_documents(crowd), ANSWERS), "shared-keys")
 
     by_block = blocks.groupBy("block")
