@@ -28,16 +28,16 @@ def window_start(ts: Column | str = "etl_time", size: str = WINDOW) -> Column:
     return time_window(ts, size).start
 
 
-def window_start_of(ts: Column | str = "etl_time", hours: int = 48) -> Column:
-    """Start of the tumbling ``hours`` window holding ``ts``, by arithmetic on microseconds.
+def window_start_of(ts: Column | str = "etl_time", size: str = WINDOW) -> Column:
+    """Start of the tumbling window holding ``ts``, by arithmetic on microseconds.
 
     Equal to ``window_start`` for batch frames; usable several times in one
     expression (for example to compare the windows of two timestamps).
     """
     c = F.col(ts) if isinstance(ts, str) else ts
-    width = hours * 3600 * 1_000_000
+    width = F.unix_micros(F.timestamp_micros(F.lit(0)) + F.expr(f"INTERVAL '{size}'"))
     micros = F.unix_micros(c)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
+    return F.timestamp_micros(micros - F.pmod(micros, width))
 
 
 def with_lateness(stream: DataFrame, ts: str = "etl_time", delay: str = "0 minutes") -> DataFrame:
@@ -61,7 +61,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str] = ("id",), ts: str = "et
     cols = list(columns) if columns is not None else [c for c in rows.columns if c not in ties]
     order = F.struct(F.col(ts), *[F.col(t) for t in ties])
     if not drop_late:
-        agg = rows.groupBy(window_start_of(ts, int(size.split()[0])).alias(window_col), *keys).agg(
+        agg = rows.groupBy(window_start_of(ts, size).alias(window_col), *keys).agg(
             F.max_by(F.struct(*cols), order).alias("_row"))
         return agg.select(window_col, *[F.col(f"_row.{c}").alias(c) for c in cols])
     agg = (rows.groupBy(time_window(ts, size).alias("_window"), *keys)
@@ -115,3 +115,15 @@ def merge_latest(stored: DataFrame, updates: DataFrame,
     cond = [stored[k].eqNullSafe(updates[k]) for k in keys]
     kept = stored.join(updates.select(*keys), cond, "left_anti")
     return kept.unionByName(updates.select(*stored.columns))
+
+
+def changed_rows(updates: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Rows of ``updates`` whose key is not stored yet, or stored with a row that is smaller in ``order``.
+
+    Keys match null-safely.
+    """
+    order = F.struct(*order)
+    known = stored.select(*[F.col(k).alias(f"_{k}") for k in keys], order.alias("_stored"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    newer = F.col("_stored").isNull() | (order > F.col("_stored"))
+    return updates.join(known, same, "left").where(newer).select(*updates.columns)

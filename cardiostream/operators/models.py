@@ -73,13 +73,15 @@ def _clip_statement() -> str:
     return f"SELECT *, {', '.join(parts)} FROM __THIS__"
 
 
-def fit_risk_model(train: DataFrame, label: str = "cardio") -> PipelineModel:
-    """Logistic regression on clipped features; rows with label 0 or 1.
+def fit_risk_model(train: DataFrame, label: str = "cardio") -> PipelineModel | None:
+    """Logistic regression on clipped features; rows with label 0 or 1.  None when there are none.
 
     The regression standardises the features internally, so no separate
     scaling pass is needed.
     """
     rows = usable(train).where(F.col(label).isin(0, 1)).withColumn("label", F.col(label).cast("double"))
+    if rows.isEmpty():
+        return None
     inputs = [f"f_{f}" for f in RISK_FEATURES] + ["f_bmi"]
     pipeline = Pipeline(stages=[
         SQLTransformer(statement=_clip_statement()),
@@ -90,8 +92,10 @@ def fit_risk_model(train: DataFrame, label: str = "cardio") -> PipelineModel:
     return pipeline.fit(rows)
 
 
-def score_risk(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``keep`` columns and ``risk`` = modelled probability of disease, for usable rows."""
+def score_risk(model: PipelineModel | None, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns and ``risk`` = modelled probability of disease, for usable rows; none without a model."""
+    if model is None:
+        return rows.select(*keep, F.lit(None).cast("double").alias("risk")).where(F.lit(False))
     scored = model.transform(usable(rows))
     return scored.select(*keep, vector_to_array("probability")[1].alias("risk"))
 
@@ -118,6 +122,8 @@ def segment_exams(exams: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 3
     assembler = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="segment")
+    if rows.where(cond).isEmpty():
+        return rows.withColumn("segment", F.lit(None).cast("int"))
     model = Pipeline(stages=[assembler, scaler, kmeans]).fit(rows.where(cond))
     assigned = model.transform(rows.where(complete)).drop("raw_features", "features")
     missing = rows.where(~F.coalesce(complete, F.lit(False))).withColumn("segment", F.lit(None).cast("int"))
@@ -148,14 +154,18 @@ def anomaly_scores(exams: DataFrame, scales: dict[str, tuple[float, float]],
                    threshold: float = 6.0) -> DataFrame:
     """Largest robust z-score over the measurements, the feature giving it, and a flag.
 
-    A missing or non-finite measurement scores as implausible (infinite).
+    A missing or non-finite measurement scores as implausible (infinite); one without a
+    scale is not judged, and without any scale the score is NULL.
     """
     zs = []
     for f, (med, spread) in scales.items():
         z = F.when(finite(f), F.abs(F.col(f).cast("double") - F.lit(med)) / F.lit(spread)) \
              .otherwise(F.lit(float("inf")))
         zs.append(F.struct(z.alias("z"), F.lit(f).alias("feature")))
-    worst = F.greatest(*zs)
+    if not scales:  # nothing is known of any measurement
+        none = {"anomaly_score": "double", "worst_feature": "string", "is_anomaly": "boolean"}
+        return exams.withColumns({name: F.lit(None).cast(kind) for name, kind in none.items()})
+    worst = zs[0] if len(zs) == 1 else F.greatest(*zs)
     return (exams.withColumn("_worst", worst)
             .withColumn("anomaly_score", F.col("_worst.z"))
             .withColumn("worst_feature", F.col("_worst.feature"))

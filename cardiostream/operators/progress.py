@@ -30,14 +30,15 @@ def committed(progress: DataFrame, reader: str | None = None) -> DataFrame:
 def unread(envelope: DataFrame, progress: DataFrame, reader: str) -> DataFrame:
     """Messages at or after ``reader``'s committed end; partitions never committed count from 0.
 
-    The committed ends become a filter that reaches the scan, so files of messages
-    read long ago are skipped.
+    The lowest of these ends becomes a filter that reaches the scan, so files of messages
+    read long ago are skipped.  The others are compared in a join with one row per topic
+    partition.
     """
-    read = F.lit(False)
-    for row in committed(progress, reader).collect():  # one row per topic partition
-        own = (F.col("topic") == row["topic"]) & (F.col("partition") == row["partition"])
-        read = read | (own & (F.col("offset") < row["committed"]))
-    return envelope.where(~read)
+    ends = committed(progress, reader).select(*PART, "committed")
+    starts = envelope.select(*PART).distinct().join(ends, PART, "left").select(F.coalesce("committed", F.lit(0)).alias("start"))
+    lowest = starts.agg(F.min("start")).first()[0]
+    rest = envelope.where(F.col("offset") >= (lowest or 0)).join(F.broadcast(ends), PART, "left")
+    return rest.where(F.col("committed").isNull() | (F.col("offset") >= F.col("committed"))).select(*envelope.columns)
 
 
 def starting_offsets(progress: DataFrame, reader: str, partitions: DataFrame | None = None) -> str:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .incremental import LITERAL_CAP, LITERAL_WIDTH, STEP, all_slices, literal_slice, next_slice
@@ -97,3 +97,66 @@ def publish_all(spark: SparkSession, lines: DataFrame, cursor_path: str, send: S
         F.col("id").alias("r"), (F.lit(cursor) + (F.col("id") + 1) * F.lit(step)).alias("cursor"))
     save_cursors(spark, cursor_path, run + 1, cursors)
     return int(top)
+
+
+RUNS = "run long, state string, topic_end long, saved_at timestamp"
+
+
+def sent_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line that :func:`publish_unsent` has published: ``run, line_no, id``."""
+    done = _runs(spark, path).where("state = 'sent'").select("run")
+    try:
+        return spark.read.parquet(f"{path}/lines").join(done, "run", "left_semi").select("run", "line_no", "id")
+    except AnalysisException:
+        return spark.createDataFrame([], "run long, line_no long, id int")
+
+
+def _runs(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(RUNS).parquet(f"{path}/runs")
+    except AnalysisException:
+        return spark.createDataFrame([], RUNS)
+
+
+def publish_unsent(spark: SparkSession, lines: DataFrame, path: str, send: Send, topic_end: Callable[[], int],
+                   start: int = 0) -> int:
+    """Send every line with ``id >= start`` that no earlier run sent, wherever its id lies; returns the run.
+
+    Made for a record file that keeps growing: the record at ``path`` holds the numbers
+    of the lines sent, not a bound on their ids.  A run first notes its lines and where
+    the topic ends, then sends, then marks itself as sent.  If it is stopped in between,
+    the next call looks whether the topic has grown since, and sends the noted lines if
+    it has not, so that they arrive once.  No one else may write to the topic meanwhile.
+    """
+    def note(run: int, state: str, end: int) -> None:
+        row = spark.range(1).select(F.lit(run).cast("long").alias("run"), F.lit(state).alias("state"),
+                                    F.lit(end).cast("long").alias("topic_end"), F.current_timestamp().alias("saved_at"))
+        row.write.mode("append").parquet(f"{path}/runs")
+
+    def finish(run: int, end: int) -> None:
+        noted = spark.read.parquet(f"{path}/lines/run={run}")
+        if topic_end() <= end and not noted.isEmpty():
+            send(lines.join(noted.select("line_no"), "line_no", "left_semi").select("line_no", "id", "value"))
+        note(run, "sent", end)
+
+    runs = _runs(spark, path).groupBy("run").agg(F.max("topic_end").alias("end"),
+                                                 F.count_if(F.col("state") == "sent").alias("sent"))
+    last = runs.orderBy(F.col("run").desc()).first()
+    if last and not last["sent"]:
+        finish(last["run"], last["end"])
+    run, end = (last["run"] + 1 if last else 1), topic_end()
+    unsent = lines.where(F.col("id") >= start).join(sent_lines(spark, path), "line_no", "left_anti")
+    unsent.select("line_no", "id").write.mode("overwrite").parquet(f"{path}/lines/run={run}")
+    note(run, "noted", end)
+    finish(run, end)
+    return run
+
+
+def sent_report(spark: SparkSession, path: str) -> DataFrame:
+    """Per run of :func:`publish_unsent`: lines sent, and those ``behind``, at or below the largest id sent before."""
+    sent, runs = sent_lines(spark, path), _runs(spark, path).where("state = 'sent'").select("run").distinct()
+    tops = runs.join(sent.groupBy("run").agg(F.max("id").alias("top")), "run", "left")
+    earlier = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)  # one row per run
+    tops = tops.select("run", F.max("top").over(earlier).alias("before"))
+    return (tops.join(sent, "run", "left").groupBy("run")
+            .agg(F.count("line_no").alias("sent"), F.count_if(F.col("id") <= F.col("before")).alias("behind")))

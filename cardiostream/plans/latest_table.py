@@ -12,6 +12,7 @@ from ..operators.latest import dedupe_snapshots
 from ..schema import LATEST_COLUMNS
 from ..session import job_folder
 from ..sinks.writers import UpsertTable
+from ..sources.tables import read_footers, table_path
 from .common import load
 from .topic import latest_exam_rows
 
@@ -24,7 +25,7 @@ def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_table_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest subject id stored in the latest table (NULL when there is none)."""
-    return high_water_mark(_latest(spark, tables_dir))
+    return high_water_mark(read_footers(spark, table_path(tables_dir, "latest_exams")))
 
 
 def latest_table_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,27 +15,28 @@ from .common import load
 from .streams import topic_stream
 
 
-def risk_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    """The risk model fitted on the exam log, saved to a new folder and loaded from there."""
-    path = f"{job_folder(spark, 'cardio_risk_model')}/model"
-    models.fit_risk_model(load(spark, tables_dir, "exam_log")).save(path)
-    return PipelineModel.load(path)
+def risk_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> PipelineModel | None:
+    """The risk model at `path`; without one, a model fitted on the exam log (None if that has no usable exam)."""
+    return PipelineModel.load(path) if path else models.fit_risk_model(load(spark, tables_dir, "exam_log"))
 
 
-def cardio_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cardio_risk_model(spark: SparkSession, tables_dir: str, save_to: str | None = None) -> DataFrame:
     """Risk of disease for every usable latest-table record, from a model fit on the exam log.
 
-    The fitted model is saved for reuse on the stream.
+    The fitted model is saved to `save_to`, by default in a new job folder, for
+    :func:`streaming_risk_scoring` and :func:`latest_window_risk` to load.
     """
     model = risk_model(spark, tables_dir)
+    if model:
+        model.save(save_to or f"{job_folder(spark, 'cardio_risk_model')}/model")
     latest = load(spark, tables_dir, "latest_exams")
     return models.score_risk(model, latest, ["window_start", "id", "etl_time"])
 
 
-def streaming_risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Risk of each usable record arriving on the topic stream, scored by the saved exam-log model."""
+def streaming_risk_scoring(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Risk of each usable record arriving on the topic stream, by the model saved at `model_path` or a new one."""
     folder = job_folder(spark, "streaming_risk_scoring")
-    model = risk_model(spark, tables_dir)
+    model = risk_model(spark, tables_dir, model_path)
     keyed = parse_keyed(topic_stream(spark, tables_dir), keep=["partition", "offset"])
     scored = models.score_risk(model, keyed, ["partition", "offset", "etl_time", "id"])
     drain(scored, append_parquet(f"{folder}/scores"), f"{folder}/checkpoint", "append")
@@ -67,9 +68,12 @@ def exam_segment_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("rate", F.col("cases") / F.col("exams")))
 
 
-def latest_window_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per 48-hour window of the latest table: scored subjects, mean modelled risk, observed case share."""
-    model = risk_model(spark, tables_dir)
+def latest_window_risk(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per 48-hour window of the latest table: scored subjects, mean modelled risk, observed case share.
+
+    The risks come from the model saved at `model_path`, or from a new one.
+    """
+    model = risk_model(spark, tables_dir, model_path)
     latest = load(spark, tables_dir, "latest_exams")
     scored = models.score_risk(model, latest, ["window_start", "id", "cardio"])
     return (scored.groupBy("window_start")

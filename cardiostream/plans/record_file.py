@@ -9,7 +9,8 @@ from ..operators import incremental, publisher, quality
 from ..operators.records import parse_log, subject_id
 from ..schema import ENVELOPE_SCHEMA, EXAM_LOG_COLUMNS
 from ..session import empty_frame, job_folder
-from ..sinks.writers import append_landed_topic, read_replay_safe, replay_safe_parquet
+from ..sinks.message_log import MessageLog
+from ..sinks.writers import append_landed_topic, landed_topic_end
 from ..sources.topic import landed_topic_stream
 from ..streaming import jobs
 from .common import load
@@ -65,27 +66,28 @@ def publish_all_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.all_slices(lines, F.lit(cursor)).select("line_no", "id", "run")
 
 
-def publish_and_ingest(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
+def publish_and_ingest(spark: SparkSession, lines: DataFrame, folder: str, start: int = 0) -> DataFrame:
     """Publish the unsent of ``lines`` (``line_no, value, id``), ingest the topic, and return the exam log.
 
-    Cursor, topic, log and checkpoint stay in ``folder``.  A later call publishes only
-    lines at or above the saved cursor and ingests only unread messages.
+    Lines with an id of ``start`` or more are sent.  The record of sent lines, topic, log
+    and checkpoint stay in ``folder``.  A later call publishes only lines added since,
+    wherever their ids lie, and ingests only unread messages.
     """
-    topic, log = f"{folder}/exam_topic", f"{folder}/exam_log"
+    topic, log = f"{folder}/exam_topic", MessageLog(spark, f"{folder}/exam_log")
     empty_frame(spark, ENVELOPE_SCHEMA).write.mode("ignore").parquet(topic)  # there before the first message
-    publisher.publish_all(spark, lines, f"{folder}/publish_cursor",
-                          lambda unsent: append_landed_topic(unsent, topic, TOPIC))
+    publisher.publish_unsent(spark, lines, f"{folder}/sent", lambda unsent: append_landed_topic(unsent, topic, TOPIC),
+                             lambda: landed_topic_end(spark, topic), start)
     stream = landed_topic_stream(spark, topic)
-    jobs.ingest_with_ids(stream, replay_safe_parquet(log, "exam_ingest", jobs.MESSAGE_ID), f"{folder}/checkpoint")
-    rows = read_replay_safe(spark, log)
+    jobs.ingest_with_ids(stream, log.batch_sink(), f"{folder}/checkpoint")
+    rows = log.read()
     return (empty_frame(spark, parse_log(stream).schema) if rows is None else rows).select(*EXAM_LOG_COLUMNS)
 
 
 def record_file_to_exam_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exam log after every unsent line of the record file went through the topic."""
+    cursor = load(spark, tables_dir, "publish_cursor").agg(F.max_by("cursor", "run_id")).first()[0]
     folder = job_folder(spark, "record_file_to_exam_log")
-    load(spark, tables_dir, "publish_cursor").write.parquet(f"{folder}/publish_cursor")
-    return publish_and_ingest(spark, _lines(spark, tables_dir), folder)
+    return publish_and_ingest(spark, _lines(spark, tables_dir), folder, cursor or 0)
 
 
 def unsent_file_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.records import parse_log
 from ..schema import EXAM_LOG_COLUMNS, LATEST_COLUMNS
 from ..session import empty_frame, job_folder, use_utc
-from ..sinks.writers import UpsertTable, append_parquet, read_replay_safe, replay_safe_parquet
+from ..sinks.message_log import MESSAGE, MessageLog
+from ..sinks.writers import UpsertTable, append_parquet, latest_windows
 from ..sources.topic import landed_topic_stream
 from ..streaming import jobs
 from .common import spread
 
-MESSAGE = ["topic", "partition", "offset"]
-
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed topic of ``tables_dir``, one file or a folder of files, as a stream."""
@@ -38,9 +37,9 @@ def ingest_exam_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exam log written replay-safely: one row per message (topic, partition, offset)."""
     folder = job_folder(spark, "ingest_exactly_once")
-    sink = replay_safe_parquet(f"{folder}/exam_log", "exam_ingest", dedupe_keys=MESSAGE)
-    jobs.ingest_with_ids(topic_stream(spark, tables_dir), sink, f"{folder}/checkpoint")
-    rows = read_replay_safe(spark, f"{folder}/exam_log")
+    log = MessageLog(spark, f"{folder}/exam_log")
+    jobs.ingest_with_ids(topic_stream(spark, tables_dir), log.batch_sink(), f"{folder}/checkpoint")
+    rows = log.read()
     if rows is None:
         rows = empty_frame(spark, parse_log(topic_stream(spark, tables_dir), keep=MESSAGE).schema)
     return rows.select(*MESSAGE, *EXAM_LOG_COLUMNS)
@@ -62,7 +61,7 @@ def _table_or_empty(spark: SparkSession, table: UpsertTable, like: DataFrame) ->
 
 def _latest_job(spark: SparkSession, tables_dir: str, name: str, drop_late: bool) -> DataFrame:
     folder = job_folder(spark, name)
-    table = UpsertTable(spark, f"{folder}/latest", ["window_start", "id"])
+    table = latest_windows(spark, f"{folder}/latest")
     jobs.latest(topic_stream(spark, tables_dir), table.batch_sink("upsert"), f"{folder}/checkpoint",
                 mode="update", drop_late=drop_late)
     return _table_or_empty(spark, table, jobs.latest_rows(topic_stream(spark, tables_dir))).select(*LATEST_COLUMNS)

@@ -94,9 +94,10 @@ def quarantine_malformed_messages(spark: SparkSession, tables_dir: str) -> DataF
     are parsed and written to the exam log beside it.
     """
     folder = job_folder(spark, "quarantine_malformed_messages")
-    passing, failing = quality.split_quarantine(_topic(spark, tables_dir).dropDuplicates(MESSAGE))
-    parse_log(passing, keep=MESSAGE).write.parquet(f"{folder}/exam_log")
-    failing.write.parquet(f"{folder}/quarantine")
+    passing, failing = quality.split_quarantine(_topic(spark, tables_dir))
+    # Copies go last, so that only parsed rows and the few failures are shuffled.
+    parse_log(passing, keep=MESSAGE).dropDuplicates(MESSAGE).write.parquet(f"{folder}/exam_log")
+    failing.dropDuplicates(MESSAGE).write.parquet(f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/quarantine")
 
 

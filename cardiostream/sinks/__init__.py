@@ -1,7 +1,8 @@
 """Writers for micro-batches and batch frames."""
 
-from .writers import (UpsertTable, append_landed_topic, append_parquet, jdbc_append,
-                      read_replay_safe, record_progress, recording_progress, replay_safe_parquet, write_topic)
+from .message_log import MessageLog
+from .writers import (UpsertTable, append_landed_topic, append_parquet, jdbc_append, record_progress,
+                      recording_progress, write_topic)
 
-__all__ = ["UpsertTable", "append_landed_topic", "append_parquet", "jdbc_append",
-           "read_replay_safe", "record_progress", "recording_progress", "replay_safe_parquet", "write_topic"]
+__all__ = ["MessageLog", "UpsertTable", "append_landed_topic", "append_parquet", "jdbc_append", "record_progress",
+           "recording_progress", "write_topic"]

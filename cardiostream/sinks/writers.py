@@ -4,8 +4,7 @@ A sink for ``foreachBatch`` is a callable ``(batch_df, batch_id) -> None``.
 
 * :func:`append_parquet` / :func:`jdbc_append` append every batch
   (at-least-once: a replayed batch is written again).
-* :func:`replay_safe_parquet` writes each batch under its (query, batch id),
-  replacing an earlier attempt of the same batch, so replays change nothing.
+* :class:`~cardiostream.sinks.message_log.MessageLog` appends every message once.
 * :class:`UpsertTable` replaces rows by key; readers see the newest complete table.
 """
 
@@ -14,12 +13,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from ..operators.latest import merge_latest
-from ..sources.tables import jdbc_options
+from ..operators.latest import changed_rows, merge_latest
+from ..sources.tables import jdbc_options, read_footers
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -45,43 +44,6 @@ def jdbc_append(url: str, table: str, user: str | None = None, password: str | N
     return sink
 
 
-def replay_safe_parquet(path: str, query_name: str, dedupe_keys: Sequence[str] = ()) -> BatchSink:
-    """Write each batch to ``path/query=<name>/batch_id=<id>``, replacing a previous attempt.
-
-    Rows equal in ``dedupe_keys`` are written once, whichever batch brought them
-    first.  The last key is the position in the topic partition: earlier batches
-    are searched only within the range of positions that this batch spans.
-    Read the table back with :func:`read_replay_safe`.
-    """
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if not dedupe_keys:
-            batch.write.mode("overwrite").parquet(f"{path}/query={query_name}/batch_id={batch_id}")
-            return
-        keys, position = list(dedupe_keys), dedupe_keys[-1]
-        batch.persist()
-        try:
-            rows = batch.dropDuplicates(keys)
-            known = read_replay_safe(batch.sparkSession, path, with_batch=True)
-            if known is not None:
-                low, high = batch.agg(F.min(position), F.max(position)).first()
-                other = (F.col("query") != query_name) | (F.col("batch_id") != batch_id)
-                known = known.where(other & F.col(position).between(low, high)).select(*keys)
-                rows = rows.join(known, keys, "left_anti").select(*batch.columns)
-            rows.write.mode("overwrite").parquet(f"{path}/query={query_name}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-    return sink
-
-
-def read_replay_safe(spark: SparkSession, path: str, with_batch: bool = False) -> DataFrame | None:
-    """Rows written by :func:`replay_safe_parquet`, optionally with ``query`` and ``batch_id``; None before any."""
-    try:
-        df = spark.read.option("basePath", path).parquet(path)
-    except AnalysisException:
-        return None
-    return df if with_batch else df.drop("query", "batch_id")
-
-
 def record_progress(batch: DataFrame, batch_id: int, progress_path: str, query_name: str) -> None:
     """Append the read progress of a written batch: one row per topic partition.
 
@@ -113,22 +75,34 @@ def recording_progress(sink: BatchSink, progress_path: str, query_name: str) ->
 
 
 class UpsertTable:
-    """A Parquet table replaced by key; every write is a new folder that holds the whole table.
-
-    A folder is never written twice.  It becomes the table only when a row for it
-    is appended to the ``_versions`` log, so a write that fails leaves the table
-    that was there.  The log also names the stream and the batch behind a write: a
-    batch that is sent again after it was logged changes nothing, and a stream with
-    a new checkpoint, whose batch numbers start anew, is another stream.  Keys match
-    null-safely.
+    """A Parquet table replaced by key, which rewrites only the parts that an upsert touches.
+
+    `part` deals the rows into parts by a whole number that follows from their keys, such
+    as the start of their window; without it the table is one part.  Every write makes a
+    new folder, with a folder inside for each part it replaces, and counts once its entry
+    is in the ``_versions`` log, so a write that fails leaves the table that was there.
+    The log also names the stream and the batch behind a write: a batch that is sent again
+    after it was logged changes nothing, and a stream with a new checkpoint, whose batch
+    numbers start anew, is another stream.  Keys match null-safely.  With `order`, a stored
+    row gives way only to one that is larger in these columns.
+
+    Files that this object wrote are removed `keep_versions` writes after others took
+    their place; readers have until then to finish.
     """
 
-    LOG = "version long, folder string, stream string, batch_id long, committed_at timestamp"
+    LOG = ("version long, part long, folder string, whole boolean, stream string, batch_id long, "
+           "committed_at timestamp")
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], part: Column | None = None,
+                 order: Sequence[str] = (), keep_versions: int = 2):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.part = F.lit(0) if part is None else part
+        self.order = list(order)
+        self.keep_versions = keep_versions
+        self._own: set[str] = set()
+        self._replaced: list[list[str]] = []
 
     def _log(self) -> DataFrame:
         try:
@@ -136,35 +110,74 @@ class UpsertTable:
         except AnalysisException:
             return self.spark.createDataFrame([], self.LOG)
 
+    def parts(self) -> dict[int, str]:
+        """Folder of every part; the parts are few enough for the driver."""
+        log = self._log()
+        since = log.agg(F.coalesce(F.max(F.when(F.col("whole"), F.col("version"))), F.lit(0))).scalar()
+        newest = log.where(F.col("version") >= since).groupBy("part").agg(F.max_by("folder", "version"))
+        return {part: f"{self.path}/{folder}/part={part}" for part, folder in newest.collect()}
+
     def read(self) -> DataFrame | None:
         """Rows of the table, or None before the first write."""
-        newest = self._log().agg(F.max_by("folder", "version")).first()[0]
-        return self.spark.read.parquet(f"{self.path}/{newest}") if newest else None
-
-    def overwrite(self, rows: DataFrame, stream: str | None = None, batch_id: int | None = None) -> None:
-        """Replace the whole table by ``rows``."""
-        folder = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        folders = self.parts().values()
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def _parts_of(self, rows: DataFrame) -> list[int]:
+        return [row[0] for row in rows.select(self.part.cast("long")).distinct().collect()]
+
+    def _write(self, rows: DataFrame, whole: bool, stream: str | None, batch_id: int | None, touched: list[int],
+               before: dict[int, str]) -> None:
+        folder, dealt = f"data-{uuid.uuid4().hex}", rows.withColumn("part", self.part.cast("long"))
+        if touched:
+            dealt.hint("rebalance", F.col("part")).write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        elif whole:  # an empty table has columns too
+            rows.write.parquet(f"{self.path}/{folder}/part=0")
+            touched = [0]
+        else:
+            return
         last = self._log().agg(F.max("version")).first()[0] or 0
         entry = self.spark.range(1).select(
-            F.lit(last + 1).cast("long").alias("version"), F.lit(folder).alias("folder"),
+            F.lit(last + 1).cast("long").alias("version"), F.explode(F.lit(touched).cast("array<long>")).alias("part"),
+            F.lit(folder).alias("folder"), F.lit(whole).alias("whole"),
             F.lit(stream).cast("string").alias("stream"), F.lit(batch_id).cast("long").alias("batch_id"),
             F.current_timestamp().alias("committed_at"))
         entry.write.mode("append").parquet(f"{self.path}/_versions")
+        self._own.update(f"{self.path}/{folder}/part={part}" for part in touched)
+        self._replaced.append([old for part, old in before.items() if (whole or part in touched) and old in self._own])
+        if len(self._replaced) > self.keep_versions:
+            remove_folders(self.spark, self._replaced.pop(0))
+
+    def overwrite(self, rows: DataFrame, stream: str | None = None, batch_id: int | None = None) -> None:
+        """Replace the whole table by ``rows``."""
+        rows.persist()  # read for its parts and for its rows
+        try:
+            self._write(rows, True, stream, batch_id, self._parts_of(rows), self.parts())
+        finally:
+            rows.unpersist()
 
     def upsert(self, updates: DataFrame, base: DataFrame | None = None, stream: str | None = None,
                batch_id: int | None = None) -> None:
-        """Replace rows whose key is in ``updates`` and add the rest.
+        """Replace rows whose key is in ``updates`` and add the rest; without updates nothing is written.
 
         ``base`` is the table to merge into, by default the one here.
         """
-        base = self.read() if base is None else base
-        if base is None:
-            self.overwrite(updates, stream, batch_id)
-            return
-        updates.persist()  # read for its keys and for its rows
+        updates.persist()
         try:
-            self.overwrite(merge_latest(base, updates.select(*base.columns), self.keys), stream, batch_id)
+            if base is not None:
+                self.overwrite(merge_latest(base, updates.select(*base.columns), self.keys), stream, batch_id)
+                return
+            touched, parts = self._parts_of(updates), self.parts()
+            folders = [parts[part] for part in touched if part in parts]
+            if folders:
+                stored = self.spark.read.parquet(*folders)
+                if self.order:
+                    changed = changed_rows(updates, stored, self.keys, self.order)
+                    changed.persist()
+                    updates.unpersist()
+                    updates, touched = changed, self._parts_of(changed)
+                rows = merge_latest(stored.where(self.part.cast("long").isin(touched)), updates.select(*stored.columns), self.keys)
+            if touched:
+                self._write(rows if folders else updates, False, stream, batch_id, touched, parts)
         finally:
             updates.unpersist()
 
@@ -172,12 +185,27 @@ class UpsertTable:
         """``foreachBatch`` sink that writes each batch of a stream once."""
         def sink(batch: DataFrame, batch_id: int) -> None:
             stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
-            if not self._log().where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).isEmpty():
-                return
-            write = self.overwrite if mode == "overwrite" else self.upsert
-            write(batch, stream=stream, batch_id=batch_id)
+            if not self.has_batch(stream, batch_id):
+                write = self.overwrite if mode == "overwrite" else self.upsert
+                write(batch, stream=stream, batch_id=batch_id)
         return sink
 
+    def has_batch(self, stream: str, batch_id: int) -> bool:
+        """Whether this batch of a stream has been written."""
+        return not self._log().where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).isEmpty()
+
+
+def latest_windows(spark: SparkSession, path: str, order: Sequence[str] = ()) -> UpsertTable:
+    """The latest table at `path`, one row per (window_start, id), with each window as a part of its own."""
+    return UpsertTable(spark, path, ["window_start", "id"], part=F.unix_seconds("window_start"), order=order)
+
+
+def remove_folders(spark: SparkSession, folders: Sequence[str]) -> None:
+    """Remove folders that the caller wrote itself, on whatever storage they lie."""
+    for folder in folders:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
 
 def topic_messages(lines: DataFrame, value: str = "value") -> DataFrame:
     """Lines as keyless messages: ``key`` NULL, ``value`` the line's UTF-8 bytes, unchanged."""
@@ -190,17 +218,23 @@ def write_topic(lines: DataFrame, servers: str, topic: str, value: str = "value"
      .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
 
 
+def landed_topic_end(spark: SparkSession, path: str) -> int:
+    """The next offset of a landed topic in partition 0, from the statistics in its files; 0 before any message."""
+    try:
+        rows = read_footers(spark, path)
+    except AnalysisException:
+        return 0
+    last = rows.agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def append_landed_topic(lines: DataFrame, path: str, topic: str, value: str = "value") -> None:
     """Land lines as keyless UTF-8 messages in the envelope layout, in partition 0.
 
     Offsets go on from the largest one landed so far; like a broker's, they
     ascend and may have gaps.
     """
-    try:
-        last = lines.sparkSession.read.parquet(path).agg(F.max("offset")).first()[0]
-    except AnalysisException:
-        last = None
-    first = 0 if last is None else last + 1
+    first = landed_topic_end(lines.sparkSession, path)
     (topic_messages(lines, value)
      .select("key", "value", F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
              (F.monotonically_increasing_id() + F.lit(first)).alias("offset"),

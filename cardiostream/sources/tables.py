@@ -16,6 +16,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_footers(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table whose smallest and largest numbers and row counts come from the file footers.
+
+    Ask for them with an aggregation of whole columns, without a filter: Spark then reads
+    no data.  The frame belongs to a session of its own, in which this is switched on.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "UTC")
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return session.read.parquet(path)
+
+
 def jdbc_options(url: str, table: str, user: str | None = None, password: str | None = None,
                  driver: str | None = None, **extra) -> dict[str, str]:
     """Connection options shared by the JDBC reader and writer."""

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["exam_topic", "exam_file_lines", "exam_log", "latest_exams", "reader_progress",
+TABLES = ["exam_topic", "exam_deliveries", "exam_file_lines", "exam_log", "latest_exams", "reader_progress",
           "publish_cursor", "events"]
 
 

@@ -12,8 +12,8 @@ from cardiostream.plans import models, progress, record_file, streams, topic
 from cardiostream.plans.record_file_sql import PUBLISHED_RECORDS
 from cardiostream.session import empty_frame
 from cardiostream.schema import ENVELOPE_SCHEMA
-from cardiostream.sinks.writers import (UpsertTable, append_landed_topic, append_parquet, read_replay_safe,
-                                        replay_safe_parquet)
+from cardiostream.sinks.message_log import MessageLog
+from cardiostream.sinks.writers import UpsertTable, append_landed_topic, append_parquet
 from cardiostream.sources.tables import read_lines
 from cardiostream.sources.topic import landed_topic_stream
 from cardiostream.streaming import jobs
@@ -48,10 +48,10 @@ def test_message_delivered_in_two_batches_lands_once(spark, scratch_dir, sf0001)
     messages = spark.read.parquet(f"{sf0001}/exam_topic.parquet").limit(600)
     for _ in range(2):
         messages.coalesce(1).write.mode("append").parquet(source)
-    sink = replay_safe_parquet(f"{scratch_dir}/log", "exam_ingest", dedupe_keys=MESSAGE)
+    log = MessageLog(spark, f"{scratch_dir}/log")
     stream = landed_topic_stream(spark, source, max_files_per_trigger=1)
-    jobs.ingest_with_ids(stream, sink, f"{scratch_dir}/cp")
-    landed = read_replay_safe(spark, f"{scratch_dir}/log")
+    jobs.ingest_with_ids(stream, log.batch_sink(), f"{scratch_dir}/cp")
+    landed = log.read()
     assert landed.count() == messages.select(MESSAGE).distinct().count()
 
 
@@ -82,9 +82,9 @@ def test_published_lines_pass_through_ingest(spark, scratch_dir):
     send = lambda df: append_landed_topic(df, f"{scratch_dir}/topic", "exams")
     for _ in range(2):
         publisher.publish_next(spark, lines, f"{scratch_dir}/cursor", send)
-    sink = replay_safe_parquet(f"{scratch_dir}/log", "exam_ingest", dedupe_keys=MESSAGE)
-    jobs.ingest_with_ids(landed_topic_stream(spark, f"{scratch_dir}/topic"), sink, f"{scratch_dir}/cp")
-    assert read_replay_safe(spark, f"{scratch_dir}/log").count() == 100
+    log = MessageLog(spark, f"{scratch_dir}/log")
+    jobs.ingest_with_ids(landed_topic_stream(spark, f"{scratch_dir}/topic"), log.batch_sink(), f"{scratch_dir}/cp")
+    assert log.read().count() == 100
 
 
 @pytest.mark.parametrize("tables", ["sf0001", "odd"])
@@ -97,7 +97,7 @@ def test_record_file_reaches_the_exam_log(spark, request, tables):
 
 def test_record_file_sent_again_adds_only_new_lines(spark, scratch_dir):
     # made-up record file
-    for count in (0, 100, 100, 150):
+    for count in (0, 10, 20, 20, 37, 150):
         with open(f"{scratch_dir}/lines.txt", "w") as file:
             file.write("id,age\n\n12a,1\n")
             file.writelines(f"{n},20000,1,170,70.0,120,80,1,1,0,0,1,0,2020-01-01\n" for n in range(count))

@@ -29,7 +29,7 @@ def test_pruned_scans(spark, sf001):
     plan = plan_of(exam_log.dashboard_gender_counts(spark, sf001))
     assert "struct<gender:int>" in plan
     plan = plan_of(latest_table.latest_table_high_water_mark(spark, sf001))
-    assert "struct<id:int>" in plan
+    assert "PushedAggregation: [MAX(id)]" in plan
 
 
 def test_newest_per_key_aggregates_before_the_shuffle(spark, sf001):

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from cardiostream.operators.latest import latest_per_key, with_lateness
 from cardiostream.operators.records import parse_keyed
 from cardiostream.schema import ENVELOPE_SCHEMA, KEYED_COLUMNS
-from cardiostream.sinks.writers import (UpsertTable, append_parquet, read_replay_safe,
-                                        replay_safe_parquet)
+from cardiostream.sinks.message_log import MessageLog
+from cardiostream.sinks.writers import UpsertTable, append_parquet
 from cardiostream.sources.topic import landed_topic_stream
 from cardiostream.streaming import jobs
 from cardiostream.streaming.runner import drain
@@ -99,13 +99,13 @@ def test_file_sink_rerun_adds_no_rows(spark, scratch_dir, sf0001):
     assert "etl_date" in out.columns
 
 
-def test_replayed_batch_leaves_replay_safe_sink_unchanged(spark, scratch_dir, sf0001):
+def test_messages_appended_again_change_nothing(spark, scratch_dir, sf0001):
     batch = spark.read.parquet(f"{sf0001}/exam_topic.parquet").select("topic", "partition", "offset")
-    sink = replay_safe_parquet(f"{scratch_dir}/t", "q", dedupe_keys=["topic", "partition", "offset"])
-    sink(batch, 0)
-    before = sorted(map(tuple, read_replay_safe(spark, f"{scratch_dir}/t").collect()))
-    sink(batch, 0)
-    after = sorted(map(tuple, read_replay_safe(spark, f"{scratch_dir}/t").collect()))
+    log = MessageLog(spark, f"{scratch_dir}/t")
+    log.append(batch)
+    before = sorted(map(tuple, log.read().collect()))
+    log.append(batch)
+    after = sorted(map(tuple, log.read().collect()))
     assert before == after
     assert len(after) == batch.dropDuplicates().count()
 
@@ -155,10 +155,11 @@ def test_replayed_micro_batch_changes_nothing(spark, scratch_dir, sf0001):
 
     src = f"{scratch_dir}/topic"
     spark.read.parquet(f"{sf0001}/exam_topic.parquet").write.parquet(src)
-    sink = replay_safe_parquet(f"{scratch_dir}/log", "exam_ingest", dedupe_keys=["topic", "partition", "offset"])
+    log = MessageLog(spark, f"{scratch_dir}/log")
+    sink = log.batch_sink()
     checkpoint = f"{scratch_dir}/cp"
     jobs.ingest_with_ids(landed_topic_stream(spark, src), sink, checkpoint)
-    before = sorted(map(tuple, read_replay_safe(spark, f"{scratch_dir}/log", with_batch=True).collect()), key=str)
+    before = sorted(map(tuple, log.read().collect()), key=str), sorted(map(tuple, log.index().collect()), key=str)
     # Forget that the last batch was committed (this test wrote that marker),
     # so the restarted query runs the same batch again.
     commits = sorted(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
@@ -166,10 +167,10 @@ def test_replayed_micro_batch_changes_nothing(spark, scratch_dir, sf0001):
     if os.path.exists(f"{checkpoint}/commits/.{commits[-1]}.crc"):
         os.remove(f"{checkpoint}/commits/.{commits[-1]}.crc")
     query = jobs.ingest_with_ids(landed_topic_stream(spark, src), sink, checkpoint)
-    assert sum(p["numInputRows"] for p in query.recentProgress) > 0
-    after = sorted(map(tuple, read_replay_safe(spark, f"{scratch_dir}/log", with_batch=True).collect()), key=str)
+    assert commits[-1] in [p["batchId"] for p in query.recentProgress]
+    after = sorted(map(tuple, log.read().collect()), key=str), sorted(map(tuple, log.index().collect()), key=str)
     assert after == before
-    assert len(after) == spark.read.parquet(src).dropDuplicates(["topic", "partition", "offset"]).count()
+    assert len(after[0]) == spark.read.parquet(src).dropDuplicates(["topic", "partition", "offset"]).count()
 
 
 def test_recording_progress_after_each_write(spark, scratch_dir, sf0001):
