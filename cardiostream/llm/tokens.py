@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from string import punctuation
 from unicodedata import is_normalized
@@ -42,6 +43,19 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Memo(dict):
+    """Ids of pieces as bytes; a piece that is missing is encoded and, unless it is long, remembered."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.encode(piece)
+        if len(piece) <= MEMO_CHARS:
+            self[piece] = ids
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts with a tokenizer file and remembers the pieces it has seen."""
 
@@ -51,9 +65,10 @@ class PieceEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.memo: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.memo = _Memo(self._encode)
         #: Whether case and white space mean nothing to this tokenizer, so that words can be looked up bare.
-        self.folds = self._batch([" A\n"])[0].ids == self._batch(["a"])[0].ids
+        self.folds = self._whole(" A\n") == self._whole("a")
 
     def _pieces(self, text: str) -> list[str]:
         if self.folds and not _UNUSUAL.search(text):
@@ -63,58 +78,34 @@ class PieceEncoder:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; null counts as empty."""
         if len(self.memo) > MEMO_PIECES:
-            self.memo = {}
-        split = [self._pieces(text or "") for text in texts]
-        coded = [list(map(self.memo.get, pieces)) for pieces in split]
-        gaps = [[n for n, ids in enumerate(parts) if ids is None] for parts in coded]
-        new = list({pieces[n] for pieces, missing in zip(split, gaps, strict=True) for n in missing})
-        self._learn(new)
-        found = []
-        for pieces, parts, missing in zip(split, coded, gaps, strict=True):
-            for n in missing:
-                parts[n] = self.memo[pieces[n]]
-            found.append(np.frombuffer(b"".join(parts), "<u4"))
-        for piece in new:
-            if len(piece) > MEMO_CHARS:
-                del self.memo[piece]
-        return found
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Put the ids of new pieces into the memo.
+            self.memo.clear()
+        ids = self.memo.__getitem__
+        return [np.frombuffer(b"".join(map(ids, self._pieces(text or ""))), "<u4") for text in texts]
+
+    def _encode(self, piece: str) -> bytes:
+        """Ids of a piece that is not in the memo.
 
         Most are a word of letters, perhaps after a line break or before punctuation,
         which are tokens apart.  The model takes such words as they are; the rest needs
         the whole tokenizer.
         """
-        joined, words, other = [], set(), {"\n"}
-        for piece in pieces:
-            word = piece.rstrip(punctuation)
-            lead, end = "\n" if word[:1] == "\n" else "", piece[len(word) :]
-            word = word[len(lead) :]
-            bare = word if self.folds or word[:1] != " " else word[1:]
-            if bare.isalpha() and not (self.folds and word != word.lower()) and is_normalized("NFC", word):
-                words.add(word)
-                if word != piece:
-                    joined.append((piece, lead, word, end))
-                    other.add(end)
-            else:
-                other.add(piece)
-        other.discard("")
-        memo, tokenize = self.memo, self.tokenizer.model.tokenize
-        for word in words - memo.keys():
-            if word.isascii():
-                letters = word.replace(" ", _BYTE_LETTERS[32])
-            else:
-                letters = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
-            memo[word] = array("I", [token.id for token in tokenize(letters)]).tobytes()
-        rest = list(other)
-        for piece, coded in zip(rest, self._batch(rest), strict=True):
-            memo[piece] = array("I", coded.ids).tobytes()
-        for piece, lead, word, end in joined:
-            memo[piece] = (memo[lead] if lead else b"") + memo[word] + (memo[end] if end else b"")
-
-    def _batch(self, texts: list[str]) -> list:
-        return self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        word = piece.rstrip(punctuation)
+        lead = "\n" if word[:1] == "\n" else ""
+        bare = word[1:] if lead or (word[:1] == " " and not self.folds) else word
+        if not bare.isalpha() or (self.folds and bare != bare.lower()) or not (bare.isascii() or is_normalized("NFC", bare)):
+            return self._whole(piece)
+        if lead or word != piece:
+            memo = self.memo
+            end = piece[len(word) :]
+            return (memo[lead] if lead else b"") + memo[word[len(lead) :]] + (memo[end] if end else b"")
+        if word.isascii():
+            letters = word.replace(" ", _BYTE_LETTERS[32])
+        else:
+            letters = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 @lru_cache(maxsize=2)
