@@ -17,7 +17,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -100,6 +100,39 @@ def score_risk(model: PipelineModel | None, rows: DataFrame, keep: Sequence[str]
     return scored.select(*keep, vector_to_array("probability")[1].alias("risk"))
 
 
+def backtest(exams: DataFrame, path: str) -> DataFrame:
+    """``year, etl_time, cardio, risk`` of every usable exam but those of the earliest year, written to ``path``.
+
+    One model is fitted for each year, on all exams of earlier years.
+    """
+    rows = usable(exams.where(F.col("time").isNotNull() & F.col("cardio").isin(0, 1)))
+    rows = rows.select(F.year("time").alias("year"), "etl_time", "cardio", *RISK_FEATURES).persist()
+    try:
+        years = sorted(row[0] for row in rows.select("year").distinct().collect())
+        none = score_risk(None, rows, ["year", "etl_time", "cardio"])
+        none.write.parquet(path)  # there without any year to score
+        for year in years[1:]:
+            model = fit_risk_model(rows.where(F.col("year") < year))
+            score_risk(model, rows.where(F.col("year") == year), none.columns[:-1]).write.mode("append").parquet(path)
+    finally:
+        rows.unpersist()
+    return exams.sparkSession.read.schema(none.schema).parquet(path)
+
+
+def roc_areas(scores: DataFrame, group: str, steps: int = 10_000) -> DataFrame:
+    """Area under the ROC curve of ``risk`` for ``cardio`` per ``group``: the chance that a case has the higher risk.
+
+    Risks are compared in ``steps`` equal steps, so that a group is summed up in as many rows.
+    """
+    binned = scores.groupBy(group, F.floor(F.col("risk") * steps).alias("_step")).agg(
+        F.count_if(F.col("cardio") == 1).alias("cases"), F.count_if(F.col("cardio") == 0).alias("others"))
+    below = F.coalesce(F.sum("others").over(
+        Window.partitionBy(group).orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    won = binned.withColumn("_won", F.col("cases") * (below + F.col("others") / 2))
+    return won.groupBy(group).agg(F.sum("cases").alias("cases"), F.sum("others").alias("others"),
+                                  F.try_divide(F.sum("_won"), F.sum("cases") * F.sum("others")).alias("roc_area"))
+
+
 #: Features of the risk segments: age, BMI and blood pressure.
 SEGMENT_FEATURES = ["age", "bmi", "ap_hi", "ap_lo"]
 

@@ -84,3 +84,14 @@ def latest_window_risk(spark: SparkSession, tables_dir: str, model_path: str | N
 def risk_factor_odds_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How strongly each risk factor goes with heart disease when all the others are held equal."""
     return models.odds_ratios(load(spark, tables_dir, "exam_log"))
+
+
+def risk_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk of disease for each exam after the first year, by a model learned from the exams of earlier years only.
+
+    The area under the ROC curve of every scored year is written beside the scores.
+    """
+    folder = job_folder(spark, "risk_model_backtest")
+    scores = models.backtest(load(spark, tables_dir, "exam_log"), f"{folder}/scores")
+    models.roc_areas(scores, "year").write.parquet(f"{folder}/roc_areas")
+    return scores.select("year", "etl_time", "cardio", "risk")

@@ -11,9 +11,12 @@ from ..operators.latest import (latest_overall, latest_table_rows, window_counts
                                 window_start_of)
 from ..operators.ordering import with_position
 from ..operators.records import decode_envelope as decode, parse_keyed, parse_log
+from ..operators.repair import repair_quarantined
 from ..operators.reports import count_by, top_k, yearly_incidence, yearly_prevalence
+from ..operators.survival import disease_free, follow_up
 from ..schema import KEYED_COLUMNS
 from ..session import job_folder
+from ..sinks.message_log import MessageLog
 from ..sinks.writers import UpsertTable
 from .common import load_spread
 
@@ -101,6 +104,26 @@ def quarantine_malformed_messages(spark: SparkSession, tables_dir: str) -> DataF
     return spark.read.parquet(f"{folder}/quarantine")
 
 
+def repair_quarantined_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined messages that only were oddly written, repaired and appended to the exam log.
+
+    The log is read back here; the messages beyond repair stay in the quarantine table
+    beside it.  The log takes every message once, so a second repair adds nothing.
+    """
+    folder = job_folder(spark, "repair_quarantined_messages")
+    _, failing = quality.split_quarantine(_topic(spark, tables_dir))
+    repaired, left = repair_quarantined(failing.dropDuplicates(MESSAGE))
+    log = MessageLog(spark, f"{folder}/exam_log")
+    log.append(repaired)
+    left.write.parquet(f"{folder}/quarantine")
+    return log.read()
+
+
+def disease_free_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long women and men stay free of heart disease after a first exam without it."""
+    return disease_free(follow_up(parse_log(_topic(spark, tables_dir), with_id=True)))
+
+
 def field_count_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per number of comma-separated fields."""
     return quality.field_count_profile(_topic(spark, tables_dir))

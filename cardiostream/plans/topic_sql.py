@@ -110,3 +110,17 @@ before AS (SELECT year, ill, max(ill) OVER (PARTITION BY id ORDER BY year
                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ill_before FROM y)
 SELECT year, count(*) AS at_risk, CAST(sum(ill) AS BIGINT) AS new_cases, avg(ill) AS incidence
 FROM before WHERE ill_before = 0 GROUP BY year"""
+
+DISEASE_FREE_SURVIVAL_SQL = f"""
+WITH log AS (SELECT {int_of(field(0))} AS id, {int_of(field(2))} AS gender, {int_of(field(12))} AS cardio, {date_of(field(13))} AS time
+             FROM ({SPLIT_TOPIC})),
+exams AS (SELECT * FROM log WHERE id IS NOT NULL AND time IS NOT NULL AND cardio IN (0, 1)),
+subjects AS (SELECT id, min(time) AS start, max(time) AS last, min(time) FILTER (WHERE cardio = 1) AS found FROM exams GROUP BY id),
+followed AS (SELECT CASE WHEN EXISTS (SELECT 1 FROM exams e WHERE e.id = s.id AND e.time = s.start AND e.gender = 1)
+                         THEN 'women' ELSE 'men' END AS gender,
+                    CAST(coalesce(found, last) - start AS INTEGER) AS days, found IS NOT NULL AS new_case
+             FROM subjects s WHERE found IS NULL OR found > start),
+lengths AS (SELECT gender, days, count(*) AS new_cases FROM followed WHERE new_case GROUP BY ALL),
+risk AS (SELECT l.*, (SELECT count(*) FROM followed f WHERE f.gender = l.gender AND f.days >= l.days) AS at_risk FROM lengths l)
+SELECT gender, days, at_risk, new_cases, product(1 - new_cases / at_risk) OVER (PARTITION BY gender ORDER BY days) AS disease_free
+FROM risk"""
