@@ -35,13 +35,15 @@ def run_deliveries(deliveries: DataFrame, sink: Callable[[DataFrame, int], None]
 
     Returns True when all are processed.  After `limit` seconds no further micro-batch
     begins and the result is False; the next run from the same checkpoint goes on there.
+    A run always takes at least one, so that runs get ahead however slowly they start.
     """
-    end, stopped = time.monotonic() + limit, []
+    end, begun, stopped = time.monotonic() + limit, [], []
 
     def in_time(batch: DataFrame, batch_id: int) -> None:
-        if time.monotonic() > end:
+        if begun and time.monotonic() > end:
             stopped.append(batch_id)
             raise TimeoutError("the run's time is over; the next run takes this batch")
+        begun.append(batch_id)
         sink(delivered(deliveries, batch), batch_id)
 
     numbers = delivery_stream(deliveries.sparkSession, delivery_numbers(deliveries), per_batch)
