@@ -1,99 +1,161 @@
-"""Mixing sources to target weights, each close to its share at any time.
-
-Each source is cut into blocks of documents.  The sources are the leaves of a binary
-tree in which the two lightest parts are joined again and again.  The slots of a part
-are dealt to its two halves as evenly as whole numbers allow: after n slots a half
-has had its exact share of n, rounded.  A source's distance from its target is the
-sum of these roundings along its path, each scaled down by the halves below it.  It
-stays below two blocks, usually below one, however long the input is.
-
-The slot of a block follows from its number by one division for each step to the
-root, so every document is placed on its own.  When a source runs out, the others
-share its time by their weights, from the next slot on.  No document is dropped or
-repeated.
+"""Mixing sources to target weights by Pfair scheduling: never a whole block away from the target.
+
+Each source is cut into blocks of documents, and each block gets one slot.  At any time
+every source has a due share of the slots so far, in proportion to its weight; when a
+source runs out, the others take over its time.  A block is released in the slot in
+which the share of its source begins to cover it, and is due when the share covers it
+whole.  Of the released blocks, the one with the earliest deadline goes first.  This
+meets all deadlines, so a source is always less than one block from its share.
+
+The slots are cut into frames that are scheduled at the same time.  A frame has to know
+which released blocks still wait at its start.  At first it takes those with the latest
+deadlines; frames whose guess differs from what the frame before left are scheduled
+again, until all fit together.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
+from itertools import accumulate
+from math import fsum
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tables import broadcast_if_small
+from .tables import broadcast_if_small, let, stored
 
 #: Documents in a block, and rows numbered together.
 BLOCK_DOCS = 4
 ROWS = 1_000
 #: Default weights: a source's share of the documents to this power.
 EVENNESS = 0.7
-#: Weights are whole numbers that add up to about this; times a number of blocks, it fits 64 bits.
-SCALE = 1 << 30
+#: Slots in a frame: at least so many, and so many for each source.
+FRAME, FRAME_PER_SOURCE = 512, 8
+#: Shares this close to a whole number are taken as whole.
+CLOSE = 1e-5
 
-SPANS = "_src string, _from long, _to long, _first long, _path array<struct<whole:long,part:long,carry:long>>"
+SOURCES = "array<struct<first:long,blocks:long,weight:double>>"
+PIECES = "array<struct<begin:double,end:double,before:double,rate:double>>"
+FOUND = "array<struct<number:long,slot:long>>"
 
 
-def _paths(weights: Mapping[str, float]) -> dict[str, list[tuple[int, int, int]]]:
-    """For each source the steps from its leaf to the root: (whole, part, carry).
+def _pieces(blocks: list[int], weights: list[float]) -> list[tuple[float, float, float, float]]:
+    """How slots pass while each source takes weight * v blocks: before + rate * v for v from begin to end."""
+    order = sorted(range(len(blocks)), key=lambda n: blocks[n] / weights[n])
+    rates = [0.0]
+    for n in reversed(order):
+        rates.append(rates[-1] + weights[n])
+    pieces, begin, before = [], 0.0, 0
+    for n, rate in zip(order, reversed(rates), strict=False):
+        pieces.append((begin, blocks[n] / weights[n], float(before), rate))
+        begin, before = blocks[n] / weights[n], before + blocks[n]
+    return pieces
 
-    Of the first n slots of the whole, the part has (n * part + carry) // whole.
-    """
-    total = sum(weights.values())
-    paths: dict[str, list[tuple[int, int, int]]] = {name: [] for name in weights}
-    parts = [(max(1, round(SCALE * weight / total)), n, [name]) for n, (name, weight) in enumerate(sorted(weights.items()))]
-    heapq.heapify(parts)
-    for n in range(len(parts), 2 * len(parts) - 1):
-        (light, _, few), (heavy, _, more) = heapq.heappop(parts), heapq.heappop(parts)
-        whole = light + heavy
-        for part, carry, names in ((light, whole // 2, few), (heavy, whole - 1 - whole // 2, more)):
-            for name in names:
-                paths[name].append((whole, part, carry))
-        heapq.heappush(parts, (whole, n, few + more))
-    return paths
-
-
-def _spans(blocks: dict[str, int], weights: Mapping[str, float]) -> Iterator[tuple]:
-    """Rows of SPANS: a new span begins whenever a source has run out."""
-    done, start = dict.fromkeys(blocks, 0), 0
-    while left := {name: count - done[name] for name, count in blocks.items() if count > done[name]}:
-        paths = _paths({name: weights[name] for name in left})
-        ends = []
-        for name, count in left.items():
-            slot = count - 1
-            for whole, part, carry in paths[name]:
-                slot = (slot * whole + whole - 1 - carry) // part
-            ends.append(slot + 1)
-        length = min(ends)
-        for name in left:
-            count = length
-            for whole, part, carry in reversed(paths[name]):
-                count = (count * part + carry) // whole
-            if count:
-                yield name, done[name], done[name] + count, start, paths[name]
-                done[name] += count
-        start += length
-
-
-def schedule(sizes: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
-    """SPANS: how the blocks `_from` up to `_to` of a source find their slots, from slot `_first` on.
-
-    `sizes` has a row (_src, _count) for each source; the table has at most one row
-    for each pair of sources.
+
+def _slots_at(v: Column, pieces: Column) -> Column:
+    return F.array_min(F.transform(pieces, lambda p: p["before"] + p["rate"] * v))
+
+
+def _progress_at(slot: Column, pieces: Column) -> Column:
+    """The v at which `slot` slots have passed."""
+    return F.array_max(F.transform(pieces, lambda p: (slot - p["before"]) / p["rate"]))
+
+
+def _begun(source: Column, v: Column) -> Column:
+    """Blocks that the source's share covers at least in part."""
+    return F.ceil(F.least(source["blocks"].cast("double"), source["weight"] * v) - CLOSE)
+
+
+def _likely_waiting() -> Column:
+    """Numbers of the sources whose newest block waits at the frame's start, if deadlines alone decided."""
+
+    def latest(begun: Column) -> Column:
+        count = F.aggregate(begun, F.lit(0).cast("long"), lambda total, more: total + more) - F.col("first")
+        due = F.transform("sources", lambda s, n: F.struct((begun[n] / s["weight"]).alias("due"), n.alias("n")))
+        under_way = F.filter(due, lambda d: d["due"] > F.col("begin_v") + CLOSE / F.col("sources")[d["n"]]["weight"])
+        return F.array_sort(F.transform(F.slice(F.sort_array(under_way, asc=False), F.lit(1), count.cast("int")), lambda d: d["n"]))
+
+    return let(F.transform("sources", lambda s: _begun(s, F.col("begin_v"))), latest)
+
+
+def _run() -> Column:
+    """(found, left): the slots of the frame's blocks, and the sources whose newest block still waits at its end.
+
+    In order of their deadlines, the blocks take the first free slot since their release.
     """
-    counts = {row["_src"]: row["_count"] for row in sizes.collect()}  # one row per source
-    if weights:
-        shares = {name: float(weights.get(name, min(weights.values()))) for name in counts}
-    else:
-        shares = {name: count**EVENNESS for name, count in counts.items()}
-    blocks = {name: -(-count // BLOCK_DOCS) for name, count in counts.items()}
-    return sizes.sparkSession.createDataFrame(list(_spans(blocks, shares)), SPANS)
+    first = F.col("first")
+    inside = F.filter("pieces", lambda p: (p["end"] >= F.col("begin_v")) & (p["begin"] <= F.col("end_v")))
+
+    def blocks(pieces: Column) -> Column:
+        def of_source(source: Column, n: Column) -> Column:
+            block = lambda k: F.struct(
+                ((k + 1) / source["weight"]).alias("due"),
+                F.greatest(F.lit(0).cast("long"), F.floor(_slots_at(k / source["weight"], pieces) + CLOSE) - first).alias("release"),
+                (source["first"] + k).alias("number"),
+                n.alias("n"),
+            )
+            begin = _begun(source, F.col("begin_v")) - F.array_contains("waiting", n).cast("long")
+            end = _begun(source, F.col("end_v"))
+            return F.transform(F.when(end > begin, F.sequence(begin, end - 1)).otherwise(F.array().cast("array<long>")), block)
+
+        return F.array_sort(F.flatten(F.transform("sources", of_source)))
+
+    def place(state: Column, block: Column) -> Column:
+        def at(spot: Column) -> Column:
+            placed = F.struct(
+                F.overlay(state["slots"], F.lit("#"), spot).alias("slots"),
+                F.concat(state["found"], F.array(F.struct(block["number"], (first + spot - 1).alias("slot")))).alias("found"),
+                state["left"].alias("left"),
+            )
+            waits = F.struct(state["slots"], state["found"], F.concat(state["left"], F.array(block["n"])).alias("left"))
+            return F.when(spot > 0, placed).otherwise(waits)
+
+        return let(F.call_function("locate", F.lit("."), state["slots"], (block["release"] + 1).cast("int")), at)
+
+    start = F.struct(
+        F.repeat(F.lit("."), (F.col("last") - first).cast("int")).alias("slots"),
+        F.array().cast(FOUND).alias("found"), F.array().cast("array<int>").alias("left"),
+    )
+    return F.aggregate(
+        let(inside, blocks), start, place, lambda state: F.struct(state["found"], F.array_sort(state["left"]).alias("left"))
+    )
+
+
+def _with_values(rows: DataFrame, **values: Column) -> DataFrame:
+    """`rows` with columns that are computed once: behind an explode, no later expression repeats them."""
+    return rows.select("*", F.explode(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))).alias("_v")).select(
+        "*", "_v.*"
+    ).drop("_v")
+
+
+def schedule(spark: SparkSession, blocks: list[int], weights: list[float]) -> DataFrame:
+    """The slot of every block: (number, slot), where the blocks of all sources are numbered one after another."""
+    total, size = sum(blocks), max(FRAME, FRAME_PER_SOURCE * len(blocks))
+    scale = fsum(weights)
+    weights = [weight / scale for weight in weights]
+    firsts = [0, *accumulate(blocks)]
+    plan = spark.createDataFrame(
+        [(list(zip(firsts, blocks, weights, strict=False)), _pieces(blocks, weights))], f"sources {SOURCES}, pieces {PIECES}"
+    )
+    frames = spark.range(-(-total // size)).select(
+        "id", (F.col("id") * size).alias("first"), F.least((F.col("id") + 1) * size, F.lit(total)).alias("last")
+    )
 
+    def with_plan(rows: DataFrame) -> DataFrame:
+        progress = lambda slot: _progress_at(F.col(slot), F.col("pieces"))
+        return _with_values(rows.crossJoin(F.broadcast(plan)), begin_v=progress("first"), end_v=progress("last"))  # one row
 
-def _slot(block: Column) -> Column:
-    """The slot of a block in its span's row."""
-    up = lambda n, step: F.call_function("div", n * step["whole"] + step["whole"] - 1 - step["carry"], step["part"])
-    return F.col("_first") + F.aggregate("_path", block - F.col("_from"), up)
+    keep = ["id", "first", "last", "waiting"]
+    guessed = _with_values(with_plan(frames), waiting=_likely_waiting())
+    ran = stored(guessed.select(*keep, _run().alias("ran")), "mixing")
+    while True:
+        before = ran.select((F.col("id") + 1).alias("id"), F.col("ran.left").alias("_left"))
+        joined = ran.join(before, "id", "left").withColumn("_wrong", F.coalesce(F.col("_left") != F.col("waiting"), F.lit(False)))
+        if joined.where("_wrong").isEmpty():
+            return ran.select(F.explode("ran.found").alias("_found")).select("_found.*")
+        spread = joined.repartition(spark.sparkContext.defaultParallelism, "id")  # few bytes, but much to compute
+        mended = with_plan(spread.withColumn("waiting", F.coalesce("_left", "waiting")))
+        ran = stored(mended.select(*keep, F.when(F.col("_wrong"), _run()).otherwise(F.col("ran")).alias("ran")), "mixing")
 
 
 PLACES = ("block", "slot", "position")
@@ -107,24 +169,31 @@ def mix(
     `names` are the new columns; a column of `docs` with such a name is replaced.
 
     Documents of a source are taken in the order of a hash.  `weights` maps sources
-    to target weights; a source not named counts as the lightest.  A null source is
-    a source of its own.  Repeated rows take places of their own.  An empty table
-    gives an empty result.  Sources are meant to be at most some hundreds.
+    to target weights above 0; a source not named counts as the lightest.  A null source
+    is a source of its own.  Repeated rows take places of their own.  An empty table
+    gives an empty result.  The driver holds one row for each source.
     """
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    weights = {f"={name}": value for name, value in weights.items()} if weights else None
     spread = F.xxhash64(F.col("doc_id"), F.lit(seed))
     buckets = max(1, docs.count() // ROWS)
     marked = docs.withColumn("_src", source).withColumn("_hash", spread)
     marked = marked.withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
 
     groups = marked.groupBy("_src", "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    running = Window.partitionBy("_src").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = groups.select(
-        F.col("_src").alias("_s"), F.col("_bucket").alias("_b"), F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_before")
+    counts = {row["_src"]: row["_count"] for row in groups.groupBy("_src").agg(F.sum("_rows").alias("_count")).collect()}
+    if weights:
+        shares = [float(weights.get(name[1:] if name else None, min(weights.values()))) for name in counts]
+    else:
+        shares = [count**EVENNESS for count in counts.values()]
+    blocks = [-(-count // BLOCK_DOCS) for count in counts.values()]
+    slots = stored(schedule(docs.sparkSession, blocks, shares), "mixing")
+
+    firsts = docs.sparkSession.createDataFrame(
+        [(name, sum(blocks[:n])) for n, name in enumerate(counts)], "_src string, _first long"
     )
-    spans = schedule(groups.groupBy("_src").agg(F.sum("_rows").alias("_count")), weights)
-    spans = broadcast_if_small(spans.withColumnRenamed("_src", "_s2"))
+    running = Window.partitionBy("_src").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = groups.withColumn("_before", F.coalesce(F.sum("_rows").over(running), F.lit(0))).join(firsts, "_src")
+    before = before.select(F.col("_src").alias("_s"), F.col("_bucket").alias("_b"), "_before", "_first")
 
     own = Window.partitionBy("_bucket", "_src").orderBy("_hash", "doc_id")
     numbered = (
@@ -134,14 +203,13 @@ def mix(
         .withColumn("_place", F.col("_before") + F.col("_own"))
         .withColumn("_block", F.floor(F.col("_place") / BLOCK_DOCS))
     )
-    found = numbered.join(
-        spans, (F.col("_src") == F.col("_s2")) & (F.col("_block") >= F.col("_from")) & (F.col("_block") < F.col("_to"))
-    ).withColumn("_at", _slot(F.col("_block")))
+    slots = broadcast_if_small(slots.select(F.col("number").alias("_number"), F.col("slot").alias("_slot")))
+    found = numbered.join(slots, F.col("_first") + F.col("_block") == F.col("_number"))
     return found.select(
         *[F.col(f"`{name}`") for name in docs.columns if name not in names],
         F.col("_block").alias(names[0]),
-        F.col("_at").alias(names[1]),
-        (F.col("_at") * BLOCK_DOCS + F.col("_place") % BLOCK_DOCS).alias(names[2]),
+        F.col("_slot").alias(names[1]),
+        (F.col("_slot") * BLOCK_DOCS + F.col("_place") % BLOCK_DOCS).alias(names[2]),
     )
 
 

@@ -183,21 +183,28 @@ def test_mix_stays_within_a_block_of_the_targets(spark):
         assert all(abs(seen[name] - slot * share) < 1 for name, share in {"a": 0.5, "b": 0.3, "c": 0.2}.items())
 
 
-@pytest.mark.parametrize("weights", [[(n + 1) ** 1.3 for n in range(20)], [100.0] + [3.0] * 300])
-def test_mix_does_not_drift_from_uneven_targets(weights):
-    targets = {str(n): weight / sum(weights) for n, weight in enumerate(weights)}
-    blocks = {name: int(400_000 * share) + 1 for name, share in targets.items()}
-    first, taken = {}, []
-    for name, begin, end, start, path in mixing._spans(blocks, targets):
-        slots = np.arange(end - begin)
-        for whole, part, carry in path:
-            slots = (slots * whole + whole - 1 - carry) // part
-        taken.append(slots + start)
-        first.setdefault(name, slots if start == 0 else slots[:0])
-    assert sorted(np.concatenate(taken).tolist()) == list(range(sum(blocks.values())))
-    for name, slots in first.items():
-        seen = np.arange(len(slots))
-        assert max(abs(slots * targets[name] - seen).max(), abs((slots + 1) * targets[name] - seen - 1).max()) < 1.25
+@pytest.mark.parametrize("case", ["uneven", "one hot", "random"])
+def test_every_source_stays_within_a_block_of_its_share(spark, case):
+    """Replays the slots one by one; a source that has run out leaves its time to the others."""
+    pick = random.Random(5)
+    weights = {"uneven": [(n + 1) ** 1.3 for n in range(20)], "one hot": [100.0] + [3.0] * 60,
+               "random": [pick.random() ** 3 + 0.001 for _ in range(12)]}[case]
+    blocks = [pick.randint(1, 1200) for _ in weights]
+    source_of = np.repeat(np.arange(len(blocks)), blocks)
+    rows = mixing.schedule(spark, blocks, weights).toPandas().sort_values("slot")
+    assert rows.slot.tolist() == list(range(sum(blocks)))
+    assert sorted(rows.number) == list(range(sum(blocks)))
+
+    share, seen, weight, size = np.zeros(len(blocks)), np.zeros(len(blocks)), np.array(weights), np.array(blocks, float)
+    for number in rows.number:
+        time = 1.0
+        while time > 1e-12 and (share < size - 1e-9).any():
+            rate = np.where(share < size - 1e-9, weight, 0)
+            rate = rate / rate.sum()
+            step = min(time, np.min((size - share)[rate > 0] / rate[rate > 0]))
+            share, time = share + step * rate, time - step
+        seen[source_of[number]] += 1
+        assert np.abs(seen - share).max() < 1
 
 
 def test_mix_keeps_rows_and_columns(docs):
