@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +24,10 @@ BITS = 128
 SPACE = r"[\x20\x09-\x0D]+"
 #: Ids that agree above so many bits share a bucket, which so has at most 1024 of them.
 BUCKET_BITS = 10
-#: Fingerprints are cut into so many blocks; two that differ in fewer bits share a block.
+#: Blocks of 32 bits in a fingerprint.
 BLOCKS = 4
+#: Bits in which near copies may differ: a changed word in 200 moves about 6, seldom more than 11.
+RADIUS = 11
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
@@ -74,20 +77,26 @@ def likeness(high: Column, low: Column, high2: Column, low2: Column) -> Column:
     return F.when(2 * apart < BITS, F.cos(apart * F.lit(math.pi / BITS))).otherwise(F.lit(0.0))
 
 
-def within_radius(queries: DataFrame, known: DataFrame, radius: int = BLOCKS - 1) -> DataFrame:
+def within_radius(queries: DataFrame, known: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Pairs of distinct fingerprints (high, low, high2, low2) that differ in at most `radius` bits.
 
-    Each table holds every fingerprint once.  The fingerprints are listed in one
-    table for each block, with that block in front as the key; fingerprints within
-    the radius agree in some block, so none is missed.  `radius` is below BLOCKS.
+    Each table holds every fingerprint once.  The known fingerprints are listed in one
+    table for each block, with that block in front as the key.  Two fingerprints within
+    the radius differ in some block by at most a BLOCKS-th of it, so every block of a
+    query is looked up with up to that many bits flipped, and none is missed.  The number
+    of keys grows fast with the radius: 529 for each block up to 11, 5,489 up to 15.
     """
+    flips = [sum(1 << bit for bit in bits) for count in range(radius // BLOCKS + 1) for bits in combinations(range(32), count)]
 
     def listed(table: DataFrame, high: str, low: str) -> DataFrame:
+        """Each row once for each block: its value, below the block's number."""
         blocks = [F.shiftrightunsigned(name, shift).bitwiseAND(F.lit((1 << 32) - 1)) for name in (high, low) for shift in (0, 32)]
-        return table.select(high, low, F.posexplode(F.array(*blocks)).alias("_block", "_value"))
+        return table.select(high, low, F.explode(F.array(*[value + (n << 32) for n, value in enumerate(blocks)])).alias("_key"))
 
-    found = listed(queries.select("high", "low"), "high", "low").join(
-        listed(known.selectExpr("high AS high2", "low AS low2"), "high2", "low2"), ["_block", "_value"]
+    asked = listed(queries.select("high", "low"), "high", "low")
+    asked = asked.select("high", "low", "_key", F.explode(F.lit(flips).cast("array<long>")).alias("_flip"))
+    found = asked.select("high", "low", F.col("_key").bitwiseXOR(F.col("_flip")).alias("_key")).join(
+        listed(known.selectExpr("high AS high2", "low AS low2"), "high2", "low2"), "_key"
     )
     apart = F.bit_count(F.col("high").bitwiseXOR(F.col("high2"))) + F.bit_count(F.col("low").bitwiseXOR(F.col("low2")))
     return found.where(apart <= radius).select("high", "low", "high2", "low2").distinct()
@@ -124,7 +133,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     )
 
 
-def fingerprint_documents(docs: DataFrame, radius: int = BLOCKS - 1, query_every: int = 50) -> DataFrame:
+def fingerprint_documents(docs: DataFrame, radius: int = RADIUS, query_every: int = 50) -> DataFrame:
     """Fingerprints of every document and of its edited text, and how alike they are.
 
     The edited text has the last third of the document replaced by the head of the

@@ -262,6 +262,38 @@ def test_fingerprints(docs, texts):
             assert row.near_edited > 0.3
 
 
+def test_search_finds_every_fingerprint_within_the_radius(spark):
+    pick = random.Random(8)
+    known = {0, (1 << 128) - 1, *(pick.getrandbits(128) for _ in range(40))}
+    for number in list(known):
+        for apart in (1, 3, 8, 10, 11, 12, 16):  # spread over the blocks, or as they fall
+            spread = [32 * (n % 4) + pick.randrange(8) * 4 + n // 4 for n in range(apart)]
+            for bits in (spread, pick.sample(range(128), apart)):
+                known.add(number ^ sum(1 << bit for bit in set(bits)))
+    signed = lambda half: half - (1 << 64) if half >> 63 else half
+    halves = {(signed(number >> 64), signed(number & (1 << 64) - 1)): number for number in known}
+    table = spark.createDataFrame(list(halves), "high long, low long")
+    asked = [pair for pair, number in halves.items() if number % 5 == 0]
+    pairs = simhash.within_radius(spark.createDataFrame(asked, "high long, low long"), table).collect()
+    want = {(a, b) for a in asked for b in halves if (halves[a] ^ halves[b]).bit_count() <= simhash.RADIUS}
+    assert len(pairs) == len(want)
+    assert {((row.high, row.low), (row.high2, row.low2)) for row in pairs} == want
+
+
+def test_fingerprints_find_texts_with_a_changed_word(spark):
+    pick = random.Random(9)
+    vocabulary = ["".join(pick.choice("abcdefghij") for _ in range(pick.randint(2, 9))) for _ in range(2000)]
+    rows = []
+    for n in range(40):
+        words = [pick.choice(vocabulary) for _ in range(200)]
+        rows.append((50 * n, " ".join(words)))
+        words[pick.randrange(200)] = "changed"
+        rows.append((50 * n + 1, " ".join(words)))
+    found = simhash.fingerprint_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    near = [row.n_within_radius for row in found.where("doc_id % 50 = 0").collect()]
+    assert max(near) == 1 and sum(near) >= 36
+
+
 def test_toxicity_on_held_out_labels_and_unseen_spellings(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
