@@ -95,9 +95,9 @@ def within_radius(queries: DataFrame, known: DataFrame, radius: int = RADIUS) ->
 
     asked = listed(queries.select("high", "low"), "high", "low")
     asked = asked.select("high", "low", "_key", F.explode(F.lit(flips).cast("array<long>")).alias("_flip"))
-    found = asked.select("high", "low", F.col("_key").bitwiseXOR(F.col("_flip")).alias("_key")).join(
-        listed(known.selectExpr("high AS high2", "low AS low2"), "high2", "low2"), "_key"
-    )
+    tables = listed(known.selectExpr("high AS high2", "low AS low2"), "high2", "low2")
+    # Spark's estimates do not count the rows that an explode adds, so it would broadcast the keys.
+    found = asked.select("high", "low", F.col("_key").bitwiseXOR(F.col("_flip")).alias("_key")).join(tables.hint("merge"), "_key")
     apart = F.bit_count(F.col("high").bitwiseXOR(F.col("high2"))) + F.bit_count(F.col("low").bitwiseXOR(F.col("low2")))
     return found.where(apart <= radius).select("high", "low", "high2", "low2").distinct()
 
