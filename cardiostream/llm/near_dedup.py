@@ -143,6 +143,18 @@ def in_blocks(members: DataFrame, key: str, blocks: Column) -> DataFrame:
     )
 
 
+def listed_together(classes: DataFrame) -> DataFrame:
+    """rep and signature of every class under each key that it shares with others, with the `meeting` to compare it in.
+
+    The joins merge: Spark's estimates count neither the rows that an explode adds nor
+    the length of a signature, so it would broadcast tables of many times its limit.
+    """
+    listed = classes.select("rep", F.explode(chunk_keys()).alias("key"))
+    shared = listed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = in_blocks(listed.join(shared.hint("merge"), "key"), "key", F.ceil(F.col("n") / BLOCK_SIGNATURES))
+    return members.drop("n").join(classes.select("rep", "signature").hint("merge"), "rep")
+
+
 def _stars(reps: np.ndarray, neighbours) -> Iterator[tuple[int, int]]:
     """(member, smallest member) of each connected part of a group sorted by id."""
     left = np.ones(len(reps), bool)
@@ -251,12 +263,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         "classes",
     )
 
-    listed = classes.select("rep", F.explode(chunk_keys()).alias("key"))
-    shared = listed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = in_blocks(listed.join(shared, "key"), "key", F.ceil(F.col("n") / BLOCK_SIGNATURES))
     alike = (
-        members.drop("n")
-        .join(classes.select("rep", "signature"), "rep")
+        listed_together(classes)
         .repartition("meeting")
         .sortWithinPartitions("meeting", "rep")
         .mapInArrow(_compare_signatures, "a long, b long")

@@ -87,6 +87,15 @@ def test_signatures_miss_few_pairs_at_the_threshold(overlap, chance):
     assert missed < chance
 
 
+def test_listing_under_many_keys_is_not_broadcast(spark, scratch_dir, capsys):
+    spark.range(50).selectExpr("id AS rep", "array_repeat(1S, 40) AS signature").write.parquet(f"{scratch_dir}/classes")
+    together = near_dedup.listed_together(spark.read.parquet(f"{scratch_dir}/classes"))
+    together.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+    assert together.count() == 50 * 40
+
+
 def test_corpus_keeps_one_of_texts_that_overlap_by_80_percent(spark):
     import corpus_pipeline
 
