@@ -112,7 +112,9 @@ def repair_quarantined_messages(spark: SparkSession, tables_dir: str) -> DataFra
     """
     folder = job_folder(spark, "repair_quarantined_messages")
     _, failing = quality.split_quarantine(_topic(spark, tables_dir))
-    repaired, left = repair_quarantined(failing.dropDuplicates(MESSAGE))
+    # The repair reads the failures several times; from files, the topic is checked once.
+    failing.dropDuplicates(MESSAGE).write.parquet(f"{folder}/found")
+    repaired, left = repair_quarantined(spark.read.schema(failing.schema).parquet(f"{folder}/found"))
     log = MessageLog(spark, f"{folder}/exam_log")
     log.append(repaired)
     left.write.parquet(f"{folder}/quarantine")

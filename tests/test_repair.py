@@ -50,6 +50,13 @@ def test_no_message_is_lost_or_doubled_by_the_repair(spark, request, tables):
     assert 0 < repaired.count() == repaired.join(quarantined, [*message, "reason"], "left_semi").select(*message).distinct().count()
 
 
+def test_the_repair_does_not_read_the_topic_again(spark, monkeypatch, sf0001):
+    read = []
+    monkeypatch.setattr(topic, "repair_quarantined", lambda rows: read.extend(rows.inputFiles()) or repair_quarantined(rows))
+    topic.repair_quarantined_messages(spark, sf0001)
+    assert read and not [file for file in read if "exam_topic" in file]
+
+
 def test_risks_come_from_earlier_years_only(spark, scratch_dir, sf0001):
     exams = spark.read.parquet(f"{sf0001}/exam_log.parquet").where("year(time) < 2018")
     flipped = exams.withColumn("cardio", F.when(F.year("time") == 2017, 1 - F.col("cardio")).otherwise(F.col("cardio")))
