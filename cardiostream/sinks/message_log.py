@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 PART = ["topic", "partition"]
 MESSAGE = [*PART, "offset"]
+#: About as many rows of a batch are searched for copies, and written, by one task.
+TASK_ROWS = 200_000
 
 
 class MessageLog:
@@ -61,11 +63,13 @@ class MessageLog:
         """
         rows.persist()
         try:
+            # A task's memory grows with its rows, so a larger batch is dealt to more tasks.
+            dealt = rows.repartition(rows.count() // TASK_ROWS + 1, *MESSAGE)
             if earliest_by:
                 rest = F.struct(*[c for c in rows.columns if c not in MESSAGE])
-                new = rows.groupBy(*MESSAGE).agg(F.min_by(rest, earliest_by).alias("_r")).select(*MESSAGE, "_r.*")
+                new = dealt.groupBy(*MESSAGE).agg(F.min_by(rest, earliest_by).alias("_r")).select(*MESSAGE, "_r.*")
             else:
-                new = rows.dropDuplicates(MESSAGE)
+                new = dealt.dropDuplicates(MESSAGE)
             searched = self.writes_to_search(rows)
             if searched:
                 known = self.spark.read.parquet(f"{self.path}/data").where(F.col("write").isin(searched))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardiostream.operators.latest import latest_per_key, with_lateness
 from cardiostream.operators.records import parse_keyed
 from cardiostream.schema import ENVELOPE_SCHEMA, KEYED_COLUMNS
+from cardiostream.sinks import message_log
 from cardiostream.sinks.message_log import MessageLog
 from cardiostream.sinks.writers import UpsertTable, append_parquet
 from cardiostream.sources.topic import landed_topic_stream
@@ -110,6 +111,14 @@ def test_messages_appended_again_change_nothing(spark, scratch_dir, sf0001):
     assert len(after) == batch.dropDuplicates().count()
 
 
+def test_large_batches_are_dealt_to_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(message_log, "TASK_ROWS", 100)
+    log = MessageLog(spark, f"{scratch_dir}/t")
+    log.append(spark.range(2000).selectExpr("'t' AS topic", "0 AS partition", "id % 1000 AS offset"))
+    written = [row["count"] for row in spark.read.parquet(f"{log.path}/data").groupBy(F.input_file_name()).count().collect()]
+    assert sum(written) == 1000 and max(written) <= 100
+
+
 def test_upsert_replay_and_null_keys(spark, scratch_dir):
     table = UpsertTable(spark, f"{scratch_dir}/u", ["k1", "k2"])
     stored = spark.createDataFrame([(1, None, "a"), (1, None, "a2"), (1, 2, "b"), (2, 2, "c")],
