latest_exam_upsert: write the merged table in one pass

Symptom: The merge kept its whole result in memory, went through it once to list the parts of a table that has only one, and then shuffled it again to gather each part's rows.
Evidence: Over 2,474,389 messages, 218 MB were shuffled, 87 MB of it by the step just before the write; the plan had 6 scans of cached rows and 16 exchanges.
Fix: A table without parts is now written directly from the tasks that hold the merged rows. Other queries that overwrite such a table share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1028 -> 937 s, shuffle 2.21 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.55 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3818 -> 3350 s, shuffle 13.20 -> 7.93 GB, spill 0.00 -> 0.00 GB, read 21.76 -> 15.09 GB, longest task 54 -> 53 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 978 -> 922 s, shuffle 2.21 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.55 GB, longest task 34 -> 41 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -98,7 +98,8 @@ class UpsertTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.part = F.lit(0) if part is None else part
+        self.one_part = part is None
+        self.part = F.lit(0) if self.one_part else part
         self.order = list(order)
         self.keep_versions = keep_versions
         self._own: set[str] = set()
@@ -130,7 +131,7 @@ class UpsertTable:
         folder, dealt = f"data-{uuid.uuid4().hex}", rows.withColumn("part", self.part.cast("long"))
         if touched:
             dealt.hint("rebalance", F.col("part")).write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        elif whole:  # an empty table has columns too
+        elif whole:  # a table of one part, which has columns even without rows
             rows.write.parquet(f"{self.path}/{folder}/part=0")
             touched = [0]
         else:
@@ -149,6 +150,9 @@ class UpsertTable:
 
     def overwrite(self, rows: DataFrame, stream: str | None = None, batch_id: int | None = None) -> None:
         """Replace the whole table by ``rows``."""
+        if self.one_part:  # its rows go to one folder, so they are written from the tasks that hold them
+            self._write(rows, True, stream, batch_id, [], self.parts())
+            return
         rows.persist()  # read for its parts and for its rows
         try:
             self._write(rows, True, stream, batch_id, self._parts_of(rows), self.parts())

@@ -132,6 +132,28 @@ def test_upsert_replay_and_null_keys(spark, scratch_dir):
     assert first == sorted([(1, None, "x"), (1, 2, "b"), (2, 2, "c"), (3, 3, "y")], key=str)
 
 
+def test_table_of_one_part_is_written_without_gathering_its_rows(spark, scratch_dir):
+    table = UpsertTable(spark, f"{scratch_dir}/u", ["id"])
+    table.overwrite(spark.range(0, 40, numPartitions=4))
+    assert table.read().count() == 40
+    assert table.read().select(F.input_file_name()).distinct().count() == 4
+
+
+def test_upsert_into_a_given_table(spark, scratch_dir):
+    table = UpsertTable(spark, f"{scratch_dir}/u", ["k1", "k2"])
+    frame = lambda *rows: spark.createDataFrame(list(rows), "k1 int, k2 int, v string")
+    stored = frame((1, None, "a"), (1, None, "a2"), (1, 2, "b"), (2, 2, "c"), (2, 2, "c"))
+    for updates, base, want in [
+        (frame((1, None, "x"), (3, 3, None)), stored, [(1, None, "x"), (1, 2, "b"), (2, 2, "c"), (2, 2, "c"), (3, 3, None)]),
+        (frame(), stored, list(map(tuple, stored.collect()))),
+        (frame((1, 2, "y")), frame(), [(1, 2, "y")]),
+        (frame(), frame(), []),
+    ]:
+        table.upsert(updates, base=base)
+        assert sorted(map(tuple, table.read().collect()), key=str) == sorted(want, key=str)
+        assert table.read().columns == ["k1", "k2", "v"]
+
+
 def test_streaming_counts_match_batch(spark, scratch_dir, sf0001):
     from cardiostream.plans import streams, topic
     final = {tuple(r) for r in streams.streaming_window_counts(spark, sf0001).collect()}
