@@ -49,7 +49,8 @@ class MessageLog:
         """Earlier writes that may hold a position of `rows`."""
         index = self.index().where("topic IS NOT NULL")
         tops = index.groupBy(*PART).agg(F.max("high").alias("top"))
-        seen = (rows.join(tops, PART).where("offset <= top")
+        # One row per topic partition: sent to every task, so that the batch itself is not shuffled.
+        seen = (rows.join(F.broadcast(tops), PART).where("offset <= top")
                 .groupBy(*PART).agg(F.min("offset").alias("first"), F.max("offset").alias("last")))
         hits = index.join(seen, PART).where("low <= last AND high >= first")
         return [row[0] for row in hits.select("write").distinct().collect()]
@@ -76,14 +77,15 @@ class MessageLog:
                 new = new.join(known.select(*MESSAGE), MESSAGE, "left_anti")
             write = f"w{uuid.uuid4().hex}"
             new.select(*rows.columns).write.parquet(f"{self.path}/data/write={write}")
+            # Where no earlier rows were left out, the batch still in memory has the positions that were written.
+            written = self.spark.read.parquet(f"{self.path}/data/write={write}") if searched else rows
+            ranges = written.groupBy(*PART).agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+            # The entry of a batch that brought nothing new has no ranges.
+            entry = self.spark.range(1).select(F.lit(write).alias("write"), F.lit(stream).cast("string").alias("stream"),
+                                               F.lit(batch_id).cast("long").alias("batch_id"))
+            entry.join(ranges, how="left").coalesce(1).write.mode("append").parquet(f"{self.path}/index")
         finally:
             rows.unpersist()
-        ranges = (self.spark.read.parquet(f"{self.path}/data/write={write}").groupBy(*PART)
-                  .agg(F.min("offset").alias("low"), F.max("offset").alias("high")))
-        # The entry of a batch that brought nothing new has no ranges.
-        entry = self.spark.range(1).select(F.lit(write).alias("write"), F.lit(stream).cast("string").alias("stream"),
-                                           F.lit(batch_id).cast("long").alias("batch_id"))
-        entry.join(ranges, how="left").coalesce(1).write.mode("append").parquet(f"{self.path}/index")
 
     def batch_sink(self, earliest_by: str | None = None) -> Callable[[DataFrame, int], None]:
         """``foreachBatch`` sink that appends each batch of a stream once."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from cardiostream.operators import incremental, publisher
@@ -98,6 +99,23 @@ def test_new_messages_search_no_earlier_rows(spark, scratch_dir):
     assert sorted(r.offset for r in log.read().collect()) == list(range(40))
 
 
+def test_index_has_the_offsets_of_each_write_and_new_messages_are_not_read_back(spark, scratch_dir, monkeypatch):
+    read, opened = DataFrameReader.parquet, []
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths: opened.extend(paths) or read(reader, *paths))
+    log = MessageLog(spark, f"{scratch_dir}/log")
+    messages = lambda low, high: spark.range(low, high).selectExpr("'t' AS topic", "CAST(id % 2 AS int) AS partition", "id AS offset")
+    log.append(messages(0, 10).unionAll(messages(4, 8)))
+    log.append(messages(10, 20))
+    log.append(messages(0, 0))
+    assert not [path for path in opened if "/data" in path]
+    log.append(messages(15, 25))
+    log.append(messages(3, 7))
+    held = [(r.partition, r.low, r.high) for r in log.index().collect()]
+    assert sorted(held, key=str) == sorted([(0, 0, 8), (1, 1, 9), (0, 10, 18), (1, 11, 19), (0, 20, 24), (1, 21, 23),
+                                            (None, None, None), (None, None, None)], key=str)
+    assert sorted(r.offset for r in log.read().collect()) == list(range(25))
+
+
 def test_progress_of_thousands_of_partitions(spark):
     parts = spark.range(5000).selectExpr("'exam_ingest' AS query_name", "1L AS batch_id", "'t' AS topic",
                                          "CAST(id AS int) AS partition", "5L AS end_offset", "current_timestamp() AS committed_at")
