subject_exam_timeline: shuffle the messages once instead of three times

Symptom: The timeline shuffled its messages to drop copies, again to number them in each subject's hours, and a third time to summarise those hours.
Evidence: Over 2,474,389 messages (0.07 GB of files) it wrote 217 MB of shuffle data and read 267 MB; the plan had 6 exchanges.
Fix: Messages are dealt out by subject and hour once. There they are sorted once: copies follow one another and are dropped, rows are numbered, and the first row of each hour stands for it in the summary. Nothing is broadcast.
Effect: at 1 GB of input CPU 523 -> 469 s, shuffle 2.29 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 2221 -> 1929 s, shuffle 13.98 -> 7.43 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.99 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 772 -> 369 MB; with hot keys, at 1 GB of input CPU 519 -> 492 s, shuffle 2.29 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -26,27 +26,42 @@ def time_bucket(ts: Column | str, micros: int = BUCKET_MICROS) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(micros)).cast("long")
 
 
+def order_bucket(ts: Column | str, micros: int = BUCKET_MICROS) -> Column:
+    """:func:`time_bucket`, with rows without a time in a bucket before all others.
+
+    It is never NULL, so a join on it puts no filter on one of its sides, and both
+    sides can read the same shuffled rows.
+    """
+    return F.coalesce(time_bucket(ts, micros), F.lit(-2**63))
+
+
 def validity_intervals(msgs: DataFrame, key: str = "id", ts: str = "etl_time",
                        ties: Sequence[str] = ("partition", "offset"),
-                       bucket_micros: int = BUCKET_MICROS) -> DataFrame:
+                       bucket_micros: int = BUCKET_MICROS, bucket: str | None = None) -> DataFrame:
     """Each message's place in its key's order and the time of the key's next message.
 
     Output: ``key, *ties, seq, valid_from, valid_to`` (NULL ``valid_to`` for
-    the last message).  ``msgs`` holds one row per message.
+    the last message).  ``msgs`` holds one row per message; those without a time
+    are counted but not returned.  ``bucket`` names a column of ``msgs`` that holds
+    the :func:`order_bucket` of ``ts``: rows dealt out by ``key`` and this column
+    are not shuffled again.
     """
     order = [F.col(ts), *[F.col(t) for t in ties]]
-    rows = msgs.select(key, ts, *ties).withColumn("_b", time_bucket(ts, bucket_micros))
+    rows = msgs.select(key, ts, *ties, (F.col(bucket) if bucket else order_bucket(ts, bucket_micros)).alias("_b"))
     inner = Window.partitionBy(key, "_b").orderBy(*order)
+    whole = inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = rows.select(key, "_b", *ties, F.col(ts).alias("valid_from"),
                         F.row_number().over(inner).alias("_rn"),
-                        F.lead(ts).over(inner).alias("_next"))
-    per_bucket = rows.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_first"))
+                        F.lead(ts).over(inner).alias("_next"),
+                        F.count(F.lit(1)).over(whole).alias("_n"))
+    # The first row of a bucket stands for it, so that the summary comes from the same shuffle as the rows.
+    per_bucket = local.where("_rn = 1")
     across = Window.partitionBy(key).orderBy("_b")
     carry = per_bucket.select(
         key, "_b",
         F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-        F.lead("_first").over(across).alias("_next_bucket_first"))
-    return (local.join(carry, [key, "_b"])
+        F.lead("valid_from").over(across).alias("_next_bucket_first"))
+    return (local.join(carry, [key, "_b"]).where("valid_from IS NOT NULL")
             .select(key, *ties, (F.col("_before") + F.col("_rn")).cast("long").alias("seq"),
                     "valid_from", F.coalesce("_next", "_next_bucket_first").alias("valid_to")))
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import gender_label
@@ -32,14 +34,25 @@ def _ids(envelope: DataFrame, keep=("partition", "offset")) -> DataFrame:
     return parse_keyed(envelope, keep=list(keep)).select(*keep, "etl_time", "id")
 
 
-def _distinct_keyed(envelope: DataFrame, *cols: str) -> DataFrame:
+def _distinct_keyed(envelope: DataFrame, *cols: str | Column, by: Sequence[str] = (),
+                    order: Sequence[str] = ()) -> DataFrame:
     """Parsed ``cols`` of each distinct message (topic, partition, offset).
 
     Parsing first leaves only fixed-width columns, so the de-duplication is a
     hash aggregation; copies of a message are identical, so any one is kept.
+
+    With ``by``, the rows are dealt out by these columns and sorted by ``order``,
+    which includes the message, so that copies follow one another.  Windows over
+    the same columns then need no further shuffle or sort.
     """
-    keyed = parse_keyed(envelope, keep=MESSAGE)
-    return keyed.select(*MESSAGE, *cols).dropDuplicates(MESSAGE)
+    keyed = parse_keyed(envelope, keep=MESSAGE).select(*MESSAGE, *cols)
+    if not by:
+        return keyed.dropDuplicates(MESSAGE)
+    group = Window.partitionBy(*by).orderBy(*order)
+    copy = F.row_number().over(group) > 1
+    for name in MESSAGE:
+        copy = copy & F.lag(name).over(group).eqNullSafe(F.col(name))
+    return keyed.withColumn("_copy", copy).where("NOT _copy").drop("_copy")
 
 
 def decode_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,8 +225,9 @@ def latest_record_per_subject(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def subject_exam_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity interval of each message: from its arrival to the subject's next message."""
-    msgs = _distinct_keyed(_topic(spark, tables_dir), "etl_time", "id")
-    return sequences.validity_intervals(msgs.where(F.col("id").isNotNull()))
+    msgs = _distinct_keyed(_topic(spark, tables_dir), "etl_time", "id", sequences.order_bucket("etl_time").alias("bucket"),
+                           by=["id", "bucket"], order=["etl_time", "partition", "offset", "topic"])
+    return sequences.validity_intervals(msgs.where(F.col("id").isNotNull()), bucket="bucket")
 
 
 def subject_exam_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from cardiostream.operators.latest import latest_table_rows
 from cardiostream.operators.records import parse_keyed, parse_log
-from cardiostream.plans import exam_log, latest_table
+from cardiostream.plans import exam_log, latest_table, topic
 
 
 def plan_of(df) -> str:
@@ -37,3 +37,15 @@ def test_newest_per_key_aggregates_before_the_shuffle(spark, sf001):
     plan = plan_of(latest_table_rows(parse_keyed(env, keep=["partition", "offset"])))
     below_exchange = plan.split("Exchange", 1)[1]
     assert "partial_max_by" in below_exchange
+
+
+def test_timeline_shuffles_its_messages_once(spark, sf001):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # shared shuffles then show before the query runs
+    try:
+        plan = plan_of(topic.subject_exam_timeline(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("ReusedExchange") == 1
+    # the messages, the summary of their buckets by subject, and what it brings back to the buckets
+    assert plan.count("Exchange hashpartitioning") == 3

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardiostream.operators import sequences
 from cardiostream.operators.ordering import with_position
 from cardiostream.operators.records import distinct_messages, parse_keyed
+from cardiostream.plans import topic
+from cardiostream.schema import ENVELOPE_SCHEMA
 
 
 def keyed_messages(spark, tables):
@@ -29,6 +33,31 @@ def test_validity_intervals_match_plain_window(spark, odd):
         assert rows(got) == rows(plain)
 
 
+def test_messages_without_a_time_count_but_have_no_interval(spark):
+    msgs = spark.createDataFrame([(1, None, 0, 1), (1, dt.datetime(2025, 1, 1), 0, 2), (1, dt.datetime(2025, 1, 2), 0, 3),
+                                  (2, None, 0, 4), (None, dt.datetime(2025, 1, 1), 0, 5)],
+                                 "id int, etl_time timestamp, partition int, offset long")
+    got = sequences.validity_intervals(msgs)
+    assert rows(got.select("id", "offset", "seq", F.day("valid_to").isNull())) == [(1, 2, 2, False), (1, 3, 3, True)]
+    assert sequences.validity_intervals(msgs.limit(0)).isEmpty()
+
+
+def test_timeline_takes_copies_of_a_message_once(spark, scratch_dir):
+    # made-up messages: repeated times, the same position in two topics, lines without a subject
+    start = dt.datetime(2025, 1, 1)
+    found = [(None, line, name, n % 2, n, start + dt.timedelta(minutes=n // 3 * 25), 0)
+             for name in ("a", "b") for n in range(60)
+             for line in [None if n % 11 == 0 else f"{n % 4 if n % 13 else 'x'},20000,1".encode()]]
+    messages = spark.createDataFrame(found, ENVELOPE_SCHEMA)
+    for part in (messages, messages.where("offset % 5 < 2"), messages.where("topic = 'b'")):
+        part.write.mode("append").parquet(f"{scratch_dir}/exam_topic.parquet")
+    w = Window.partitionBy("id").orderBy("etl_time", "partition", "offset")
+    plain = parse_keyed(messages, keep=["partition", "offset"]).where("id IS NOT NULL").select(
+        "id", "partition", "offset", F.row_number().over(w).cast("long").alias("seq"),
+        F.col("etl_time").alias("valid_from"), F.lead("etl_time").over(w).alias("valid_to"))
+    assert rows_of(topic.subject_exam_timeline(spark, scratch_dir)) == rows_of(plain)
+
+
 def test_value_changes_match_lag(spark, odd):
     msgs = keyed_messages(spark, odd)
     w = Window.partitionBy("id").orderBy("etl_time", "partition", "offset")
@@ -59,10 +88,7 @@ def test_positions_match_row_number(spark, odd):
 
 
 def test_hot_subject_holding_a_third_of_the_messages(spark):
-    import datetime as dt
-
     from cardiostream.operators.latest import latest_table_rows
-    from cardiostream.schema import ENVELOPE_SCHEMA
 
     # Made-up messages: subject 7 sends every third message, with repeated
     # arrival times (ties broken by partition and offset) and flipping flags.
